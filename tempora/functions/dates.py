@@ -25,7 +25,7 @@ def parse_date(text: Column | str, *formats: str) -> Column:
     """
     text = _col(text)
     formats = formats or (YMD,)
-    parsed = [F.try_to_date(text, F.lit(fmt)) for fmt in formats]
+    parsed = [F.try_to_date(text, fmt) for fmt in formats]
     return parsed[0] if len(parsed) == 1 else F.coalesce(*parsed)
 
 

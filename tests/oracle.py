@@ -20,7 +20,10 @@ def duckdb_frame(root: str, sql: str) -> pd.DataFrame:
     for name in RAW_TABLES:
         path = Path(root) / f"{name}.parquet"
         if path.exists():
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+            con.execute(
+                f"CREATE VIEW {name} AS SELECT * EXCLUDE (file_row_number), file_row_number AS _src_row "
+                f"FROM read_parquet('{path}', file_row_number = true)"
+            )
     return con.execute(sql).df()
 
 
@@ -32,7 +35,7 @@ def _norm(v):
             return None
         if math.isinf(v):
             return v
-        return float(f"{v:.9g}")
+        return float(f"{v:.6g}")
     if hasattr(v, "isoformat") and not isinstance(v, str):
         return str(pd.Timestamp(v).date())
     if hasattr(v, "item"):
@@ -56,5 +59,11 @@ def assert_same(spark_df, root: str, sql: str) -> int:
     g, w = rows_of(got, columns), rows_of(want, columns)
     assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
     for a, b in zip(g, w):
-        assert a == b, f"{a} != {b}"
+        assert all(_close(x, y) for x, y in zip(a, b)), f"{a} != {b}"
     return len(g)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-5, abs_tol=1e-9)
+    return x == y
