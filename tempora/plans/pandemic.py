@@ -276,7 +276,6 @@ def monthly_national(state_rows: DataFrame) -> DataFrame:
         state_rows.groupBy("batch", "date")
         .agg(*[sum_or_zero(m).alias(m) for m in NATIONAL_SUMS], *[F.avg(m).alias(m) for m in NATIONAL_MEANS])
         .select(*NATIONAL_COLUMNS)
-        .orderBy("batch", "date")
     )
 
 
@@ -344,6 +343,22 @@ def new_cases_by_province(cases: DataFrame) -> DataFrame:
     return rows.withColumn("new_cases", new.cast("bigint")).withColumn("is_correction", F.col("new_cases") < 0)
 
 
+def pooled_new_cases(cases: DataFrame) -> DataFrame:
+    """Daily new cases over all batches pooled: each day's count comes from
+    the latest batch holding it (the largest if repeated there)."""
+    key = ["country_region", "province_state", "date"]
+    best = (
+        cases.withColumn("date", parse_date("report_date", YMD))
+        .where(F.col("date").isNotNull() & F.col("province_state").isNotNull())
+        .groupBy(*key)
+        .agg(F.max(F.struct("batch", "confirmed")).getField("confirmed").alias("confirmed"))
+    )
+    w = Window.partitionBy("country_region", "province_state").orderBy("date")
+    return best.withColumn(
+        "new_cases", F.coalesce(F.col("confirmed") - F.lag("confirmed").over(w), F.lit(0)).cast("bigint")
+    )
+
+
 def seven_day_average(new_cases: DataFrame) -> DataFrame:
     """Trailing seven-row mean of new cases (negatives as 0) per province."""
     w = (
@@ -417,7 +432,7 @@ def pandemic_monthly_state(spark: SparkSession, root: str) -> DataFrame:
 
 
 def pandemic_monthly_national(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_national(pandemic_monthly_state(spark, root))
+    return monthly_national(pandemic_monthly_state(spark, root)).orderBy("batch", "date")
 
 
 def pandemic_corrected_monthly(spark: SparkSession, root: str) -> DataFrame:

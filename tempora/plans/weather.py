@@ -159,16 +159,13 @@ def current_readings(readings: DataFrame) -> DataFrame:
     """One reading per (station, month): the row of the latest batch.
 
     Should a batch hold two different readings for one station and month,
-    the later line of the upload wins, as it would in an upsert. Rows carry
-    their position when read with ``with_position``; otherwise the largest
-    reading is kept, which is still deterministic.
+    the greatest one (compared column by column) is kept, so the choice does
+    not depend on how the batch was split into files.
     """
-    order = ["batch"] + [c for c in ("_src_file", "_src_row") if c in readings.columns]
-    payload = [c for c in READING_COLUMNS]
     best = readings.groupBy("station_id", "time").agg(
-        F.max(F.struct(*order, *payload)).alias("__best")
+        F.max(F.struct("batch", *READING_COLUMNS)).alias("__best")
     )
-    return best.select("station_id", "time", *[F.col(f"__best.{c}").alias(c) for c in order + payload])
+    return best.select("station_id", "time", *[F.col(f"__best.{c}").alias(c) for c in ["batch", *READING_COLUMNS]])
 
 
 def extract_snapshot(
@@ -237,7 +234,7 @@ def weather_lookback_start(spark: SparkSession, root: str) -> DataFrame:
 
 def weather_extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot as of the latest run date found among the given snapshots."""
-    readings = read_table(spark, root, "weather_readings", with_position=True)
+    readings = read_table(spark, root, "weather_readings")
     as_of = readings.select(F.max(run_date())).scalar()
     earlier = readings.select(F.min(run_date())).scalar() < as_of
     return extract_snapshot(readings, read_table(spark, root, "weather_stations"), as_of, ~earlier)
