@@ -39,7 +39,7 @@ def register(store: LayerStore, name: str, layer: str, feed: str, unit_col: str
 # Economic series.
 
 
-def load_economic(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 4) -> DataFrame:
+def load_economic(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 8) -> DataFrame:
     feed = "econ_observations"
     obs = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
@@ -83,7 +83,7 @@ def load_economic(spark: SparkSession, raw_root: str, store: LayerStore, paralle
 # Market prices.
 
 
-def load_market(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 4) -> DataFrame:
+def load_market(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 8) -> DataFrame:
     feed = "price_quotes"
     quotes = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
@@ -154,7 +154,7 @@ def load_pandemic(spark: SparkSession, raw_root: str, store: LayerStore) -> Data
 # Weather.
 
 
-def load_weather(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 4) -> DataFrame:
+def load_weather(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 8) -> DataFrame:
     feed = "weather_readings"
     readings = read_table(spark, raw_root, feed)
     stations = read_table(spark, raw_root, "weather_stations")
@@ -187,7 +187,7 @@ def industry_dictionary_path(store: LayerStore) -> str:
     return store.layer_path("transformed", "industry_dictionary")
 
 
-def load_industry(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 4) -> DataFrame:
+def load_industry(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 8) -> DataFrame:
     feed = "sheet_cells"
     cells = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")

@@ -173,7 +173,7 @@ class LayerStore:
         feed: str,
         units: list[str],
         write: Callable[[str], dict],
-        parallelism: int = 4,
+        parallelism: int = 8,
     ) -> None:
         """Write and commit each unit; ``write(unit)`` returns its report.
 
