@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import ISO, US_SLASH, YMD, is_quarter_label, parse_date
-from tempora.operators.reshape import keys_by_unit, to_wide
+from tempora.operators.reshape import to_wide
 from tempora.plans import economic, forecast, industry, market, pandemic, weather
 from tempora.session import work_dir
 from tempora.sources.layers import UNITS_SCHEMA, LayerStore
@@ -36,6 +36,73 @@ def register(store: LayerStore, name: str, layer: str, feed: str, unit_col: str
         df.createOrReplaceTempView(name)
 
 
+# Wide layers come from long ones: each load first writes its long-form
+# layers partitioned by unit in one job per layer, then widens one unit at a
+# time from that unit's partition only, so a unit's wide table costs in
+# proportion to the unit, and the written long layer cuts the lineage.
+
+
+def _keys_and_counts(long: DataFrame, unit_col: str, key_col: str) -> tuple[dict, dict]:
+    """Row count and sorted wide-column keys per unit, in one pass."""
+    counts: dict[str, int] = {}
+    keys: dict[str, list[str]] = {}
+    for unit, key, n in long.groupBy(unit_col, key_col).count().collect():
+        counts[unit] = counts.get(unit, 0) + n
+        if key is not None:
+            keys.setdefault(unit, []).append(key)
+    return counts, {u: sorted(set(k)) for u, k in keys.items()}
+
+
+class _WideSpec:
+    """One long layer and the wide layer made from it."""
+
+    def __init__(self, name: str, long: DataFrame, layer: str, index: list[str], key: str, value: str, widen=None):
+        self.name, self.long, self.layer = name, long, layer
+        self.index, self.key, self.value = index, key, value
+        self.widen = widen
+        self.counts: dict[str, int] = {}
+        self.keys: dict[str, list[str]] = {}
+        self.path = ""
+
+
+def _load_wide(
+    store: LayerStore,
+    feed: str,
+    unit_col: str,
+    todo: list[str],
+    specs: list[_WideSpec],
+    quarantined: set[str],
+    parallelism: int,
+    extra_counts: dict[str, dict[str, int]] | None = None,
+) -> None:
+    """Write each spec's long layer, then each unit's wide tables, and commit
+    every unit with its row counts (plus ``extra_counts``) once written."""
+    extra_counts = extra_counts or {}
+    for spec in specs:
+        long_layer = f"{spec.layer}_long"
+        store.write_partitioned(spec.long, long_layer, feed, unit_col)
+        spec.path = store.layer_path(long_layer, feed)
+        written = store.read_path(spec.path).where(F.col(unit_col).isin(todo))
+        spec.counts, spec.keys = _keys_and_counts(written, unit_col, spec.key)
+
+    def write(unit: str) -> dict:
+        if unit in quarantined:
+            return {**{s.name: 0 for s in specs}, **{k: 0 for k in extra_counts}, "quarantined": True}
+        report = {k: c.get(unit, 0) for k, c in extra_counts.items()}
+        for spec in specs:
+            n = spec.counts.get(unit, 0)
+            report[spec.name] = n
+            if not n:
+                continue
+            rows = store.read_path(spec.path).where(F.col(unit_col) == unit).drop(unit_col)
+            keys = spec.keys.get(unit, [])
+            wide = spec.widen(rows, keys) if spec.widen else to_wide(rows, spec.index, spec.key, spec.value, keys)
+            store.write_unit(wide, spec.layer, feed, unit)
+        return report
+
+    store.run_units(feed, todo, write, parallelism)
+
+
 # Economic series.
 
 
@@ -48,35 +115,18 @@ def load_economic(spark: SparkSession, raw_root: str, store: LayerStore, paralle
     if not todo:
         return report()
     rows = obs.where(F.col("batch").isin(todo))
-    cells = economic.series_cells(rows)
-    bad_cells = cells.where(F.col("distinct_values") > 1)
+    bad_cells = economic.series_cells(rows).where(F.col("distinct_values") > 1)
     bad = {r[0] for r in bad_cells.select("batch").distinct().collect()}
     if bad:
         store.write_quarantine(bad_cells, feed)
-    cleaned = economic.aligned(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    labelled = economic.labelled(rows, labels).persist(StorageLevel.MEMORY_AND_DISK)
-    n_clean, n_label = _counts(cleaned, "batch"), _counts(labelled, "batch")
-    codes = keys_by_unit(cleaned, "batch", "series_id")
-    names = keys_by_unit(labelled, "batch", "series_name")
-
-    def write(batch: str) -> dict:
-        if batch in bad:
-            return {"cleaned_rows": 0, "labelled_rows": 0, "quarantined": True}
-        mine = F.col("batch") == batch
-        store.write_unit(
-            to_wide(cleaned.where(mine), ["obs_date"], "series_id", "value", codes.get(batch, [])),
-            "cleaned", feed, batch,
-        )
-        if n_label.get(batch):
-            store.write_unit(
-                to_wide(labelled.where(mine), ["obs_date"], "series_name", "value", names.get(batch, [])),
-                "transformed", feed, batch,
-            )
-        return {"cleaned_rows": n_clean.get(batch, 0), "labelled_rows": n_label.get(batch, 0)}
-
-    store.run_units(feed, todo, write, parallelism)
-    cleaned.unpersist()
-    labelled.unpersist()
+    specs = [
+        _WideSpec("cleaned_rows", economic.aligned(rows), "cleaned", ["obs_date"], "series_id", "value"),
+        _WideSpec(
+            "labelled_rows", economic.labelled(rows, labels).drop("series_id"), "transformed",
+            ["obs_date"], "series_name", "value",
+        ),
+    ]
+    _load_wide(store, feed, "batch", todo, specs, bad, parallelism)
     return report()
 
 
@@ -92,28 +142,16 @@ def load_market(spark: SparkSession, raw_root: str, store: LayerStore, paralleli
     if not todo:
         return report()
     rows = quotes.where(F.col("batch").isin(todo))
-    cells = market.quote_cells(rows)
-    bad_cells = cells.where(F.col("distinct_mids") > 1)
+    bad_cells = market.quote_cells(rows).where(F.col("distinct_mids") > 1)
     bad = {r[0] for r in bad_cells.select("batch").distinct().collect()}
     if bad:
         store.write_quarantine(bad_cells, feed)
-    daily = market.cleaned_daily(rows, labels).persist(StorageLevel.MEMORY_AND_DISK)
-    monthly = market.monthly_first(daily).persist(StorageLevel.MEMORY_AND_DISK)
-    n_daily, n_month = _counts(daily, "batch"), _counts(monthly, "batch")
-    names = keys_by_unit(daily, "batch", "ticker_name")
-
-    def write(batch: str) -> dict:
-        if batch in bad:
-            return {"daily_rows": 0, "monthly_rows": 0, "quarantined": True}
-        mine = F.col("batch") == batch
-        cols = names.get(batch, [])
-        store.write_unit(to_wide(daily.where(mine), ["quote_date"], "ticker_name", "mid", cols), "cleaned", feed, batch)
-        store.write_unit(to_wide(monthly.where(mine), ["date"], "ticker_name", "mid", cols), "transformed", feed, batch)
-        return {"daily_rows": n_daily.get(batch, 0), "monthly_rows": n_month.get(batch, 0)}
-
-    store.run_units(feed, todo, write, parallelism)
-    daily.unpersist()
-    monthly.unpersist()
+    daily = market.cleaned_daily(rows, labels)
+    specs = [
+        _WideSpec("daily_rows", daily, "cleaned", ["quote_date"], "ticker_name", "mid"),
+        _WideSpec("monthly_rows", market.monthly_first(daily), "transformed", ["date"], "ticker_name", "mid"),
+    ]
+    _load_wide(store, feed, "batch", todo, specs, bad, parallelism)
     return report()
 
 
@@ -165,17 +203,13 @@ def load_weather(spark: SparkSession, raw_root: str, store: LayerStore, parallel
         return report()
     rows = readings.where(F.col("batch").isin(todo))
     store.write_partitioned(weather.cleaned(rows, stations, labels), "cleaned", feed)
-    stats = weather.monthly_stats(rows).persist(StorageLevel.MEMORY_AND_DISK)
     cleaned = store.read_path(store.layer_path("cleaned", feed)).where(F.col("batch").isin(todo))
-    n_clean, n_stats = _counts(cleaned, "batch"), _counts(stats, "batch")
-
-    def write(batch: str) -> dict:
-        mine = stats.where(F.col("batch") == batch)
-        store.write_unit(weather.wide_monthly_stats(mine).drop("batch").orderBy("Date"), "transformed", feed, batch)
-        return {"cleaned_rows": n_clean.get(batch, 0), "monthly_rows": n_stats.get(batch, 0)}
-
-    store.run_units(feed, todo, write, parallelism)
-    stats.unpersist()
+    n_clean = _counts(cleaned, "batch")
+    spec = _WideSpec(
+        "monthly_rows", weather.monthly_stats(rows), "transformed", ["date"], "indicator", "avg_value",
+        widen=lambda df, keys: weather.wide_monthly_stats(df, keys).orderBy("Date"),
+    )
+    _load_wide(store, feed, "batch", todo, [spec], set(), parallelism, {"cleaned_rows": n_clean})
     register(store, "weather_cleaned", "cleaned", feed)
     return report()
 
@@ -196,23 +230,15 @@ def load_industry(spark: SparkSession, raw_root: str, store: LayerStore, paralle
     if not todo:
         return report()
     rows = cells.where(F.col("file_path").isin(todo))
-    series = industry.cleaned_series(rows).persist(StorageLevel.MEMORY_AND_DISK)
-    kept = industry.transformed_series(series).persist(StorageLevel.MEMORY_AND_DISK)
-    n_clean, n_kept = _counts(series, "file_path"), _counts(kept, "file_path")
-    cols_clean = keys_by_unit(series, "file_path", "series")
-    cols_kept = keys_by_unit(kept, "file_path", "series")
-
-    def write(path: str) -> dict:
-        mine = F.col("file_path") == path
-        store.write_unit(to_wide(series.where(mine), ["date"], "series", "value", cols_clean.get(path, [])),
-                         "cleaned", feed, path)
-        store.write_unit(to_wide(kept.where(mine), ["date"], "series", "value", cols_kept.get(path, [])),
-                         "transformed", feed, path)
-        return {"cleaned_rows": n_clean.get(path, 0), "transformed_rows": n_kept.get(path, 0)}
-
-    store.run_units(feed, todo, write, parallelism)
-    series.unpersist()
-    kept.unpersist()
+    series = industry.cleaned_series(rows)
+    specs = [
+        _WideSpec("cleaned_rows", series.drop("row_pos"), "cleaned", ["date"], "series", "value"),
+        _WideSpec(
+            "transformed_rows", industry.transformed_series(series).drop("row_pos"), "transformed",
+            ["date"], "series", "value",
+        ),
+    ]
+    _load_wide(store, feed, "file_path", todo, specs, set(), parallelism)
     # The dictionary is a function of the set of committed sheets, so it is
     # recomputed from all of them: two loads finishing together cannot lose
     # each other's updates, the later version simply contains both.

@@ -240,17 +240,20 @@ def weather_extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return extract_snapshot(readings, read_table(spark, root, "weather_stations"), as_of, ~earlier)
 
 
-def wide_monthly_stats(stats: DataFrame) -> DataFrame:
+def wide_monthly_stats(stats: DataFrame, indicators: list[str] | None = None) -> DataFrame:
     """``Date`` plus ``Avg_/Min_/Max_<indicator>`` columns, for the written layer.
 
-    An indicator without any value in the batch has no columns.
+    An indicator without any value has no columns. ``indicators`` lists the
+    ones present when the caller already knows them.
     """
-    present = [r[0] for r in stats.select("indicator").distinct().collect()]
-    order = [i for i in STAT_INDICATORS if i in present]
-    wide = stats.groupBy("batch", "date").pivot("indicator", order).agg(
+    if indicators is None:
+        indicators = [r[0] for r in stats.select("indicator").distinct().collect()]
+    order = [i for i in STAT_INDICATORS if i in indicators]
+    index = [c for c in ("batch", "date") if c in stats.columns]
+    wide = stats.groupBy(*index).pivot("indicator", order).agg(
         F.first("avg_value").alias("Avg"), F.first("min_value").alias("Min"), F.first("max_value").alias("Max")
     )
-    cols = [F.col("batch"), F.col("date").alias("Date")]
+    cols = [F.col(c) for c in index if c != "date"] + [F.col("date").alias("Date")]
     for stat in ("Avg", "Min", "Max"):
         cols += [F.col(f"{i}_{stat}").alias(f"{stat}_{i}") for i in order]
     return wide.select(*cols)
