@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tempora.functions.dates import US_SLASH, YMD, day_calendar, month_start, parse_date
 from tempora.functions.values import latest_non_null, nan_to_null, per_hundred, sum_or_zero
 from tempora.operators.joins import join_null_safe, sized_broadcast
-from tempora.operators.windows import forward_fill, previous_value, trailing_mean
+from tempora.operators.windows import BLOCK_ROWS, forward_fill, ordered_chunks, previous_value, trailing_mean
 from tempora.sources.tables import read_table
 
 US = "US"
@@ -133,7 +133,9 @@ def first_population(risk: DataFrame) -> DataFrame:
 # Case steps.
 
 
-def case_increments(cases: DataFrame, carry: bool = True, clip: bool = False) -> DataFrame:
+def case_increments(
+    cases: DataFrame, carry: bool = True, clip: bool = False, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
     """Daily increments and their trailing seven-row mean per batch.
 
     ``cases`` holds parsed US rows with readable dates. With ``carry`` the
@@ -143,27 +145,36 @@ def case_increments(cases: DataFrame, carry: bool = True, clip: bool = False) ->
     removed, and each province's earliest kept date counts 0. With ``clip``
     negative increments become 0, rows stay and each province's first date
     counts 0. Provinces in ``EXCLUDED_PROVINCES`` go after the window steps.
+
+    The ordered steps run on chunks of at most about ``block_rows`` rows,
+    linked in order, so no province is ever one task.
     """
     order = [F.col("date"), F.col("_case_pos")]
-    scope, entity = ["batch"], "province_state"
-    df = previous_value(cases, "confirmed", scope, entity, order, "__prev", carry=carry)
+    province = ["batch", "province_state"]
+    df = ordered_chunks(
+        cases, ["batch"], "province_state", "date",
+        split=("_case_pos._src_file", "_case_pos._src_row"), with_entity=carry, block_rows=block_rows,
+    )
+    scope = ["batch"] if carry else province
+    df = previous_value(df, "confirmed", scope, "__chunk", order, "__prev", carry=True)
     raw = F.col("confirmed") - F.coalesce(F.col("__prev"), F.lit(0))
-    per_province = Window.partitionBy(*scope, entity)
     if clip:
-        first = F.min("date").over(per_province)
-        df = df.withColumn("__voided", F.lit(False)).withColumn(
-            "new_cases", F.when(F.col("date") == first, F.lit(0)).otherwise(F.greatest(raw, F.lit(0)))
+        first = df.groupBy(*province).agg(F.min("date").alias("__first"))
+        df = join_null_safe(df, first, province, "left").withColumn("__voided", F.lit(False)).withColumn(
+            "new_cases", F.when(F.col("date") == F.col("__first"), F.lit(0)).otherwise(F.greatest(raw, F.lit(0)))
         )
     else:
         df = df.withColumn("__voided", F.coalesce(raw < 0, F.lit(False)))
-        first_kept = F.min(F.when(~F.col("__voided"), F.col("date"))).over(per_province)
-        df = df.withColumn(
+        first = df.groupBy(*province).agg(F.min(F.when(~F.col("__voided"), F.col("date"))).alias("__first"))
+        df = join_null_safe(df, first, province, "left").withColumn(
             "new_cases",
-            F.when(F.col("__voided"), F.lit(0)).when(F.col("date") == first_kept, F.lit(0)).otherwise(raw),
+            F.when(F.col("__voided"), F.lit(0)).when(F.col("date") == F.col("__first"), F.lit(0)).otherwise(raw),
         )
     df = df.withColumn("new_cases", F.col("new_cases").cast("bigint"))
-    df = trailing_mean(df, "new_cases", scope, entity, order, "new_cases_7day_avg", ROLLING_ROWS, carry=carry)
-    return df.where(~F.col("__voided") & not_in("province_state", EXCLUDED_PROVINCES)).drop("__voided", "__prev")
+    df = trailing_mean(df, "new_cases", scope, "__chunk", order, "new_cases_7day_avg", ROLLING_ROWS, carry=True)
+    return df.where(~F.col("__voided") & not_in("province_state", EXCLUDED_PROVINCES)).drop(
+        "__voided", "__prev", "__first", "__chunk"
+    )
 
 
 # The state-day table.
@@ -176,6 +187,7 @@ def cleaned_daily(
     carry: bool = True,
     clip: bool = False,
     dedupe: bool = False,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The state-day table, with ``_order`` giving the table's row order.
 
@@ -189,7 +201,7 @@ def cleaned_daily(
     c = _position(c.where(F.col("date").isNotNull()), "_case_pos")
     v = _position(v.where(F.col("date").isNotNull()), "_vacc_pos")
 
-    inc = case_increments(c, carry=carry, clip=clip).select(
+    inc = case_increments(c, carry=carry, clip=clip, block_rows=block_rows).select(
         "batch",
         "province_state",
         "date",
@@ -229,9 +241,11 @@ def cleaned_daily(
     ).drop("__r_state", "__r_date")
 
     order = [F.col("date"), F.col("__given"), F.col("_vacc_pos"), F.col("_case_pos"), F.col("_risk_pos")]
-    filled = forward_fill(joined, "__irm", ["batch"], "province_state", order, "inverse_risk_metric", carry=carry)
+    joined = ordered_chunks(joined, ["batch"], "province_state", "date", with_entity=carry, block_rows=block_rows)
+    scope = ["batch"] if carry else ["batch", "province_state"]
+    filled = forward_fill(joined, "__irm", scope, "__chunk", order, "inverse_risk_metric", carry=True)
     return filled.withColumn("_order", F.struct(*order)).drop(
-        "__irm", "__given", "_vacc_pos", "_case_pos", "_risk_pos"
+        "__irm", "__given", "_vacc_pos", "_case_pos", "_risk_pos", "__chunk"
     )
 
 

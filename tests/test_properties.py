@@ -94,3 +94,21 @@ def test_normalised_rows_have_unit_length(spark, sf001):
     assert sums
     for r in sums:
         assert r.s == 0 or math.isclose(r.s, 1.0, rel_tol=1e-9)
+
+
+@pytest.mark.parametrize("root_name", ["odd", "sf001"])
+@pytest.mark.parametrize("carry,clip", [(True, False), (False, True)])
+def test_chunked_steps_equal_whole_province_steps(spark, request, root_name, carry, clip):
+    """Cutting provinces into tiny chunks (2 rows) changes nothing."""
+    from tempora.plans import pandemic
+    from tempora.sources.tables import read_table
+
+    root = request.getfixturevalue(root_name)
+    inputs = [read_table(spark, root, t, with_position=True) for t in ("case_reports", "vaccine_reports", "risk_metrics")]
+    cols = pandemic.CLEANED_COLUMNS
+
+    def rows(block_rows):
+        df = pandemic.cleaned_daily(*inputs, carry=carry, clip=clip, block_rows=block_rows).select(*cols)
+        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+    assert rows(2) == rows(10**9)
