@@ -481,6 +481,10 @@ def seven_day_average_per_state(spark: SparkSession, root: str) -> DataFrame:
     return seven_day_average(new_cases_per_state(spark, root))
 
 
+def pandemic_pooled_new_cases(spark: SparkSession, root: str) -> DataFrame:
+    return pooled_new_cases(read_table(spark, root, "case_reports"))
+
+
 def case_date_bounds_job(spark: SparkSession, root: str) -> DataFrame:
     return case_date_bounds(read_table(spark, root, "case_reports"))
 
@@ -663,6 +667,17 @@ FROM ({NEW_CASES_SQL})
 WINDOW w AS (PARTITION BY batch, country_region, province_state ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
 """
 
+POOLED_NEW_CASES_SQL = f"""
+WITH r AS (SELECT country_region, province_state, {_CDATE} AS date, batch, confirmed
+           FROM case_reports WHERE {_CDATE} IS NOT NULL AND province_state IS NOT NULL),
+t AS (SELECT *, rank() OVER (PARTITION BY country_region, province_state, date ORDER BY batch DESC NULLS LAST) AS rk
+      FROM r),
+b AS (SELECT country_region, province_state, date, max(confirmed) AS confirmed FROM t WHERE rk = 1 GROUP BY ALL)
+SELECT *, CAST(coalesce(confirmed - lag(confirmed) OVER (PARTITION BY country_region, province_state ORDER BY date), 0)
+               AS BIGINT) AS new_cases
+FROM b
+"""
+
 CASE_DATE_BOUNDS_SQL = f"""
 SELECT batch, country_region, min({_CDATE}) AS first_date, max({_CDATE}) AS last_date,
        count(*) FILTER (WHERE {_CDATE} IS NULL) AS bad_dates, count(*) AS rows

@@ -232,6 +232,10 @@ def weather_lookback_start(spark: SparkSession, root: str) -> DataFrame:
     return lookback_start(runs, readings)
 
 
+def weather_current_readings(spark: SparkSession, root: str) -> DataFrame:
+    return current_readings(read_table(spark, root, "weather_readings"))
+
+
 def weather_extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Snapshot as of the latest run date found among the given snapshots."""
     readings = read_table(spark, root, "weather_readings")
@@ -323,6 +327,16 @@ SELECT as_of,
 FROM runs, e
 """
 
+CURRENT_READINGS_SQL = """
+SELECT station_id, time, batch, tavg, tmin, tmax, prcp, wspd, pres, tsun, wpgt FROM (
+  SELECT *, row_number() OVER (PARTITION BY station_id, time
+                               ORDER BY batch DESC NULLS LAST, tavg DESC NULLS LAST, tmin DESC NULLS LAST,
+                                        tmax DESC NULLS LAST, prcp DESC NULLS LAST, wspd DESC NULLS LAST,
+                                        pres DESC NULLS LAST, tsun DESC NULLS LAST, wpgt DESC NULLS LAST) AS rn
+  FROM weather_readings)
+WHERE rn = 1
+"""
+
 EXTRACT_SNAPSHOT_SQL = """
 WITH p AS (SELECT max(CAST(split_part(batch, '_', 1) AS DATE)) AS as_of,
                   min(CAST(split_part(batch, '_', 1) AS DATE)) AS first_run_date FROM weather_readings),
