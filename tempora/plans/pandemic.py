@@ -24,7 +24,14 @@ from pyspark.sql import functions as F
 from tempora.functions.dates import US_SLASH, YMD, day_calendar, month_start, parse_date
 from tempora.functions.values import latest_non_null, nan_to_null, per_hundred, sum_or_zero
 from tempora.operators.joins import join_null_safe, sized_broadcast
-from tempora.operators.windows import BLOCK_ROWS, forward_fill, ordered_chunks, previous_value, trailing_mean
+from tempora.operators.windows import (
+    BLOCK_ROWS,
+    forward_fill,
+    largest_group,
+    ordered_chunks,
+    previous_value,
+    trailing_mean,
+)
 from tempora.sources.tables import read_table
 
 US = "US"
@@ -141,22 +148,25 @@ def case_increments(
     ``cases`` holds parsed US rows with readable dates. With ``carry`` the
     batch is one series ordered by province (nulls last), date and upload
     line; otherwise each province is its own series. Without ``clip`` a
-    negative increment voids its row: it counts as 0 in the mean and is then
+    negative increment voids its row: the row gets 0 for the mean and is
     removed, and each province's earliest kept date counts 0. With ``clip``
     negative increments become 0, rows stay and each province's first date
     counts 0. Provinces in ``EXCLUDED_PROVINCES`` go after the window steps.
 
-    The ordered steps run on chunks of at most about ``block_rows`` rows,
-    linked in order, so no province is ever one task.
+    A province with more than ``block_rows`` rows is cut into chunks of
+    consecutive rows, linked in order, so no province is ever one task.
     """
     order = [F.col("date"), F.col("_case_pos")]
     province = ["batch", "province_state"]
-    df = ordered_chunks(
-        cases, ["batch"], "province_state", "date",
-        split=("_case_pos._src_file", "_case_pos._src_row"), with_entity=carry, block_rows=block_rows,
-    )
-    scope = ["batch"] if carry else province
-    df = previous_value(df, "confirmed", scope, "__chunk", order, "__prev", carry=True)
+    if largest_group(cases, province) > block_rows:
+        df = ordered_chunks(
+            cases, ["batch"], "province_state", "date",
+            split=("_case_pos._src_file", "_case_pos._src_row"), with_entity=carry, block_rows=block_rows,
+        )
+        scope, entity, link = (["batch"] if carry else province), "__chunk", True
+    else:
+        df, scope, entity, link = cases, ["batch"], "province_state", carry
+    df = previous_value(df, "confirmed", scope, entity, order, "__prev", carry=link)
     raw = F.col("confirmed") - F.coalesce(F.col("__prev"), F.lit(0))
     if clip:
         first = df.groupBy(*province).agg(F.min("date").alias("__first"))
@@ -171,12 +181,34 @@ def case_increments(
             F.when(F.col("__voided"), F.lit(0)).when(F.col("date") == F.col("__first"), F.lit(0)).otherwise(raw),
         )
     df = df.withColumn("new_cases", F.col("new_cases").cast("bigint"))
-    df = trailing_mean(df, "new_cases", scope, "__chunk", order, "new_cases_7day_avg", ROLLING_ROWS, carry=True)
+    df = trailing_mean(df, "new_cases", scope, entity, order, "new_cases_7day_avg", ROLLING_ROWS, carry=link)
     return df.where(~F.col("__voided") & not_in("province_state", EXCLUDED_PROVINCES)).drop(
         "__voided", "__prev", "__first", "__chunk"
     )
 
 
+def _largest_state_series(cases: DataFrame, vaccines: DataFrame, risk_rows: DataFrame) -> int:
+    """Most state-day rows of one (batch, province), bounded from key counts.
+
+    The state-day table is the outer join of vaccine and case rows on
+    (batch, province, date) times the risk rows of that (state, date); the
+    product of the key counts bounds it without running the case steps.
+    """
+    key = ["batch", "province_state", "date"]
+    nc = cases.groupBy(*key).agg(F.count(F.lit(1)).alias("__nc"))
+    nv = vaccines.groupBy(*key).agg(F.count(F.lit(1)).alias("__nv"))
+    nr = risk_rows.groupBy("__r_state", "__r_date").agg(F.count(F.lit(1)).alias("__nr"))
+    both = join_null_safe(nv, nc, key, "full", coalesce_keys=True).withColumn(
+        "province_state", F.upper("province_state")
+    )
+    rows = both.join(
+        nr, (F.col("province_state") == F.col("__r_state")) & (F.col("date") == F.col("__r_date")), "left"
+    )
+    n = F.coalesce(F.col("__nc"), F.lit(1)) * F.coalesce(F.col("__nv"), F.lit(1)) * F.coalesce(F.col("__nr"), F.lit(1))
+    largest = rows.groupBy("batch", "province_state").agg(F.sum(n).alias("__n")).agg(F.max("__n")).first()[0]
+    return largest or 0
+
+
 # The state-day table.
 
 
@@ -241,9 +273,12 @@ def cleaned_daily(
     ).drop("__r_state", "__r_date")
 
     order = [F.col("date"), F.col("__given"), F.col("_vacc_pos"), F.col("_case_pos"), F.col("_risk_pos")]
-    joined = ordered_chunks(joined, ["batch"], "province_state", "date", with_entity=carry, block_rows=block_rows)
-    scope = ["batch"] if carry else ["batch", "province_state"]
-    filled = forward_fill(joined, "__irm", scope, "__chunk", order, "inverse_risk_metric", carry=True)
+    if _largest_state_series(c, v, risk_rows) > block_rows:
+        joined = ordered_chunks(joined, ["batch"], "province_state", "date", with_entity=carry, block_rows=block_rows)
+        scope, entity, link = (["batch"] if carry else ["batch", "province_state"]), "__chunk", True
+    else:
+        scope, entity, link = ["batch"], "province_state", carry
+    filled = forward_fill(joined, "__irm", scope, entity, order, "inverse_risk_metric", carry=link)
     return filled.withColumn("_order", F.struct(*order)).drop(
         "__irm", "__given", "_vacc_pos", "_case_pos", "_risk_pos", "__chunk"
     )
