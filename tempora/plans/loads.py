@@ -62,7 +62,7 @@ class _WideSpec:
         self.widen = widen
         self.counts: dict[str, int] = {}
         self.keys: dict[str, list[str]] = {}
-        self.path = ""
+        self.written: DataFrame | None = None
 
 
 def _load_wide(
@@ -81,9 +81,10 @@ def _load_wide(
     for spec in specs:
         long_layer = f"{spec.layer}_long"
         store.write_partitioned(spec.long, long_layer, feed, unit_col)
-        spec.path = store.layer_path(long_layer, feed)
-        written = store.read_path(spec.path).where(F.col(unit_col).isin(todo))
-        spec.counts, spec.keys = _keys_and_counts(written, unit_col, spec.key)
+        # Read once: the folder is listed here, and every unit below prunes
+        # this one file index to its own partition.
+        spec.written = store.read_path(store.layer_path(long_layer, feed))
+        spec.counts, spec.keys = _keys_and_counts(spec.written.where(F.col(unit_col).isin(todo)), unit_col, spec.key)
 
     def write(unit: str) -> dict:
         if unit in quarantined:
@@ -94,7 +95,7 @@ def _load_wide(
             report[spec.name] = n
             if not n:
                 continue
-            rows = store.read_path(spec.path).where(F.col(unit_col) == unit).drop(unit_col)
+            rows = spec.written.where(F.col(unit_col) == unit).drop(unit_col)
             keys = spec.keys.get(unit, [])
             wide = spec.widen(rows, keys) if spec.widen else to_wide(rows, spec.index, spec.key, spec.value, keys)
             store.write_unit(wide, spec.layer, feed, unit)
