@@ -25,6 +25,11 @@ from tempora.sources.layers import UNITS_SCHEMA, LayerStore
 from tempora.sources.tables import BATCHED_FEEDS, read_table
 
 
+# Units written at once. Each unit's wide table is a small Spark job whose
+# time is mostly planning on the driver, so many run side by side.
+UNIT_PARALLELISM = 32
+
+
 def _counts(df: DataFrame, unit_col: str) -> dict[str, int]:
     return {r[0]: r[1] for r in df.groupBy(unit_col).count().collect()}
 
@@ -107,7 +112,9 @@ def _load_wide(
 # Economic series.
 
 
-def load_economic(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 8) -> DataFrame:
+def load_economic(
+    spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
+) -> DataFrame:
     feed = "econ_observations"
     obs = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
@@ -134,7 +141,9 @@ def load_economic(spark: SparkSession, raw_root: str, store: LayerStore, paralle
 # Market prices.
 
 
-def load_market(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 8) -> DataFrame:
+def load_market(
+    spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
+) -> DataFrame:
     feed = "price_quotes"
     quotes = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
@@ -193,7 +202,9 @@ def load_pandemic(spark: SparkSession, raw_root: str, store: LayerStore) -> Data
 # Weather.
 
 
-def load_weather(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 8) -> DataFrame:
+def load_weather(
+    spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
+) -> DataFrame:
     feed = "weather_readings"
     readings = read_table(spark, raw_root, feed)
     stations = read_table(spark, raw_root, "weather_stations")
@@ -222,7 +233,9 @@ def industry_dictionary_path(store: LayerStore) -> str:
     return store.layer_path("transformed", "industry_dictionary")
 
 
-def load_industry(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = 8) -> DataFrame:
+def load_industry(
+    spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
+) -> DataFrame:
     feed = "sheet_cells"
     cells = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")

@@ -204,7 +204,9 @@ def _largest_state_series(cases: DataFrame, vaccines: DataFrame, risk_rows: Data
     rows = both.join(
         nr, (F.col("province_state") == F.col("__r_state")) & (F.col("date") == F.col("__r_date")), "left"
     )
-    n = F.coalesce(F.col("__nc"), F.lit(1)) * F.coalesce(F.col("__nv"), F.lit(1)) * F.coalesce(F.col("__nr"), F.lit(1))
+    n = F.lit(1)
+    for c in ("__nc", "__nv", "__nr"):
+        n = n * F.coalesce(F.col(c), F.lit(1))
     largest = rows.groupBy("batch", "province_state").agg(F.sum(n).alias("__n")).agg(F.max("__n")).first()[0]
     return largest or 0
 
