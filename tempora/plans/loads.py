@@ -11,6 +11,7 @@ processed with their row counts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
 from pyspark import StorageLevel
@@ -429,18 +430,22 @@ def refresh_all(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFr
     """Run every feed's load in dependency order and summarise what was written.
 
     Extracts land before transforms; the per-file and per-batch loads are
-    independent of each other; the monthly panel is published last from the
-    committed layers.
+    independent of each other, so they run side by side (each one's small
+    per-unit jobs fill the gaps of the others' large ones); the monthly
+    panel is published last from the committed layers.
     """
     quarantine_invalid_dates(spark, raw_root, store).count()
-    reports = [
-        ("pandemic", load_pandemic(spark, raw_root, store), "batch", "cleaned_rows", "monthly_rows"),
-        ("econ_observations", load_economic(spark, raw_root, store), "batch", "cleaned_rows", "labelled_rows"),
-        ("sheet_cells", load_industry(spark, raw_root, store), "file_path", "cleaned_rows", "transformed_rows"),
-        ("weather_readings", load_weather(spark, raw_root, store), "batch", "cleaned_rows", "monthly_rows"),
-        ("price_quotes", load_market(spark, raw_root, store), "batch", "daily_rows", "monthly_rows"),
-        ("forecast_values", load_forecast(spark, raw_root, store), "file_path", "rows", "rows"),
+    feeds = [
+        ("pandemic", load_pandemic, "batch", "cleaned_rows", "monthly_rows"),
+        ("econ_observations", load_economic, "batch", "cleaned_rows", "labelled_rows"),
+        ("sheet_cells", load_industry, "file_path", "cleaned_rows", "transformed_rows"),
+        ("weather_readings", load_weather, "batch", "cleaned_rows", "monthly_rows"),
+        ("price_quotes", load_market, "batch", "daily_rows", "monthly_rows"),
+        ("forecast_values", load_forecast, "file_path", "rows", "rows"),
     ]
+    with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
+        running = [(feed, pool.submit(load, spark, raw_root, store), unit, a, b) for feed, load, unit, a, b in feeds]
+        reports = [(feed, fut.result(), unit, a, b) for feed, fut, unit, a, b in running]
     out = None
     for feed, rep, unit, a, b in reports:
         part = rep.select(

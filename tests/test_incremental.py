@@ -78,3 +78,15 @@ def test_industry_dictionary_covers_all_committed_sheets(spark, sf001):
     got = {r.mnemonic: r.description for r in loads.current_industry_dictionary(spark, store).collect()}
     want = {r.mnemonic: r.description for r in industry.industry_dictionary_upsert(spark, sf001).collect()}
     assert got == want
+
+
+def test_refresh_all_covers_every_unit_once_and_rerun_is_empty(spark, odd):
+    root = work_dir(spark, "test-refresh")
+    report = loads.refresh_all(spark, odd, LayerStore(spark, root)).collect()
+    keys = [(r.feed, r.unit) for r in report]
+    assert len(keys) == len(set(keys))
+    econ = {r.unit for r in report if r.feed == "econ_observations"}
+    assert econ == {r[0] for r in read_table(spark, odd, "econ_observations").select("batch").distinct().collect()}
+    sheets = {r.unit for r in report if r.feed == "sheet_cells"}
+    assert sheets == {r[0] for r in read_table(spark, odd, "sheet_cells").select("file_path").distinct().collect()}
+    assert loads.refresh_all(spark, odd, LayerStore(spark, root)).count() == 0
