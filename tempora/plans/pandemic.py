@@ -141,7 +141,11 @@ def first_population(risk: DataFrame) -> DataFrame:
 
 
 def case_increments(
-    cases: DataFrame, carry: bool = True, clip: bool = False, block_rows: int = BLOCK_ROWS
+    cases: DataFrame,
+    carry: bool = True,
+    clip: bool = False,
+    block_rows: int = BLOCK_ROWS,
+    largest: int | None = None,
 ) -> DataFrame:
     """Daily increments and their trailing seven-row mean per batch.
 
@@ -155,10 +159,14 @@ def case_increments(
 
     A province with more than ``block_rows`` rows is cut into chunks of
     consecutive rows, linked in order, so no province is ever one task.
+    ``largest`` (an upper bound of the rows of one province) saves the
+    count when the caller has it.
     """
     order = [F.col("date"), F.col("_case_pos")]
     province = ["batch", "province_state"]
-    if largest_group(cases, province) > block_rows:
+    if largest is None:
+        largest = largest_group(cases, province)
+    if largest > block_rows:
         df = ordered_chunks(
             cases, ["batch"], "province_state", "date",
             split=("_case_pos._src_file", "_case_pos._src_row"), with_entity=carry, block_rows=block_rows,
@@ -187,17 +195,21 @@ def case_increments(
     )
 
 
-def _largest_state_series(cases: DataFrame, vaccines: DataFrame, risk_rows: DataFrame) -> int:
-    """Most state-day rows of one (batch, province), bounded from key counts.
+def _series_sizes(cases: DataFrame, vaccines: DataFrame, risk: DataFrame) -> tuple[int, int]:
+    """Most rows of one (batch, province): among the case rows, and in the
+    state-day table. One job over key counts only.
 
     The state-day table is the outer join of vaccine and case rows on
     (batch, province, date) times the risk rows of that (state, date); the
     product of the key counts bounds it without running the case steps.
+    Counted before repeated rows are removed, both are upper bounds.
     """
     key = ["batch", "province_state", "date"]
     nc = cases.groupBy(*key).agg(F.count(F.lit(1)).alias("__nc"))
     nv = vaccines.groupBy(*key).agg(F.count(F.lit(1)).alias("__nv"))
-    nr = risk_rows.groupBy("__r_state", "__r_date").agg(F.count(F.lit(1)).alias("__nr"))
+    nr = us_risk(risk).groupBy(
+        F.col("province_state_").alias("__r_state"), F.col("metric_date").alias("__r_date")
+    ).agg(F.count(F.lit(1)).alias("__nr"))
     both = join_null_safe(nv, nc, key, "full", coalesce_keys=True).withColumn(
         "province_state", F.upper("province_state")
     )
@@ -205,10 +217,16 @@ def _largest_state_series(cases: DataFrame, vaccines: DataFrame, risk_rows: Data
         nr, (F.col("province_state") == F.col("__r_state")) & (F.col("date") == F.col("__r_date")), "left"
     )
     n = F.lit(1)
-    for c in ("__nc", "__nv", "__nr"):
-        n = n * F.coalesce(F.col(c), F.lit(1))
-    largest = rows.groupBy("batch", "province_state").agg(F.sum(n).alias("__n")).agg(F.max("__n")).first()[0]
-    return largest or 0
+    for col in ("__nc", "__nv", "__nr"):
+        n = n * F.coalesce(F.col(col), F.lit(1))
+
+    def largest(df: DataFrame, counted: Column, name: str) -> DataFrame:
+        per_series = df.groupBy("batch", "province_state").agg(F.sum(counted).alias("__n"))
+        return per_series.agg(F.max("__n").alias("n")).select(F.lit(name).alias("table"), "n")
+
+    sizes = largest(nc, F.col("__nc"), "cases").unionByName(largest(rows, n, "state_days")).collect()
+    found = {r.table: r.n or 0 for r in sizes}
+    return found.get("cases", 0), found.get("state_days", 0)
 
 
 # The state-day table.
@@ -230,12 +248,14 @@ def cleaned_daily(
     """
     c = parsed_cases(cases)
     v = parsed_vaccines(vaccines)
+    dated = F.col("date").isNotNull()
+    case_rows, state_rows = _series_sizes(c.where(dated), v.where(dated), risk)
     if dedupe:
         c, v, risk = distinct_rows(c), distinct_rows(v), distinct_rows(risk)
     c = _position(c.where(F.col("date").isNotNull()), "_case_pos")
     v = _position(v.where(F.col("date").isNotNull()), "_vacc_pos")
 
-    inc = case_increments(c, carry=carry, clip=clip, block_rows=block_rows).select(
+    inc = case_increments(c, carry=carry, clip=clip, block_rows=block_rows, largest=case_rows).select(
         "batch",
         "province_state",
         "date",
@@ -275,7 +295,7 @@ def cleaned_daily(
     ).drop("__r_state", "__r_date")
 
     order = [F.col("date"), F.col("__given"), F.col("_vacc_pos"), F.col("_case_pos"), F.col("_risk_pos")]
-    if _largest_state_series(c, v, risk_rows) > block_rows:
+    if state_rows > block_rows:
         joined = ordered_chunks(joined, ["batch"], "province_state", "date", with_entity=carry, block_rows=block_rows)
         scope, entity, link = (["batch"] if carry else ["batch", "province_state"]), "__chunk", True
     else:
