@@ -2,8 +2,9 @@
 
 A line found in many different documents of one host is furniture, such as a
 menu or a licence note. It is removed, and a document that was little else is
-rejected. Copies of one text share their longest line and count as one document
-here, so a text is not rejected for having been copied.
+rejected. Documents that share a line and also the longest of their other lines
+are taken for copies and count as one here, so a text is not rejected for having
+been copied.
 """
 
 from __future__ import annotations
@@ -56,29 +57,33 @@ def line_digest(line: str) -> bytes:
 
 
 def host_lines(documents: DataFrame, key: str, text: str, host: str) -> DataFrame:
-    """The different lines of every document: ``key``, ``host``, ``line``, ``longest`` (hashes)."""
+    """The different lines of every document: ``key``, ``host``, ``line``, ``other`` (hashes).
+
+    ``other`` is the longest other line, or the line itself if it stands alone.
+    """
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, hosts, found, longest = [], [], [], []
+            keys, hosts, found, others = [], [], [], []
             for doc, site, whole in zip(batch["key"], batch["host"], batch["text"], strict=True):
-                lines = whole.split("\n")
-                digests = {line_digest(line) for line in lines} - {b""}
-                main = line_digest(max(lines, key=len))
+                size = {line_digest(line): len(line) for line in whole.split("\n")}
+                size.pop(b"", None)
+                digests = sorted(size, key=lambda d: (-size[d], d))
                 keys += [doc] * len(digests)
                 hosts += [site] * len(digests)
                 found += digests
-                longest += [main] * len(digests)
-            yield pd.DataFrame({"key": keys, "host": hosts, "line": found, "longest": longest})
+                others += digests[1:2] or digests
+                others += digests[:1] * (len(digests) - 1)
+            yield pd.DataFrame({"key": keys, "host": hosts, "line": found, "other": others})
 
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"))
     kind = documents.schema[key].dataType.simpleString()
-    return rows.where("key IS NOT NULL AND text IS NOT NULL").mapInPandas(cut, f"key {kind}, host string, line binary, longest binary")
+    return rows.where("key IS NOT NULL AND text IS NOT NULL").mapInPandas(cut, f"key {kind}, host string, line binary, other binary")
 
 
 def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
     """Lines of a host in more than ``max_documents`` different documents."""
-    documents = lines.groupBy("host", "line", "longest").agg(F.count(F.lit(1)).alias("copies"))
+    documents = lines.groupBy("host", "line", "other").agg(F.count(F.lit(1)).alias("copies"))
     return documents.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > max_documents)
 
 

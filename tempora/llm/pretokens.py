@@ -21,9 +21,12 @@ _SPLIT = regex.compile(SPLIT_PATTERN)
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 _TAIL = ".,;:!?"
 # One match of the split pattern in every Unicode version.
-_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏ]+")
+LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-įı-ɏ]+")
+# Stands before punctuation that follows a word at once; no text has it.
+_MARK = "\ud800"
 BLOCK_CHARS = 1_000_000
-CACHE_WORDS = 600_000
+CACHE_WORDS = 300_000
+RECENT_WORDS = 100_000
 CACHED_CHARS = 64
 
 
@@ -49,35 +52,47 @@ def mapped(pretoken: str) -> str:
     return pretoken.encode().decode("latin-1").translate(_TO_CHARACTERS)
 
 
+_PACKERS = [struct.Struct(f"<{n}I").pack for n in range(16)]
+
+
 def packed(ids: list[int]) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return _PACKERS[len(ids)](*ids) if len(ids) < 16 else struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordCache(dict):
-    """Word → value, made on first use by ``make`` on the word's pre-tokens.
+    """Word → value: packed ids, or a count.
 
-    Values of a word's parts are added up, so they may be packed ids or counts.
-    A full cache starts anew, which bounds its memory.
+    ``one`` gives the value of a word that is a single pre-token, ``whole`` that
+    of any other. A word is kept once it comes back within RECENT_WORDS new
+    ones, so rare words don't push out frequent ones; a full cache starts anew.
     """
 
-    def __init__(self, make: Callable[[str], object], before: str = "", known: dict | None = None):
-        super().__init__()
-        self.make, self.before, self.known = make, before, known or {}
+    def __init__(self, one: Callable[[str], object], whole: Callable[[str], object], before: str = "", known: dict | None = None):
+        super().__init__(known or {})
+        self.one, self.whole, self.before = one, whole, before
+        self.recent: dict[str, object] = {}
 
     def __missing__(self, word: str):
-        value = self.known.get(self.before + word)
-        if value is None:
-            stem = word.rstrip(_TAIL)
-            # A match of letters ends before punctuation.
-            if stem and stem != word and _LETTERS.fullmatch(stem[-1]):
-                value = self[stem] + self.make(word[len(stem):])
-            else:
-                value = self.make(self.before + word)
-        if len(word) <= CACHED_CHARS:
+        value = self.recent.pop(word, None)
+        if value is not None:
             if len(self) >= CACHE_WORDS:
                 self.clear()
             self[word] = value
+            return value
+        if LETTERS.fullmatch(word):
+            value = self.one(self.before + word)
+        else:
+            # A match of letters ends before punctuation.
+            stem = word.rstrip(_TAIL)
+            if stem != word and LETTERS.fullmatch(stem):
+                value = self[stem] + self[_MARK + word[len(stem) :]]
+            else:
+                value = self.whole(word[1:] if word[:1] == _MARK else self.before + word)
+        if len(word) <= CACHED_CHARS:
+            if len(self.recent) >= RECENT_WORDS:
+                self.recent.clear()
+            self.recent[word] = value
         return value
 
 
@@ -97,20 +112,16 @@ class PretokenEncoder:
     """Encodes whole texts from values of single pre-tokens.
 
     ``encode`` gives the value of one match of the split pattern: packed ids
-    (bytes) or a count. ``known`` may hold values of frequent pre-tokens.
+    (bytes) or a count. ``known`` may hold values of frequent words after a space.
     """
 
     def __init__(self, encode: Callable[[str], object], known: dict | None = None):
         def whole(part: str):
-            if _LETTERS.fullmatch(part, part[:1] == " "):
-                return encode(part)
-            values = [encode(p) for p in _SPLIT.findall(part)]
-            return self.total(values)
-
-        self.empty = encode("")
-        self.join = isinstance(self.empty, bytes)
-        self.first = WordCache(whole, "", known)
-        self.spaced = WordCache(whole, " ", known)
+            return self.total([encode(p) for p in _SPLIT.findall(part)])
+
+        self.join = isinstance(encode(""), bytes)
+        self.first = WordCache(encode, whole)
+        self.spaced = WordCache(encode, whole, " ", known)
 
     def total(self, values):
         return b"".join(values) if self.join else sum(values)

@@ -25,7 +25,7 @@ TABLE_WORDS = 30_000
 
 
 def frequent_counts(documents: DataFrame, definition: bytes, text: str = "text") -> dict[str, int]:
-    """Token counts of the pre-tokens that are most frequent in the first rows read.
+    """Token counts of the words that are most frequent in the first rows read.
 
     At most SAMPLE_ROWS rows of SAMPLE_CHARS characters come to the driver and
     at most TABLE_WORDS entries leave it.
@@ -34,7 +34,7 @@ def frequent_counts(documents: DataFrame, definition: bytes, text: str = "text")
     words = Counter(word for (part,) in rows for word in part.split())
     count = LibraryEncoder(definition, counts=True)
     before = " " if count.tokenizer.normalizer is None else ""
-    return {before + w: count(before + w) for w, n in words.most_common(TABLE_WORDS) if n > 1}
+    return {w: count(before + w) for w, n in words.most_common(TABLE_WORDS) if n > 1}
 
 
 @lru_cache(maxsize=2)

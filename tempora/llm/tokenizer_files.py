@@ -26,9 +26,12 @@ class LibraryEncoder:
         self.tokenizer.no_padding()
         self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.make = len if counts else packed
+        # Words are kept here; the model's own cache would only slow it down.
+        self.model = self.tokenizer.model
+        self.model._resize_cache(0)
         lowers = self.tokenizer.normalizer is not None
         self.split = self._words if lowers else PretokenEncoder(self._pretoken, known)
-        self.words = WordCache(self._whole, "", known)
+        self.words = WordCache(self._word, self._whole, "", known)
 
     def __call__(self, text: str):
         if any(token in text for token in self.added) or _SEPARATORS.search(text):
@@ -39,7 +42,11 @@ class LibraryEncoder:
         return self.make(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _pretoken(self, pretoken: str):
-        return self.make([t.id for t in self.tokenizer.model.tokenize(mapped(pretoken))])
+        return self.make([t.id for t in self.model.tokenize(mapped(pretoken))])
+
+    def _word(self, word: str):
+        lowered = word.lower()
+        return self.make([t.id for t in self.model.tokenize(lowered if lowered.isascii() else mapped(lowered))])
 
     def _words(self, text: str):
         """For tokenizers that drop white space: the words in turn."""
