@@ -116,7 +116,7 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     body = "words {0}a {0}b {0}c {0}d {0}e {0}f {0}g {0}h {0}i {0}j"
     note = "All   rights RESERVED by the owner of this site and of all that it shows"
     rows = [(n, f"{body.format(n)}\n{note}", "site", "x") for n in range(8)]
-    rows += [(20, f"only this here\n{note.lower()}\n{note}", "site", "x"), (21, f"only this here\n{note}", "elsewhere", "x"), (22, None, None, "x"), (None, note, "site", "x")]
+    rows += [(20, f"only this here\n{note.lower()}", "site", "x"), (21, f"only this here\n{note}", "elsewhere", "x"), (22, None, None, "x"), (None, note, "site", "x")]
     # Copies of one text count as one document.
     rows += [(n, "copied " + body.format("z"), "copies", "x") for n in range(30, 40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, line string")
