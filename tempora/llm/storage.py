@@ -34,6 +34,7 @@ def write_file(path: str, write: Callable) -> None:
     no reader sees half a file.
     """
     system, name = _opened(path)
+    system.create_dir(name.rpartition("/")[0], recursive=True)
     draft = f"{name}.{uuid.uuid4().hex}.part"
     with system.open_output_stream(draft) as stream:
         write(stream)
