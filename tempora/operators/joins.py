@@ -1,4 +1,7 @@
-"""Join helpers: size-checked broadcasts, null-safe keys and label lookups."""
+"""Join helpers: null-safe keys and label lookups.
+
+Which side is broadcast is left to the planner, which knows sizes in bytes.
+"""
 
 from __future__ import annotations
 
@@ -7,24 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A side table is broadcast only when it has at most this many rows.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def small_enough(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """Bounded probe: reads at most ``max_rows + 1`` rows of ``df``."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint if its size is proven small, else as is.
-
-    Beyond the bound the planner falls back to a shuffle join, which adaptive
-    execution may still turn into a broadcast at run time.
-    """
-    return F.broadcast(df) if small_enough(df, max_rows) else df
-
-
 def join_null_safe(
     left: DataFrame,
     right: DataFrame,
@@ -66,9 +51,7 @@ def apply_labels(
     Renaming is simultaneous: a label that equals another code is not looked
     up again.
     """
-    lookup = sized_broadcast(
-        label_lookup(labels, namespace).withColumnRenamed("code", "__code")
-    )
+    lookup = label_lookup(labels, namespace).withColumnRenamed("code", "__code")
     return (
         df.join(lookup, df[code_col] == lookup["__code"], "left")
         .withColumn(out_col, F.coalesce(F.col("label"), F.col(code_col)))

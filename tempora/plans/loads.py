@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import ISO, US_SLASH, YMD, is_quarter_label, parse_date
+from tempora.functions.values import sum_or_zero
 from tempora.operators.reshape import to_wide
-from tempora.plans import economic, forecast, industry, market, pandemic, weather
+from tempora.plans import economic, forecast, industry, market, pandemic, panel, search, weather, web
 from tempora.session import work_dir
 from tempora.sources.layers import UNITS_SCHEMA, LayerStore
 from tempora.sources.tables import BATCHED_FEEDS, read_table
@@ -35,9 +36,11 @@ def _counts(df: DataFrame, unit_col: str) -> dict[str, int]:
     return {r[0]: r[1] for r in df.groupBy(unit_col).count().collect()}
 
 
-def register(store: LayerStore, name: str, layer: str, feed: str, unit_col: str = "batch") -> None:
+def register(
+    store: LayerStore, name: str, layer: str, feed: str, unit_col: str = "batch", committed_as: str | None = None
+) -> None:
     """Expose a long-form layer's committed units as a temporary view."""
-    df = store.read_committed(layer, feed, unit_col)
+    df = store.read_committed(layer, feed, unit_col, committed_as)
     if df is not None:
         df.createOrReplaceTempView(name)
 
@@ -86,10 +89,9 @@ def _load_wide(
     extra_counts = extra_counts or {}
     for spec in specs:
         long_layer = f"{spec.layer}_long"
-        store.write_partitioned(spec.long, long_layer, feed, unit_col)
         # Read once: the folder is listed here, and every unit below prunes
         # this one file index to its own partition.
-        spec.written = store.read_path(store.layer_path(long_layer, feed))
+        spec.written = store.write_partitioned(spec.long, long_layer, feed, unit_col)
         spec.counts, spec.keys = _keys_and_counts(spec.written.where(F.col(unit_col).isin(todo)), unit_col, spec.key)
 
     def write(unit: str) -> dict:
@@ -116,7 +118,7 @@ def _load_wide(
 def load_economic(
     spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
 ) -> DataFrame:
-    feed = "econ_observations"
+    feed, store = "econ_observations", store.new_run()
     obs = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
     todo = store.pending(feed, obs, "batch")
@@ -136,6 +138,8 @@ def load_economic(
         ),
     ]
     _load_wide(store, feed, "batch", todo, specs, bad, parallelism)
+    register(store, "economic_cleaned", "cleaned_long", feed)
+    register(store, "economic_labelled", "transformed_long", feed)
     return report()
 
 
@@ -145,7 +149,7 @@ def load_economic(
 def load_market(
     spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
 ) -> DataFrame:
-    feed = "price_quotes"
+    feed, store = "price_quotes", store.new_run()
     quotes = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
     todo = store.pending(feed, quotes, "batch")
@@ -163,6 +167,8 @@ def load_market(
         _WideSpec("monthly_rows", market.monthly_first(daily), "transformed", ["date"], "ticker_name", "mid"),
     ]
     _load_wide(store, feed, "batch", todo, specs, bad, parallelism)
+    register(store, "market_daily", "cleaned_long", feed)
+    register(store, "market_monthly", "transformed_long", feed)
     return report()
 
 
@@ -170,7 +176,7 @@ def load_market(
 
 
 def load_pandemic(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFrame:
-    feed = "pandemic"
+    feed, store = "pandemic", store.new_run()
     cases = read_table(spark, raw_root, "case_reports", with_position=True)
     vaccines = read_table(spark, raw_root, "vaccine_reports", with_position=True)
     risk = read_table(spark, raw_root, "risk_metrics", with_position=True)
@@ -186,10 +192,9 @@ def load_pandemic(spark: SparkSession, raw_root: str, store: LayerStore) -> Data
     daily = pandemic.cleaned_daily(c, v, risk).persist(StorageLevel.MEMORY_AND_DISK)
     national = pandemic.monthly_national(pandemic.monthly_state(daily))
     store.write_partitioned(daily.select(*pandemic.CLEANED_COLUMNS), "cleaned", feed)
-    store.write_partitioned(national, "transformed", feed)
+    written = store.write_partitioned(national, "transformed", feed)
     n_daily = _counts(daily, "batch")
-    written = store.read_path(store.layer_path("transformed", feed))
-    n_month = _counts(written.where(F.col("batch").isin(todo)), "batch") if written is not None else {}
+    n_month = _counts(written.where(F.col("batch").isin(todo)), "batch")
     store.commit(
         feed,
         [{"unit": b, "cleaned_rows": n_daily.get(b, 0), "monthly_rows": n_month.get(b, 0)} for b in todo],
@@ -206,7 +211,7 @@ def load_pandemic(spark: SparkSession, raw_root: str, store: LayerStore) -> Data
 def load_weather(
     spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
 ) -> DataFrame:
-    feed = "weather_readings"
+    feed, store = "weather_readings", store.new_run()
     readings = read_table(spark, raw_root, feed)
     stations = read_table(spark, raw_root, "weather_stations")
     labels = read_table(spark, raw_root, "code_labels")
@@ -215,107 +220,144 @@ def load_weather(
     if not todo:
         return report()
     rows = readings.where(F.col("batch").isin(todo))
-    store.write_partitioned(weather.cleaned(rows, stations, labels), "cleaned", feed)
-    cleaned = store.read_path(store.layer_path("cleaned", feed)).where(F.col("batch").isin(todo))
-    n_clean = _counts(cleaned, "batch")
+    cleaned = store.write_partitioned(weather.cleaned(rows, stations, labels), "cleaned", feed)
+    n_clean = _counts(cleaned.where(F.col("batch").isin(todo)), "batch")
     spec = _WideSpec(
         "monthly_rows", weather.monthly_stats(rows), "transformed", ["date"], "indicator", "avg_value",
         widen=lambda df, keys: weather.wide_monthly_stats(df, keys).orderBy("Date"),
     )
     _load_wide(store, feed, "batch", todo, [spec], set(), parallelism, {"cleaned_rows": n_clean})
     register(store, "weather_cleaned", "cleaned", feed)
+    register(store, "weather_monthly", "transformed_long", feed)
     return report()
 
 
 # Industry sheets.
 
 
-def industry_dictionary_path(store: LayerStore) -> str:
-    return store.layer_path("transformed", "industry_dictionary")
-
-
 def load_industry(
     spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
 ) -> DataFrame:
-    feed = "sheet_cells"
+    feed, store = "sheet_cells", store.new_run()
     cells = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
     todo = store.pending(feed, cells, "file_path")
     report = partial(store.report, feed, "file_path", ["cleaned_rows", "transformed_rows"], False)
-    if not todo:
-        return report()
-    rows = cells.where(F.col("file_path").isin(todo))
-    series = industry.cleaned_series(rows)
-    specs = [
-        _WideSpec("cleaned_rows", series.drop("row_pos"), "cleaned", ["date"], "series", "value"),
-        _WideSpec(
-            "transformed_rows", industry.transformed_series(series).drop("row_pos"), "transformed",
-            ["date"], "series", "value",
-        ),
-    ]
-    _load_wide(store, feed, "file_path", todo, specs, set(), parallelism)
-    # The dictionary is a function of the set of committed sheets, so it is
-    # recomputed from all of them: two loads finishing together cannot lose
-    # each other's updates, the later version simply contains both.
-    done = store.committed(feed).select(F.col("unit").alias("file_path"))
-    merged = industry.upsert_dictionary(cells.join(done, "file_path", "left_semi"), labels)
-    merged.write.mode("overwrite").parquet(f"{industry_dictionary_path(store)}/{store.run_id}")
-    store.commit("industry_dictionary", [{"unit": store.run_id}])
-    return report()
+    if todo:
+        rows = cells.where(F.col("file_path").isin(todo))
+        series = industry.cleaned_series(rows)
+        specs = [
+            _WideSpec("cleaned_rows", series.drop("row_pos"), "cleaned", ["date"], "series", "value"),
+            _WideSpec(
+                "transformed_rows", industry.transformed_series(series).drop("row_pos"), "transformed",
+                ["date"], "series", "value",
+            ),
+        ]
+        _load_wide(store, feed, "file_path", todo, specs, set(), parallelism)
+        register(store, "industry_cleaned", "cleaned_long", feed, "file_path")
+        register(store, "industry_transformed", "transformed_long", feed, "file_path")
 
+    # The dictionary is a function of the committed sheets, so it is made from
+    # all of them; also when a stopped load left it behind its sheets.
+    def dictionary(done: DataFrame) -> DataFrame:
+        return industry.upsert_dictionary(cells.join(done.select(F.col("unit").alias("file_path")), "file_path", "left_semi"), labels)
 
-def current_industry_dictionary(spark: SparkSession, store: LayerStore) -> DataFrame | None:
-    """The latest committed version of the industry dictionary."""
-    versions = store.committed("industry_dictionary")
-    latest = versions.agg(F.max("unit")).first()[0]
-    if latest is None:
-        return None
-    return spark.read.parquet(f"{industry_dictionary_path(store)}/{latest}")
+    store.publish_version("industry_dictionary", [feed], dictionary)
+    return report()
 
 
-# Forecasts.
+def current_industry_dictionary(store: LayerStore) -> DataFrame | None:
+    return store.current_version("industry_dictionary")
 
 
-def forecast_dictionary_path(store: LayerStore) -> str:
-    return store.layer_path("transformed", "forecast_dictionary")
+# Forecasts.
 
 
 def load_forecast(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFrame:
-    feed = "forecast_values"
+    feed, store = "forecast_values", store.new_run()
     values = read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
     files = values.where(forecast.is_monthly_file() | forecast.is_quarterly_file())
     todo = store.pending(feed, files, "file_path")
     report = partial(store.report, feed, "file_path", ["rows"], True)
-    if not todo:
-        return report()
-    rows = files.where(F.col("file_path").isin(todo))
-    file_key = F.substring(F.sha1("file_path"), 1, 16)
-    monthly = forecast.monthly(rows).withColumn("file_key", file_key)
-    quarterly = forecast.quarterly(rows).withColumn("file_key", file_key)
-    bad = {r[0] for r in forecast.quarantined_files(rows).select("file_path").collect()}
-    if bad:
-        store.write_quarantine(forecast.quarantined_files(rows), feed)
-    cleaned = {
-        "forecast_monthly": forecast.monthly_cleaned(rows).withColumn("file_key", file_key),
-        "forecast_quarterly": quarterly.drop("date"),
-    }
-    for name, df in (("forecast_monthly", monthly), ("forecast_quarterly", quarterly)):
-        store.write_partitioned(cleaned[name], "cleaned", name, "file_key")
-        store.write_partitioned(df.repartition("file_key").sortWithinPartitions("date"), "transformed", name, "file_key")
-    n_rows = _counts(monthly.select("file_path").unionByName(quarterly.select("file_path")), "file_path")
-    store.commit(
-        feed,
-        [{"unit": p, "rows": n_rows.get(p, 0), "quarantined": p in bad} for p in todo],
-    )
-    if any(p not in bad for p in todo):
-        publish_forecast_dictionary(labels, store)
+    if todo:
+        rows = files.where(F.col("file_path").isin(todo))
+        file_key = F.sha2("file_path", 256)
+        monthly = forecast.monthly(rows).withColumn("file_key", file_key)
+        quarterly = forecast.quarterly(rows).withColumn("file_key", file_key)
+        bad = {r[0] for r in forecast.quarantined_files(rows).select("file_path").collect()}
+        if bad:
+            store.write_quarantine(forecast.quarantined_files(rows), feed)
+        cleaned = {
+            "forecast_monthly": forecast.monthly_cleaned(rows).withColumn("file_key", file_key),
+            "forecast_quarterly": quarterly.drop("date"),
+        }
+        for name, df in (("forecast_monthly", monthly), ("forecast_quarterly", quarterly)):
+            store.write_partitioned(cleaned[name], "cleaned", name, "file_key")
+            store.write_partitioned(df.repartition("file_key").sortWithinPartitions("date"), "transformed", name, "file_key")
+        n_rows = _counts(monthly.select("file_path").unionByName(quarterly.select("file_path")), "file_path")
+        store.commit(
+            feed,
+            [{"unit": p, "rows": n_rows.get(p, 0), "quarantined": p in bad} for p in todo],
+        )
+    store.publish_version("forecast_dictionary", [feed], lambda _: forecast.dictionary(labels))
     return report()
 
 
-def publish_forecast_dictionary(labels: DataFrame, store: LayerStore) -> None:
-    """Overwrite the published forecast dictionary with the current one."""
-    forecast.dictionary(labels).write.mode("overwrite").parquet(forecast_dictionary_path(store))
+# Web analytics.
+
+
+def load_web(spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM) -> DataFrame:
+    """Load pending batches that hold both exports; the others are reported and stay pending."""
+    feed, store = "web_metrics", store.new_run()
+    metrics = read_table(spark, raw_root, feed)
+    todo = store.pending(feed, metrics, "batch")
+    rows = metrics.where(F.col("batch").isin(todo))
+    complete = sorted(r.batch for r in web.batch_files(rows).where("complete").select("batch").collect())
+    names = ["conversion_rows", "traffic_rows", "panel_rows"]
+    if complete:
+        whole, segmented = rows.where(F.col("batch").isin(complete)), web.dominant_conversion_domain(metrics)
+        cleaned = {
+            "conversion_rows": store.write_partitioned(web.conversion_cleaned(whole, segmented), "cleaned", "web_conversion"),
+            "traffic_rows": store.write_partitioned(web.traffic_cleaned(whole), "cleaned", "web_traffic"),
+        }
+        counts = {name: _counts(df.where(F.col("batch").isin(complete)), "batch") for name, df in cleaned.items()}
+        wide = _WideSpec("panel_rows", web.panel(whole, segmented), "transformed", ["date"], "measure", "value")
+        _load_wide(store, feed, "batch", complete, [wide], set(), parallelism, counts)
+        for name in ("web_conversion", "web_traffic"):
+            register(store, f"{name}_cleaned", "cleaned", name, committed_as=feed)
+        register(store, "web_monthly", "transformed_long", feed)
+    skipped = spark.createDataFrame([(b,) for b in todo if b not in complete], "batch string")
+    skipped = skipped.select("batch", F.lit(False).alias("complete"), *(F.lit(0).cast("bigint").alias(n) for n in names))
+    done = store.report(feed, "batch", names, False)
+    return done.select("batch", F.lit(True).alias("complete"), *names).unionByName(skipped)
+
+
+# Search interest.
+
+
+def load_search(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFrame:
+    """Rebuild the pooled and the monthly layer from all export files, with totals of each as written.
+
+    Both are written as one new version, so readers never see half a rebuild.
+    """
+    store, feed = store.new_run(), "search_interest"
+    parts = {"cleaned": search.cleaned(read_table(spark, raw_root, feed))}
+    out = None
+    for layer in ("cleaned", "transformed"):
+        path = f"{store.layer_path(layer, feed)}/{store.run_id}"
+        parts[layer].write.parquet(path)
+        written = store.read_path(path, parts[layer].schema, "parquet")
+        parts["transformed"] = search.monthly(written)
+        written.createOrReplaceTempView(f"search_{layer}")
+        totals = written.agg(
+            F.count(F.lit(1)).alias("rows"), F.count_distinct("category").alias("categories"),
+            F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+            *(sum_or_zero(m).alias(m) for m in search.MEASURES),
+        ).select(F.lit(layer).alias("layer"), "*")
+        out = totals if out is None else out.unionByName(totals)
+    store.commit(feed, [{"unit": store.run_id}])
+    return out
 
 
 # Pending units and date validation over every raw feed.
@@ -371,6 +413,7 @@ def invalid_dates(spark: SparkSession, raw_root: str) -> DataFrame:
 
 def quarantine_invalid_dates(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFrame:
     """Write the rows with unreadable dates to the quarantine table and return them."""
+    store = store.new_run()
     store.write_quarantine(invalid_dates(spark, raw_root), "date_text")
     return store.read_quarantine("date_text").select("feed", "batch", "date_text")
 
@@ -411,7 +454,7 @@ def forecast_dictionary_publish(spark: SparkSession, root: str) -> DataFrame:
     """Load the forecast files into a fresh store, which publishes the dictionary."""
     store = _store(spark, "forecast")
     load_forecast(spark, root, store).count()
-    published = store.read_path(forecast_dictionary_path(store), fmt="parquet")
+    published = store.current_version("forecast_dictionary")
     if published is None:
         return forecast.dictionary(read_table(spark, root, "code_labels")).limit(0)
     return published
@@ -422,6 +465,14 @@ def pending_batches(spark: SparkSession, root: str) -> DataFrame:
     return pending_units(spark, root, spark.createDataFrame([], UNITS_SCHEMA).withColumnRenamed("unit", "batch"))
 
 
+def web_batch_load(spark: SparkSession, root: str) -> DataFrame:
+    return load_web(spark, root, _store(spark, "web"))
+
+
+def search_trends_load(spark: SparkSession, root: str) -> DataFrame:
+    return load_search(spark, root, _store(spark, "search"))
+
+
 def date_text_validation(spark: SparkSession, root: str) -> DataFrame:
     return quarantine_invalid_dates(spark, root, _store(spark, "date_text"))
 
@@ -429,10 +480,10 @@ def date_text_validation(spark: SparkSession, root: str) -> DataFrame:
 def refresh_all(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFrame:
     """Run every feed's load in dependency order and summarise what was written.
 
-    Extracts land before transforms; the per-file and per-batch loads are
-    independent of each other, so they run side by side (each one's small
-    per-unit jobs fill the gaps of the others' large ones); the monthly
-    panel is published last from the committed layers.
+    The per-file and per-batch loads are independent of each other, so they run
+    side by side (each one's small per-unit jobs fill the gaps of the others'
+    large ones). The monthly panel is published last, whenever units were
+    committed since its last version, as ``indicator_panel``.
     """
     quarantine_invalid_dates(spark, raw_root, store).count()
     feeds = [
@@ -442,10 +493,14 @@ def refresh_all(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFr
         ("weather_readings", load_weather, "batch", "cleaned_rows", "monthly_rows"),
         ("price_quotes", load_market, "batch", "daily_rows", "monthly_rows"),
         ("forecast_values", load_forecast, "file_path", "rows", "rows"),
+        ("web_metrics", lambda *a: load_web(*a).where("complete"), "batch", "traffic_rows", "panel_rows"),
     ]
     with ThreadPoolExecutor(max_workers=len(feeds)) as pool:
         running = [(feed, pool.submit(load, spark, raw_root, store), unit, a, b) for feed, load, unit, a, b in feeds]
+        load_search(spark, raw_root, store)
         reports = [(feed, fut.result(), unit, a, b) for feed, fut, unit, a, b in running]
+    store.publish_version("indicator_panel", [f[0] for f in feeds], lambda _: panel.monthly_indicator_panel(spark, raw_root))
+    store.current_version("indicator_panel").createOrReplaceTempView("indicator_panel")
     out = None
     for feed, rep, unit, a, b in reports:
         part = rep.select(

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.dates import US_SLASH, YMD, day_calendar, month_start, parse_date
 from tempora.functions.values import latest_non_null, nan_to_null, per_hundred, sum_or_zero
-from tempora.operators.joins import join_null_safe, sized_broadcast
+from tempora.operators.joins import join_null_safe
 from tempora.operators.windows import (
     BLOCK_ROWS,
     forward_fill,
@@ -279,7 +279,7 @@ def cleaned_daily(
         "province_state", F.upper("province_state")
     )
 
-    pop = sized_broadcast(first_population(risk).withColumnRenamed("province_state", "__p_state"))
+    pop = first_population(risk).withColumnRenamed("province_state", "__p_state")
     with_pop = aligned.join(pop, F.col("province_state") == F.col("__p_state"), "inner").drop("__p_state")
 
     risk_rows = _position(us_risk(risk), "_risk_pos").select(
@@ -289,7 +289,7 @@ def cleaned_daily(
         "_risk_pos",
     )
     joined = with_pop.join(
-        sized_broadcast(risk_rows),
+        risk_rows,
         (F.col("province_state") == F.col("__r_state")) & (F.col("date") == F.col("__r_date")),
         "left",
     ).drop("__r_state", "__r_date")
@@ -369,7 +369,7 @@ def unmatched_states(cases: DataFrame, vaccines: DataFrame, risk: DataFrame) ->
 
     names = provinces(cases).unionByName(provinces(vaccines)).distinct()
     populated = us_risk(risk).select(F.col("province_state_").alias("province_state")).distinct()
-    return join_null_safe(names, sized_broadcast(populated).withColumn("__hit", F.lit(True)), ["province_state"], "left").where(
+    return join_null_safe(names, populated.withColumn("__hit", F.lit(True)), ["province_state"], "left").where(
         F.col("__hit").isNull()
     ).select("batch", "province_state")
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import format_date, months_before
-from tempora.operators.joins import label_lookup, sized_broadcast
+from tempora.operators.joins import label_lookup
 from tempora.sources.tables import read_table
 
 # Indicators summarised across stations, in the feed's column order.
@@ -65,8 +65,8 @@ def station_info(stations: DataFrame, labels: DataFrame) -> DataFrame:
     )
     pairs = stations.select("station_id", "region").distinct()
     return (
-        pairs.join(sized_broadcast(states), F.col("region") == F.col("__s_code"), "left")
-        .join(sized_broadcast(regions), F.col("region") == F.col("__r_code"), "left")
+        pairs.join(states, F.col("region") == F.col("__s_code"), "left")
+        .join(regions, F.col("region") == F.col("__r_code"), "left")
         .select("station_id", "region", "state", "region_name")
     )
 
@@ -82,7 +82,7 @@ def cleaned(readings: DataFrame, stations: DataFrame, labels: DataFrame) -> Data
         )
         .distinct()
     )
-    return readings.join(sized_broadcast(info), F.col("station_id") == F.col("__sid"), "left").select(
+    return readings.join(info, F.col("station_id") == F.col("__sid"), "left").select(
         "batch", "station_id", "time", *READING_COLUMNS, "region", "state"
     )
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
 import uuid
 
@@ -46,11 +46,14 @@ def build_session(
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session has none (a local run), a fresh folder is made and set
-    as the checkpoint directory, so ``DataFrame.checkpoint`` works too.
+    A local session without one gets a fresh folder, also set as the checkpoint
+    directory. A cluster needs the setting: its machines see no common local
+    folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="tempora-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
@@ -59,9 +62,5 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint root for one run."""
-    root = checkpoint_root(spark)
-    path = f"{root}/tempora/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.removeprefix("file:"), exist_ok=True)
-    return path
+    """A new, unique path under the shared checkpoint root for one run; the first write creates it."""
+    return f"{checkpoint_root(spark)}/tempora/{name}-{uuid.uuid4().hex}"

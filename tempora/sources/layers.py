@@ -6,6 +6,8 @@ A store has one root folder holding, per feed:
   sub-folder per unit of work (a batch or a file), or a table partitioned
   by ``batch`` for long-form layers;
 * ``quarantine/<feed>/<run>``: rows or units a job refused;
+* ``versions/<name>/<id>``: whole tables rebuilt now and then, such as
+  dictionaries; a version is never changed;
 * ``_manifest/c-<id>``: one folder per commit, one row per committed unit.
 
 A unit counts as written only once its manifest row exists. Data is written
@@ -17,6 +19,7 @@ ones. Readers go through ``read_committed`` and never see half a unit.
 
 from __future__ import annotations
 
+import copy
 import datetime as dt
 import hashlib
 import re
@@ -46,7 +49,7 @@ UNITS_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructFiel
 def unit_folder(unit: str) -> str:
     """A folder name for a unit: readable prefix plus a hash of the full name."""
     readable = re.sub(r"[^A-Za-z0-9_.-]+", "_", unit)[-60:].strip("_.") or "unit"
-    digest = hashlib.sha1(unit.encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha256(unit.encode("utf-8")).hexdigest()
     return f"{readable}-{digest}"
 
 
@@ -57,7 +60,13 @@ class LayerStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.fmt = fmt
-        self.run_id = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
+        self.run_id = uuid.uuid4().hex
+
+    def new_run(self) -> LayerStore:
+        """The same store for one load, whose commits and reports are told apart from others."""
+        run = copy.copy(self)
+        run.run_id = uuid.uuid4().hex
+        return run
 
     # Paths.
 
@@ -74,7 +83,7 @@ class LayerStore:
     # Reading.
 
     def read_path(self, path: str, schema: T.StructType | None = None, fmt: str | None = None) -> DataFrame | None:
-        reader = self.spark.read.format(fmt or self.fmt)
+        reader = self.spark.read.format(fmt or self.fmt).option("header", "true")
         if schema is not None:
             reader = reader.schema(schema)
         try:
@@ -103,12 +112,17 @@ class LayerStore:
         todo = present.join(self.committed(feed), "unit", "left_anti")
         return sorted(r[0] for r in todo.collect())
 
-    def read_committed(self, layer: str, feed: str, unit_col: str = "batch") -> DataFrame | None:
-        """A long-form layer restricted to committed units."""
+    def read_committed(
+        self, layer: str, feed: str, unit_col: str = "batch", committed_as: str | None = None
+    ) -> DataFrame | None:
+        """A long-form layer restricted to committed units, of another feed's manifest if named."""
         df = self.read_path(self.layer_path(layer, feed))
         if df is None:
             return None
-        done = self.committed(feed).select(F.col("unit").alias(unit_col))
+        # Unit names are text, also where they look like dates or numbers.
+        fields = [T.StructField(f.name, T.StringType()) if f.name == unit_col else f for f in df.schema]
+        df = self.read_path(self.layer_path(layer, feed), T.StructType(fields))
+        done = self.committed(committed_as or feed).select(F.col("unit").alias(unit_col))
         return df.join(done, unit_col, "left_semi")
 
     def read_unit(self, layer: str, feed: str, unit: str) -> DataFrame | None:
@@ -122,8 +136,12 @@ class LayerStore:
             self.unit_path(layer, feed, unit)
         )
 
-    def write_partitioned(self, df: DataFrame, layer: str, feed: str, unit_col: str = "batch") -> None:
-        """Overwrite the partitions of ``unit_col`` present in ``df`` only."""
+    def write_partitioned(self, df: DataFrame, layer: str, feed: str, unit_col: str = "batch") -> DataFrame:
+        """Overwrite the partitions of ``unit_col`` present in ``df`` only.
+
+        Returns the whole layer with the columns and types of ``df``, without
+        rows if nothing was ever written.
+        """
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -132,6 +150,31 @@ class LayerStore:
             .format(self.fmt)
             .save(self.layer_path(layer, feed))
         )
+        return self.read_path(self.layer_path(layer, feed), df.schema)
+
+    def publish_version(self, name: str, feeds: Iterable[str], make: Callable[[DataFrame], DataFrame]) -> None:
+        """Publish ``make(committed units)`` anew while ``feeds`` had units committed since the last version.
+
+        A version is written to a folder of its own and then committed with the
+        number of units it covers, so a stop leaves the one before in place and
+        the next load catches up. Units are only ever added: of two versions
+        made at once, the one that covers more has all that the other has.
+        """
+        while True:
+            done = self.manifest().where(F.col("feed").isin(*feeds) & ~F.col("quarantined")).select("feed", "unit").distinct()
+            units = done.count()
+            covered = self.manifest().where(F.col("feed") == name).agg(F.max(F.col("counts")["units"])).first()[0]
+            if units <= (covered or 0):
+                return
+            version = uuid.uuid4().hex
+            make(done).write.parquet(f"{self.root}/versions/{name}/{version}")
+            self.commit(name, [{"unit": version, "units": units}])
+
+    def current_version(self, name: str) -> DataFrame | None:
+        """The published version that covers the most units; None before the first."""
+        versions = self.manifest().where(F.col("feed") == name)
+        best = versions.agg(F.max_by("unit", F.struct(F.col("counts")["units"], "committed_at", "unit"))).first()[0]
+        return None if best is None else self.read_path(f"{self.root}/versions/{name}/{best}", fmt="parquet")
 
     def write_quarantine(self, df: DataFrame, feed: str) -> None:
         """Keep refused rows of this run, one folder per run."""
@@ -140,7 +183,8 @@ class LayerStore:
         )
 
     def read_quarantine(self, feed: str) -> DataFrame | None:
-        return self.read_path(f"{self.layer_path('quarantine', feed)}/*", fmt="parquet")
+        """The rows that this run refused."""
+        return self.read_path(f"{self.layer_path('quarantine', feed)}/{self.run_id}", fmt="parquet")
 
     def commit(self, feed: str, reports: Iterable[dict]) -> None:
         """Record units as written. Each report has ``unit``, optional

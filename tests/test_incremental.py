@@ -1,9 +1,12 @@
 """Incremental loads: reruns do nothing, stops resume, committed units stay."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
-from tempora.plans import loads
+from tempora.operators.reshape import to_wide
+from tempora.plans import industry, loads, search, web
 from tempora.session import work_dir
 from tempora.sources.layers import LayerStore
 from tempora.sources.tables import read_table
@@ -71,11 +74,9 @@ def test_pandemic_load_leaves_committed_batches(spark, sf001):
 
 
 def test_industry_dictionary_covers_all_committed_sheets(spark, sf001):
-    from tempora.plans import industry
-
     store = LayerStore(spark, work_dir(spark, "test-industry"))
     loads.load_industry(spark, sf001, store).count()
-    got = {r.mnemonic: r.description for r in loads.current_industry_dictionary(spark, store).collect()}
+    got = {r.mnemonic: r.description for r in loads.current_industry_dictionary(store).collect()}
     want = {r.mnemonic: r.description for r in industry.industry_dictionary_upsert(spark, sf001).collect()}
     assert got == want
 
@@ -90,3 +91,65 @@ def test_refresh_all_covers_every_unit_once_and_rerun_is_empty(spark, odd):
     sheets = {r.unit for r in report if r.feed == "sheet_cells"}
     assert sheets == {r[0] for r in read_table(spark, odd, "sheet_cells").select("file_path").distinct().collect()}
     assert loads.refresh_all(spark, odd, LayerStore(spark, root)).count() == 0
+
+
+def economic_tables(spark, root, batches, conflict=()):
+    """Made up for the test: two series per batch; batches in ``conflict`` give one cell two values."""
+    day = dt.date(2021, 3, 1)
+    rows = [(b, s, day, 1.0) for b in batches for s in ("A", "B")] + [(b, "A", day, 2.0) for b in conflict]
+    spark.createDataFrame(rows, "batch string, series_id string, obs_date date, value double").write.mode("overwrite").parquet(f"{root}/econ_observations.parquet")
+    spark.createDataFrame([("series", "A", "Alpha")], "namespace string, code string, label string").write.mode("overwrite").parquet(f"{root}/code_labels.parquet")
+
+
+def test_batches_named_by_a_date_keep_their_rows(spark):
+    root = work_dir(spark, "test-dates")
+    economic_tables(spark, root, ["2021-03-01", "007"])
+    store = LayerStore(spark, work_dir(spark, "test-dates-store"))
+    report = {r.batch: (r.cleaned_rows, r.labelled_rows) for r in loads.load_economic(spark, root, store).collect()}
+    assert report == {"2021-03-01": (2, 2), "007": (2, 2)}
+    assert {r.batch for r in spark.table("economic_cleaned").collect()} == set(report)
+    assert loads.load_economic(spark, root, store).count() == 0
+
+
+def test_a_load_with_nothing_but_quarantined_batches(spark):
+    root = work_dir(spark, "test-bad")
+    economic_tables(spark, root, ["b1"], conflict=["b1"])
+    rows = loads.load_economic(spark, root, LayerStore(spark, work_dir(spark, "test-bad-store"))).collect()
+    assert [tuple(r) for r in rows] == [("b1", 0, 0, True)]
+
+
+def test_two_series_in_one_column_are_refused(spark):
+    long = spark.createDataFrame([(1, "a", 1.0), (1, "a", 2.0)], "day int, name string, value double")
+    with pytest.raises(Exception, match="more than one value for column a"):
+        to_wide(long, ["day"], "name", "value", ["a"]).collect()
+
+
+def test_dictionary_follows_a_stop_before_it_was_published(spark, odd):
+    store = LayerStore(spark, work_dir(spark, "test-stop"))
+    stopped = store.new_run()
+    stopped.publish_version = lambda *a: (_ for _ in ()).throw(RuntimeError("stopped"))
+    with pytest.raises(RuntimeError):
+        loads.load_industry(spark, odd, stopped)
+    assert loads.current_industry_dictionary(store) is None
+    assert loads.load_industry(spark, odd, store).count() == 0
+    want = {tuple(r) for r in industry.industry_dictionary_upsert(spark, odd).collect()}
+    assert {tuple(r) for r in loads.current_industry_dictionary(store).collect()} == want
+
+
+def test_web_load_takes_complete_batches_once(spark, odd):
+    store = LayerStore(spark, work_dir(spark, "test-web"))
+    report = {r.batch: r for r in loads.load_web(spark, odd, store).collect()}
+    complete = {r.batch: r.complete for r in web.complete_web_batches(spark, odd).collect()}
+    assert {b: r.complete for b, r in report.items()} == complete
+    for name, job in [("conversion_rows", web.web_conversion_cleaned), ("traffic_rows", web.web_traffic_cleaned), ("panel_rows", web.web_traffic_panel)]:
+        counts = {r[0]: r[1] for r in job(spark, odd).groupBy("batch").count().collect()}
+        assert {b: r[name] for b, r in report.items()} == {b: counts.get(b, 0) if ok else 0 for b, ok in complete.items()}
+    assert {r.batch for r in loads.load_web(spark, odd, store).collect()} == {b for b, ok in complete.items() if not ok}
+
+
+def test_search_load_gives_the_same_totals_each_time(spark, odd):
+    store = LayerStore(spark, work_dir(spark, "test-search"))
+    first, again = (loads.load_search(spark, odd, store).orderBy("layer").collect() for _ in range(2))
+    assert [r.rows for r in first] == [search.search_trends_cleaned(spark, odd).count(), search.search_trends_monthly(spark, odd).count()]
+    assert [tuple(r)[:5] for r in first] == [tuple(r)[:5] for r in again]
+    assert tuple(first[0])[2:5] == tuple(first[1])[2:5] and first[0].youtube == pytest.approx(first[1].youtube)
