@@ -11,9 +11,9 @@ into the next, a negative increment voids its row, and monthly population is
 summed over days. ``corrected_monthly`` runs the same steps per province,
 clips negative increments and takes the month's last population.
 
-Every ordered step runs per province; the link between one province and the
-next, which the classic job needs, comes from a summary with one row per
-province (see ``tempora.operators.windows``).
+Every ordered step runs per province and month; the link from one month to the
+next, and from one province to the next in the classic job, comes from a summary
+with one row for each of them (see ``tempora.operators.windows``).
 """
 
 from __future__ import annotations
@@ -24,14 +24,7 @@ from pyspark.sql import functions as F
 from tempora.functions.dates import US_SLASH, YMD, day_calendar, month_start, parse_date
 from tempora.functions.values import latest_non_null, nan_to_null, per_hundred, sum_or_zero
 from tempora.operators.joins import join_null_safe
-from tempora.operators.windows import (
-    BLOCK_ROWS,
-    forward_fill,
-    largest_group,
-    ordered_chunks,
-    previous_value,
-    trailing_mean,
-)
+from tempora.operators.windows import forward_fill, previous_value, trailing_mean
 from tempora.sources.tables import read_table
 
 US = "US"
@@ -137,16 +130,22 @@ def first_population(risk: DataFrame) -> DataFrame:
     )
 
 
-# Case steps.
+# Ordered steps. No province is ever one task: its series is cut by month.
 
 
-def case_increments(
-    cases: DataFrame,
-    carry: bool = True,
-    clip: bool = False,
-    block_rows: int = BLOCK_ROWS,
-    largest: int | None = None,
-) -> DataFrame:
+def _months(df: DataFrame, carry: bool) -> tuple[DataFrame, list[str]]:
+    """Add ``__month``, a key that sorts like the series it cuts, and name the series' scope.
+
+    With ``carry`` a batch is one series ordered by province (nulls last) and
+    date; otherwise each province is.
+    """
+    province = F.col("province_state")
+    parts = [province.isNull().alias("unknown"), F.coalesce(province, F.lit("")).alias("province")] if carry else []
+    df = df.withColumn("__month", F.struct(*parts, month_start("date").alias("month")))
+    return df, ["batch"] if carry else ["batch", "province_state"]
+
+
+def case_increments(cases: DataFrame, carry: bool = True, clip: bool = False) -> DataFrame:
     """Daily increments and their trailing seven-row mean per batch.
 
     ``cases`` holds parsed US rows with readable dates. With ``carry`` the
@@ -156,25 +155,11 @@ def case_increments(
     removed, and each province's earliest kept date counts 0. With ``clip``
     negative increments become 0, rows stay and each province's first date
     counts 0. Provinces in ``EXCLUDED_PROVINCES`` go after the window steps.
-
-    A province with more than ``block_rows`` rows is cut into chunks of
-    consecutive rows, linked in order, so no province is ever one task.
-    ``largest`` (an upper bound of the rows of one province) saves the
-    count when the caller has it.
     """
     order = [F.col("date"), F.col("_case_pos")]
     province = ["batch", "province_state"]
-    if largest is None:
-        largest = largest_group(cases, province)
-    if largest > block_rows:
-        df = ordered_chunks(
-            cases, ["batch"], "province_state", "date",
-            split=("_case_pos._src_file", "_case_pos._src_row"), with_entity=carry, block_rows=block_rows,
-        )
-        scope, entity, link = (["batch"] if carry else province), "__chunk", True
-    else:
-        df, scope, entity, link = cases, ["batch"], "province_state", carry
-    df = previous_value(df, "confirmed", scope, entity, order, "__prev", carry=link)
+    df, scope = _months(cases, carry)
+    df = previous_value(df, "confirmed", scope, "__month", order, "__prev", carry=True)
     raw = F.col("confirmed") - F.coalesce(F.col("__prev"), F.lit(0))
     if clip:
         first = df.groupBy(*province).agg(F.min("date").alias("__first"))
@@ -189,46 +174,12 @@ def case_increments(
             F.when(F.col("__voided"), F.lit(0)).when(F.col("date") == F.col("__first"), F.lit(0)).otherwise(raw),
         )
     df = df.withColumn("new_cases", F.col("new_cases").cast("bigint"))
-    df = trailing_mean(df, "new_cases", scope, entity, order, "new_cases_7day_avg", ROLLING_ROWS, carry=link)
+    df = trailing_mean(df, "new_cases", scope, "__month", order, "new_cases_7day_avg", ROLLING_ROWS, carry=True)
     return df.where(~F.col("__voided") & not_in("province_state", EXCLUDED_PROVINCES)).drop(
-        "__voided", "__prev", "__first", "__chunk"
+        "__voided", "__prev", "__first", "__month"
     )
 
 
-def _series_sizes(cases: DataFrame, vaccines: DataFrame, risk: DataFrame) -> tuple[int, int]:
-    """Most rows of one (batch, province): among the case rows, and in the
-    state-day table. One job over key counts only.
-
-    The state-day table is the outer join of vaccine and case rows on
-    (batch, province, date) times the risk rows of that (state, date); the
-    product of the key counts bounds it without running the case steps.
-    Counted before repeated rows are removed, both are upper bounds.
-    """
-    key = ["batch", "province_state", "date"]
-    nc = cases.groupBy(*key).agg(F.count(F.lit(1)).alias("__nc"))
-    nv = vaccines.groupBy(*key).agg(F.count(F.lit(1)).alias("__nv"))
-    nr = us_risk(risk).groupBy(
-        F.col("province_state_").alias("__r_state"), F.col("metric_date").alias("__r_date")
-    ).agg(F.count(F.lit(1)).alias("__nr"))
-    both = join_null_safe(nv, nc, key, "full", coalesce_keys=True).withColumn(
-        "province_state", F.upper("province_state")
-    )
-    rows = both.join(
-        nr, (F.col("province_state") == F.col("__r_state")) & (F.col("date") == F.col("__r_date")), "left"
-    )
-    n = F.lit(1)
-    for col in ("__nc", "__nv", "__nr"):
-        n = n * F.coalesce(F.col(col), F.lit(1))
-
-    def largest(df: DataFrame, counted: Column, name: str) -> DataFrame:
-        per_series = df.groupBy("batch", "province_state").agg(F.sum(counted).alias("__n"))
-        return per_series.agg(F.max("__n").alias("n")).select(F.lit(name).alias("table"), "n")
-
-    sizes = largest(nc, F.col("__nc"), "cases").unionByName(largest(rows, n, "state_days")).collect()
-    found = {r.table: r.n or 0 for r in sizes}
-    return found.get("cases", 0), found.get("state_days", 0)
-
-
 # The state-day table.
 
 
@@ -239,7 +190,6 @@ def cleaned_daily(
     carry: bool = True,
     clip: bool = False,
     dedupe: bool = False,
-    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """The state-day table, with ``_order`` giving the table's row order.
 
@@ -248,14 +198,12 @@ def cleaned_daily(
     """
     c = parsed_cases(cases)
     v = parsed_vaccines(vaccines)
-    dated = F.col("date").isNotNull()
-    case_rows, state_rows = _series_sizes(c.where(dated), v.where(dated), risk)
     if dedupe:
         c, v, risk = distinct_rows(c), distinct_rows(v), distinct_rows(risk)
     c = _position(c.where(F.col("date").isNotNull()), "_case_pos")
     v = _position(v.where(F.col("date").isNotNull()), "_vacc_pos")
 
-    inc = case_increments(c, carry=carry, clip=clip, block_rows=block_rows, largest=case_rows).select(
+    inc = case_increments(c, carry=carry, clip=clip).select(
         "batch",
         "province_state",
         "date",
@@ -295,14 +243,10 @@ def cleaned_daily(
     ).drop("__r_state", "__r_date")
 
     order = [F.col("date"), F.col("__given"), F.col("_vacc_pos"), F.col("_case_pos"), F.col("_risk_pos")]
-    if state_rows > block_rows:
-        joined = ordered_chunks(joined, ["batch"], "province_state", "date", with_entity=carry, block_rows=block_rows)
-        scope, entity, link = (["batch"] if carry else ["batch", "province_state"]), "__chunk", True
-    else:
-        scope, entity, link = ["batch"], "province_state", carry
-    filled = forward_fill(joined, "__irm", scope, entity, order, "inverse_risk_metric", carry=link)
+    joined, scope = _months(joined, carry)
+    filled = forward_fill(joined, "__irm", scope, "__month", order, "inverse_risk_metric", carry=True)
     return filled.withColumn("_order", F.struct(*order)).drop(
-        "__irm", "__given", "_vacc_pos", "_case_pos", "_risk_pos", "__chunk"
+        "__irm", "__given", "_vacc_pos", "_case_pos", "_risk_pos", "__month"
     )
 
 

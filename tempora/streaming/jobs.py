@@ -9,17 +9,15 @@ file stream, and every micro-batch updates a target table with
   batches a micro-batch touched, from all of their landed files, and those
   batch partitions are overwritten;
 * results keyed across batches (current readings, pooled case counts, latest
-  traffic totals) live in a table partitioned by a hash bucket of the key;
-  a micro-batch merges its rows into the buckets it touches and overwrites
-  only those buckets.
-
-Every update is idempotent (latest batch by name wins, with a fixed tie
-rule), so a micro-batch replayed after a failure, or a batch whose files
-arrive over several micro-batches, gives the same table. Progress is kept in
-the stream's checkpoint folder; a restarted job only reads files it has not
-seen. Before a bucket is rewritten its merged rows are checkpointed to the
-session's checkpoint folder, which cuts the plan's dependence on the files
-being replaced.
+  traffic totals) are kept as one folder per micro-batch with the rows that it
+  adds, already reduced to one per key and batch. The current table is reduced
+  from those when it is read, so no earlier result is ever rewritten.
+
+Every update is idempotent (latest batch by name wins, with a fixed tie rule),
+and a micro-batch replayed after a failure replaces its own folder. So a stop at
+any point loses nothing, and a batch whose files arrive over several
+micro-batches gives the same table. Progress is kept in the stream's checkpoint
+folder; a restarted job only reads files it has not seen.
 """
 
 from __future__ import annotations
@@ -27,7 +25,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,9 +33,6 @@ from tempora.functions.dates import YMD, parse_date
 from tempora.plans import market, weather, web
 from tempora.session import checkpoint_root
 
-DEFAULT_BUCKETS = 64
-
-
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
@@ -47,16 +42,19 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _final(spark: SparkSession, target: str, schema: str) -> DataFrame:
-    """The target table, or an empty one when nothing has been written yet."""
+def _final(
+    spark: SparkSession, target: str, schema: str, pick: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> DataFrame:
+    """``pick`` of the target table's rows, or an empty table when nothing has been written yet."""
     df = _read_or_none(spark, target)
     if df is None:
         return spark.createDataFrame([], schema)
-    return df.select(*[f.split()[0] for f in schema.split(",")])
+    return pick(df).select(*[f.split()[0] for f in schema.split(",")])
 
 
-def bucket_of(*cols: str, buckets: int = DEFAULT_BUCKETS) -> Column:
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
+def _keep(rows: DataFrame, target: str, epoch: int) -> None:
+    """Store what a micro-batch adds to the target in a folder of its own."""
+    rows.write.mode("overwrite").parquet(f"{target}/epoch={epoch}")
 
 
 def drain(
@@ -88,30 +86,6 @@ def _touched(micro: DataFrame, col: str) -> list:
     return sorted(r[0] for r in micro.select(col).distinct().collect())
 
 
-def _merge_buckets(
-    spark: SparkSession,
-    target: str,
-    incoming: DataFrame,
-    key: list[str],
-    pick: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Merge ``incoming`` (with a ``bucket`` column) into the touched buckets."""
-    buckets = _touched(incoming, "bucket")
-    if not buckets:
-        return
-    current = _read_or_none(spark, target)
-    rows = incoming
-    if current is not None:
-        rows = current.where(F.col("bucket").isin(buckets)).unionByName(incoming, allowMissingColumns=True)
-    merged = pick(rows).checkpoint(eager=True)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(target)
-    )
-
-
 # Daily mid-prices, one result per batch.
 
 
@@ -161,8 +135,7 @@ def current_mid_prices(spark: SparkSession, target: str) -> DataFrame:
 
 
 def case_increments_stream(
-    spark: SparkSession, raw_dir: str, schema: T.StructType, target: str, checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, raw_dir: str, schema: T.StructType, target: str, checkpoint: str
 ) -> DataFrame:
     """Keep ``target`` equal to daily new cases over all landed batches pooled.
 
@@ -172,25 +145,20 @@ def case_increments_stream(
     key = ["country_region", "province_state", "date"]
 
     def pick(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy(*key, "bucket").agg(F.max(F.struct("batch", "confirmed")).alias("__b"))
+        best = rows.groupBy(*key).agg(F.max_by("confirmed", F.struct("batch", "confirmed")).alias("confirmed"))
         w = Window.partitionBy("country_region", "province_state").orderBy("date")
-        return best.select(*key, "bucket", "__b.batch", "__b.confirmed").withColumn(
-            "new_cases", F.coalesce(F.col("confirmed") - F.lag("confirmed").over(w), F.lit(0)).cast("bigint")
-        )
+        new = F.coalesce(F.col("confirmed") - F.lag("confirmed").over(w), F.lit(0)).cast("bigint")
+        return best.withColumn("new_cases", new)
 
     def handle(micro: DataFrame, epoch: int) -> None:
-        rows = (
-            micro.withColumn("date", parse_date("report_date", YMD))
-            .where(F.col("date").isNotNull() & F.col("province_state").isNotNull())
-            .select(*key, "batch", "confirmed")
-            .withColumn("bucket", bucket_of("country_region", "province_state", buckets=buckets))
-        )
-        _merge_buckets(spark, target, rows, key, pick)
+        rows = micro.withColumn("date", parse_date("report_date", YMD))
+        rows = rows.where(F.col("date").isNotNull() & F.col("province_state").isNotNull())
+        _keep(rows.groupBy(*key, "batch").agg(F.max("confirmed").alias("confirmed")), target, epoch)
 
     drain(spark, raw_dir, schema, checkpoint, handle)
     return _final(
         spark, target,
-        "country_region string, province_state string, date date, confirmed bigint, new_cases bigint",
+        "country_region string, province_state string, date date, confirmed bigint, new_cases bigint", pick,
     )
 
 
@@ -198,25 +166,18 @@ def case_increments_stream(
 
 
 def current_readings_stream(
-    spark: SparkSession, raw_dir: str, schema: T.StructType, target: str, checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, raw_dir: str, schema: T.StructType, target: str, checkpoint: str
 ) -> DataFrame:
     """Upsert snapshots into one current reading per station and month."""
     cols = weather.READING_COLUMNS
 
-    def pick(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("station_id", "time", "bucket").agg(F.max(F.struct("batch", *cols)).alias("__b"))
-        return best.select("station_id", "time", "bucket", "__b.batch", *[F.col(f"__b.{c}") for c in cols])
-
     def handle(micro: DataFrame, epoch: int) -> None:
-        rows = micro.select("station_id", "time", "batch", *cols).withColumn(
-            "bucket", bucket_of("station_id", buckets=buckets)
-        )
-        _merge_buckets(spark, target, rows, ["station_id", "time"], pick)
+        _keep(weather.current_readings(micro), target, epoch)
 
     drain(spark, raw_dir, schema, checkpoint, handle)
     return _final(
-        spark, target, "station_id string, time date, batch string, " + ", ".join(f"{c} double" for c in cols)
+        spark, target, "station_id string, time date, batch string, " + ", ".join(f"{c} double" for c in cols),
+        weather.current_readings,
     )
 
 
@@ -224,27 +185,22 @@ def current_readings_stream(
 
 
 def traffic_totals_stream(
-    spark: SparkSession, raw_dir: str, schema: T.StructType, target: str, checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    spark: SparkSession, raw_dir: str, schema: T.StructType, target: str, checkpoint: str
 ) -> DataFrame:
     """Keep the total of the latest batch covering each (period, domain)."""
     key = ["time_period", "domain"]
 
     def pick(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy(*key, "bucket").agg(F.max(F.struct("batch", "__prio", "total")).alias("__b"))
-        return best.select(*key, "bucket", "__b.batch", "__b.total", F.lit(0).alias("__prio"))
+        # A batch whose files arrived over several micro-batches is complete in the last one.
+        latest = F.max(F.struct("batch", "epoch", "total")).alias("latest")
+        return rows.groupBy(*key).agg(latest).select(*key, "latest.batch", "latest.total")
 
     def handle(micro: DataFrame, epoch: int) -> None:
         touched = _touched(micro, "batch")
         if not touched:
             return
         full = spark.read.schema(schema).parquet(raw_dir).where(F.col("batch").isin(touched))
-        totals = (
-            web.traffic_totals(web.traffic_cleaned(full))
-            .select(*key, "batch", "total", F.lit(1).alias("__prio"))
-            .withColumn("bucket", bucket_of(*key, buckets=buckets))
-        )
-        _merge_buckets(spark, target, totals, key, pick)
+        _keep(web.traffic_totals(web.traffic_cleaned(full)).select(*key, "batch", "total"), target, epoch)
 
     drain(spark, raw_dir, schema, checkpoint, handle)
-    return _final(spark, target, "time_period string, domain string, batch string, total double")
+    return _final(spark, target, "time_period string, domain string, batch string, total double", pick)

@@ -96,19 +96,19 @@ def test_normalised_rows_have_unit_length(spark, sf001):
         assert r.s == 0 or math.isclose(r.s, 1.0, rel_tol=1e-9)
 
 
-@pytest.mark.parametrize("root_name", ["odd", "sf001"])
-@pytest.mark.parametrize("carry,clip", [(True, False), (False, True)])
-def test_chunked_steps_equal_whole_province_steps(spark, request, root_name, carry, clip):
-    """Cutting provinces into tiny chunks (2 rows) changes nothing."""
-    from tempora.plans import pandemic
-    from tempora.sources.tables import read_table
-
-    root = request.getfixturevalue(root_name)
-    inputs = [read_table(spark, root, t, with_position=True) for t in ("case_reports", "vaccine_reports", "risk_metrics")]
-    cols = pandemic.CLEANED_COLUMNS
-
-    def rows(block_rows):
-        df = pandemic.cleaned_daily(*inputs, carry=carry, clip=clip, block_rows=block_rows).select(*cols)
-        return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
-
-    assert rows(2) == rows(10**9)
+@pytest.mark.parametrize("carry", [True, False])
+def test_series_cut_by_a_coarser_key_keep_their_steps(spark, carry):
+    """Cutting every entity into pieces of a few positions changes nothing, nulls among the entities included."""
+    rows = random_series(4)
+    df = spark.createDataFrame(rows, "batch string, ent string, pos int, v bigint")
+    parts = [F.col("ent").isNull().alias("n"), F.coalesce("ent", F.lit("")).alias("e")] if carry else []
+    df = df.withColumn("piece", F.struct(*parts, F.floor(F.col("pos") / 20).alias("p")))
+    scope, order = ["batch"] if carry else ["batch", "ent"], [F.col("pos")]
+    out = previous_value(df, "v", scope, "piece", order, "prev", carry=True)
+    out = trailing_mean(out, "v", scope, "piece", order, "mean7", rows=7, carry=True)
+    out = forward_fill(out, "v", scope, "piece", order, "filled", carry=True)
+    want = brute_force(rows, carry)
+    got = {r.pos: (r.prev, r.mean7, r.filled) for r in out.collect()}
+    assert got.keys() == want.keys()
+    for pos, row in got.items():
+        assert row == tuple(None if w is None else pytest.approx(w) for w in want[pos])
