@@ -300,6 +300,9 @@ def load_forecast(spark: SparkSession, raw_root: str, store: LayerStore) -> Data
             feed,
             [{"unit": p, "rows": n_rows.get(p, 0), "quarantined": p in bad} for p in todo],
         )
+        for name in cleaned:
+            register(store, f"{name}_cleaned", "cleaned", name, "file_path", feed)
+            register(store, name, "transformed", name, "file_path", feed)
     store.publish_version("forecast_dictionary", [feed], lambda _: forecast.dictionary(labels))
     return report()
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempora.operators.reshape import to_wide
-from tempora.plans import industry, loads, search, web
+from tempora.plans import forecast, industry, loads, search, web
 from tempora.session import work_dir
 from tempora.sources.layers import LayerStore
 from tempora.sources.tables import read_table
@@ -136,6 +136,14 @@ def test_dictionary_follows_a_stop_before_it_was_published(spark, odd):
     assert {tuple(r) for r in loads.current_industry_dictionary(store).collect()} == want
 
 
+def test_forecast_load_registers_its_tables(spark, odd):
+    report = loads.load_forecast(spark, odd, LayerStore(spark, work_dir(spark, "test-forecast"))).collect()
+    for name, job in [("forecast_monthly", forecast.forecast_monthly), ("forecast_quarterly", forecast.forecast_quarterly)]:
+        want = job(spark, odd).count()
+        assert spark.table(name).count() == spark.table(f"{name}_cleaned").count() == want
+    assert sum(r.rows for r in report) == spark.table("forecast_monthly").count() + spark.table("forecast_quarterly").count()
+
+
 def test_web_load_takes_complete_batches_once(spark, odd):
     store = LayerStore(spark, work_dir(spark, "test-web"))
     report = {r.batch: r for r in loads.load_web(spark, odd, store).collect()}
