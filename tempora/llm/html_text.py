@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -38,6 +38,17 @@ CLOSES = {
 }
 HIDDEN_STYLE = re.compile(r"(?i)(^|;)\s*(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
+# Elements whose content is text up to their own end tag.
+RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
+SPACE = r" \t\n\r\f"
+ATTRIBUTE = rf"""([^{SPACE}/>][^{SPACE}/>=]*+)(?:[{SPACE}]*+=[{SPACE}]*+("[^"]*+"|'[^']*+'|[^{SPACE}>"'][^{SPACE}>]*+))?+"""
+ATTRIBUTES = re.compile(ATTRIBUTE)
+# Group 1 is the slash of an end tag, 2 the name, 3 the attributes.
+TAG = re.compile(rf"<(/?)([A-Za-z][^{SPACE}/>]*+)((?:[{SPACE}/]*+(?:{ATTRIBUTE}))*+)[{SPACE}/]*+>")
+COMMENT = re.compile(r"<!--(?:-?>|.*?--!?>)", re.DOTALL)
+DECLARATION = re.compile(r"<[^>]*+>")
+# Group 1 is the first letter of a tag's name.
+MARKUP = re.compile(r"<(?:/?([A-Za-z])|[!?]|/.)", re.DOTALL)
 MAX_DEPTH = 200
 MAX_COLUMN = 40
 
@@ -45,19 +56,43 @@ MAX_COLUMN = 40
 class Element:
     __slots__ = ("tag", "shown", "attributes", "children")
 
-    def __init__(self, tag: str, attributes: dict[str, str | None]):
+    def __init__(self, tag: str, attributes: dict[str, str]):
         self.tag, self.attributes, self.children = tag, attributes, []
-        style = attributes.get("style") or ""
+        style = attributes.get("style", "")
         self.shown = tag not in UNSEEN and "hidden" not in attributes and not HIDDEN_STYLE.search(style)
 
 
-class TreeBuilder(HTMLParser):
-    """Builds the element tree; nesting beyond MAX_DEPTH is flattened."""
+class TreeBuilder:
+    """Builds the element tree; nesting beyond MAX_DEPTH is flattened.
 
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
+    Markup that never ends, such as an open comment, takes the rest of the page
+    with it, as in a browser. So each character is looked at a bounded number
+    of times, however broken the page.
+    """
+
+    def __init__(self, html: str):
         self.root = Element("html", {})
         self.open = [self.root]
+        place = 0
+        while markup := MARKUP.search(html, place):
+            start = markup.start()
+            self._text(unescape(html[place:start]))
+            kind = COMMENT if html.startswith("<!--", start) else TAG if markup[1] else DECLARATION
+            token = kind.match(html, start)
+            if not token:
+                return
+            place = token.end()
+            if kind is TAG:
+                slash, tag, attributes = token[1], token[2].lower(), token[3]
+                if slash:
+                    self._close({tag}, {"table"} if tag != "table" else set())
+                    continue
+                self._start(tag, attributes)
+                if tag in RAW:
+                    end = re.compile(f"(?i)</{tag}(?=[{SPACE}/>])|\\Z").search(html, place).start()
+                    self._text(unescape(html[place:end]) if tag in {"textarea", "title"} else html[place:end])
+                    place = end
+        self._text(unescape(html[place:]))
 
     def _close(self, tags: set[str], barriers: set[str]) -> None:
         for place in range(len(self.open) - 1, 0, -1):
@@ -68,24 +103,22 @@ class TreeBuilder(HTMLParser):
             if tag in barriers:
                 return
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start(self, tag: str, attributes: str) -> None:
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         elif tag in BLOCKS:
             self._close({"p"}, {"td", "th", "li", "button"})
-        element = Element(tag, dict(attrs))
+        values: dict[str, str] = {}
+        for name, value in ATTRIBUTES.findall(attributes):
+            values.setdefault(name.lower(), unescape(value[1:-1] if value[:1] in {'"', "'"} else value))
+        element = Element(tag, values)
         self.open[-1].children.append(element)
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(element)
 
-    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self.handle_starttag(tag, attrs)
-
-    def handle_endtag(self, tag: str) -> None:
-        self._close({tag}, {"table"} if tag != "table" else set())
-
-    def handle_data(self, data: str) -> None:
-        self.open[-1].children.append(data)
+    def _text(self, text: str) -> None:
+        if text:
+            self.open[-1].children.append(text)
 
 
 class Page:
@@ -122,7 +155,7 @@ class Page:
 
 
 def render(element: Element, page: Page, indent: int = 0, keep: bool = False) -> None:
-    number = int(start) if (start := element.attributes.get("start") or "").isdecimal() else 1
+    number = int(start) if (start := element.attributes.get("start", "")).isdecimal() and len(start) < 10 else 1
     for child in element.children:
         if isinstance(child, str):
             page.write(child, indent, keep)
@@ -133,7 +166,7 @@ def render(element: Element, page: Page, indent: int = 0, keep: bool = False) ->
         if tag == "br":
             page.breaks, page.gap = page.breaks + bool(page.parts), False
         elif tag == "img":
-            page.write(child.attributes.get("alt") or "", indent)
+            page.write(child.attributes.get("alt", ""), indent)
         elif tag == "table":
             page.line(2)
             page.write("\n".join(table_lines(child)), indent, keep=True)
@@ -186,11 +219,8 @@ def table_lines(table: Element) -> list[str]:
 
 def visible_text(html: str) -> str:
     """The text a reader sees, in reading order."""
-    builder = TreeBuilder()
-    builder.feed(html)
-    builder.close()
     page = Page()
-    render(builder.root, page)
+    render(TreeBuilder(html).root, page)
     return page.text()
 
 
