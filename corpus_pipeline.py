@@ -21,22 +21,33 @@ LEAST_LANGUAGE_SCORE = 0.4
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that their host repeats."""
-    kept = line_quality.judged(docs).where("quality.kept")
-    text = F.col("quality.text")
+    kept = line_quality.judged(docs, result="__quality").where("__quality.kept")
+    text = F.col("__quality.text")
     return kept.withColumns({"text": text, "n_chars": F.length(text).cast("long")}).select(docs.columns)
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that its labels teach."""
-    rows = language.with_language(docs, language.train_network(docs))
-    return rows.where(F.col("predicted.score") >= LEAST_LANGUAGE_SCORE).select(docs.columns)
+    rows = language.with_language(docs, language.train_network(docs), result="__predicted")
+    return rows.where(F.col("__predicted.score") >= LEAST_LANGUAGE_SCORE).select(docs.columns)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Where rows share an id, or have none, one of each different text stays unless
+    every row of that id has a near-duplicate with a smaller one.
+    """
     groups = simhash.near_duplicates(docs, shingle=4, distance=4)
-    copies = stored(groups.where("doc_id != component_id").select("doc_id").distinct(), "copies")
-    return docs.join(sized(copies, 8), "doc_id", "left_anti").select(docs.columns)
+    copy = F.coalesce(F.col("doc_id") != F.col("component_id"), F.lit(False))
+    ids = groups.groupBy("doc_id").agg(F.every(copy).alias("copy"), (F.count(F.lit(1)) > 1).alias("repeated"))
+    ids = sized(stored(ids.where("copy OR repeated").withColumnRenamed("doc_id", "__id"), "copies"), 16)
+    same_id = F.col("doc_id").eqNullSafe(F.col("__id"))
+    once = docs.join(ids, same_id, "left_anti")
+    repeated = ids.where("repeated AND NOT copy")
+    if repeated.isEmpty():
+        return once
+    return once.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

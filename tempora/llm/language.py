@@ -223,7 +223,8 @@ def train_network(labelled: DataFrame, key: str = "doc_id", text: str = "text",
             for whole, label in zip(batch["text"], batch["language"], strict=True):
                 different = sorted(set(WORDS.findall(whole.lower())))
                 step = max(1, len(different) // WORDS_PER_DOCUMENT)
-                yield pd.DataFrame({"word": different[::step][:WORDS_PER_DOCUMENT], "language": label})
+                if different:
+                    yield pd.DataFrame({"word": different[::step][:WORDS_PER_DOCUMENT], "language": label})
 
     rows = chosen.select(F.col(text).alias("text"), F.col(language).alias("language"))
     sample = sorted((r.word, r.language) for r in rows.mapInPandas(words_of, "word string, language string").collect())
@@ -235,20 +236,20 @@ def train_network(labelled: DataFrame, key: str = "doc_id", text: str = "text",
     return network
 
 
-def with_language(documents: DataFrame, network: Network | None, text: str = "text") -> DataFrame:
-    """``documents`` with a struct ``predicted`` (``language``, ``score``), from the text alone.
+def with_language(documents: DataFrame, network: Network | None, text: str = "text", result: str = "predicted") -> DataFrame:
+    """``documents`` with a struct ``result`` (``language``, ``score``), from the text alone.
 
     The score is the mean probability over the bytes of all words. A text that
     is null or has no letter is ``und`` with score 0, as is every text if there
-    is no network. Every row and column stays.
+    is no network. Every row and column stays, but for one named as ``result``.
     """
     shared = documents.sparkSession.sparkContext.broadcast(network and pickle.dumps(network))
 
     @F.pandas_udf("language string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         if shared.value is None:
-            return pd.DataFrame({"language": [UNDETERMINED] * len(texts), "score": 0.0})
+            return pd.DataFrame([(UNDETERMINED, 0.0)] * len(texts), columns=["language", "score"])
         return pd.DataFrame(_predictor(shared.value)(list(texts)), columns=["language", "score"])
 
     # Not evaluated a second time for a filter on its result.
-    return documents.withColumn("predicted", predict.asNondeterministic()(F.coalesce(F.col(text), F.lit(""))))
+    return documents.withColumn(result, predict.asNondeterministic()(F.coalesce(F.col(text), F.lit(""))))

@@ -74,7 +74,8 @@ def host_lines(documents: DataFrame, key: str, text: str, host: str) -> DataFram
                 found += digests
                 others += digests[1:2] or digests
                 others += digests[:1] * (len(digests) - 1)
-            yield pd.DataFrame({"key": keys, "host": hosts, "line": found, "other": others})
+            if keys:
+                yield pd.DataFrame({"key": keys, "host": hosts, "line": found, "other": others})
 
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"))
     kind = documents.schema[key].dataType.simpleString()
@@ -89,23 +90,23 @@ def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
 
 def judged(
     documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS,
-    least_left: int = LEAST_PERCENT_LEFT,
+    least_left: int = LEAST_PERCENT_LEFT, result: str = "quality",
 ) -> DataFrame:
-    """``documents`` with a struct ``quality``: the metrics, ``base_failed``, ``kept`` and ``text``.
+    """``documents`` with a struct ``result``: the metrics, ``base_failed``, ``kept`` and ``text``.
 
-    ``quality.text`` is the text without its host's frequent lines. A document
+    Its ``text`` is the text without its host's frequent lines. A document
     fails the base rules with fewer than 10 words or over 20 % of them in
     repeated five-word windows; it is depleted if less than ``least_left`` % of
     its words are left. A null text counts as empty and fails. A null host is a
     host of its own. Rows that share a key share the lines removed; without a
-    key no line is removed. Every row and column stays.
+    key no line is removed. Every row and column stays, but for one named as ``result``.
     """
     lines = stored(host_lines(documents, key, text, host), "document-lines")
     frequent = frequent_lines(lines, max_documents).select("host", "line")
     found = lines.join(frequent, ["host", "line"]).groupBy("key").agg(F.collect_set("line").alias("__removed"))
     found = stored(found.withColumnRenamed("key", "__key"), "frequent-lines")
     joined = documents.join(sized(found, 200), F.col(key) == F.col("__key"), "left").drop("__key")
-    return joined.withColumn("quality", _judge(least_left)(F.coalesce(F.col(text), F.lit("")), F.col("__removed"))).drop("__removed")
+    return joined.withColumn(result, _judge(least_left)(F.coalesce(F.col(text), F.lit("")), F.col("__removed"))).drop("__removed")
 
 
 def _judge(least_left: int) -> Column:

@@ -180,6 +180,16 @@ def test_visible_text_keeps_the_layout():
     )
 
 
+def test_broken_markup_never_stops_a_page():
+    # Made up for the test: markup that is malformed or never ends.
+    pages = {
+        "<p>a<![odd[x]]>b": "ab", "a<!-- open": "a", "a < b </": "a < b </", "<p title=it's>a</p>b": "a\n\nb", "a</>b</3>c": "abc",
+        "<textarea>1 <b>&amp;</textarea>2": "1 <b>&2", "x<script>'<p>'</SCRIPT >y": "xy", "<ol start=" + "9" * 5_000 + "><li>x": "1. x",
+        "x" + "<a " * 100_000: "x", "<!-- >" * 100_000: "", "<p a='" * 100_001 + "'>x": "x",
+    }
+    assert {html: html_text.visible_text(html) for html in pages} == pages
+
+
 def test_pages_of_every_kind_have_a_text(spark):
     rows = [(1, None), (2, ""), (3, "<div>" * 5_000 + "deep"), (4, "<table><tr><td>a" * 300), (5, "</p><<<&#x0;"), (None, "x")]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id long, html string")).collect()}
