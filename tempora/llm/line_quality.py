@@ -1,10 +1,9 @@
 """Quality rules: word statistics of a document and lines that its host repeats.
 
-A line found in many different documents of one host is furniture, such as a
-menu or a licence note. It is removed, and a document that was little else is
-rejected. Documents that share a line and also the longest of their other lines
-are taken for copies and count as one here, so a text is not rejected for having
-been copied.
+A line found in many different documents of one host is furniture, such as a menu or a licence note. It is removed, and a document that was little
+else is rejected. Documents that have most of their wording in common are copies,
+edited or not, and count as one here, so a text is not rejected for having been
+copied.
 """
 
 from __future__ import annotations
@@ -21,6 +20,12 @@ from pyspark.sql import functions as F
 from tempora.llm.storage import sized, stored
 
 MAX_DOCUMENTS = 50
+# Passages that stand for a document, their words, and the share that copies have in common.
+PASSAGES = 32
+PASSAGE_WORDS = 4
+COPIED_PERCENT = 80
+# Weight of a document without copies; n copies weigh as much together.
+WHOLE = 1 << 20
 LEAST_PERCENT_LEFT = 30
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\v\f"
@@ -56,36 +61,55 @@ def line_digest(line: str) -> bytes:
     return xxhash.xxh3_128_digest(" ".join(words).encode()) if words else b""
 
 
-def host_lines(documents: DataFrame, key: str, text: str, host: str) -> DataFrame:
-    """The different lines of every document: ``key``, ``host``, ``line``, ``other`` (hashes).
+def passages(text: str, host: str) -> np.ndarray:
+    """Hashes of up to PASSAGES runs of words: the smallest ones, so near copies choose the same."""
+    words = text.encode().lower().split()
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    count = max(len(words) - PASSAGE_WORDS + 1, min(len(words), 1))
+    mixed = np.full(count, xxhash.xxh3_64_intdigest(host.encode()), np.uint64)
+    for step in range(min(PASSAGE_WORDS, len(words))):
+        mixed = (mixed ^ hashes[step : step + count]) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+    return np.unique(mixed)[:PASSAGES].view(np.int64)
 
-    ``other`` is the longest other line, or the line itself if it stands alone.
-    """
+
+def host_lines(documents: DataFrame, key: str, text: str, host: str) -> DataFrame:
+    """The different lines (hashes) and the passages of every document: ``row``, ``key``, ``host``, ``lines``, ``passages``."""
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, hosts, found, others = [], [], [], []
-            for doc, site, whole in zip(batch["key"], batch["host"], batch["text"], strict=True):
-                size = {line_digest(line): len(line) for line in whole.split("\n")}
-                size.pop(b"", None)
-                digests = sorted(size, key=lambda d: (-size[d], d))
-                keys += [doc] * len(digests)
-                hosts += [site] * len(digests)
-                found += digests
-                others += digests[1:2] or digests
-                others += digests[:1] * (len(digests) - 1)
-            if keys:
-                yield pd.DataFrame({"key": keys, "host": hosts, "line": found, "other": others})
+            lines = [sorted({line_digest(line) for line in whole.split("\n")} - {b""}) for whole in batch["text"]]
+            found = [passages(whole, site) for whole, site in zip(batch["text"], batch["host"], strict=True)]
+            yield batch.drop(columns="text").assign(lines=lines, passages=found)
 
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"))
+    rows = rows.where("key IS NOT NULL AND text IS NOT NULL").select(F.monotonically_increasing_id().alias("row"), "*")
     kind = documents.schema[key].dataType.simpleString()
-    return rows.where("key IS NOT NULL AND text IS NOT NULL").mapInPandas(cut, f"key {kind}, host string, line binary, other binary")
+    return rows.mapInPandas(cut, f"row long, key {kind}, host string, lines array<binary>, passages array<long>")
+
+
+def copy_counts(documents: DataFrame) -> DataFrame:
+    """``row`` and ``copies`` of the documents of ``host_lines`` that have copies in their host.
+
+    COPIED_PERCENT of a document's passages are each found in ``copies``
+    documents or more. Text that different documents share, such as a long
+    notice, does not make them copies while the rest is their own.
+    """
+    least = F.ceil(F.size("passages") * COPIED_PERCENT / 100).cast("int")
+    rows = documents.select("row", least.alias("least"), F.explode("passages").alias("passage"))
+    common = rows.groupBy("passage").agg(F.count(F.lit(1)).alias("found")).where("found > 1")
+    shared = rows.join(sized(stored(common, "common-passages"), 16), "passage")
+    found = shared.groupBy("row", "least").agg(F.sort_array(F.collect_list("found"), asc=False).alias("found"))
+    return found.select("row", F.get("found", F.col("least") - 1).alias("copies")).where("copies IS NOT NULL")
 
 
-def frequent_lines(lines: DataFrame, max_documents: int) -> DataFrame:
-    """Lines of a host in more than ``max_documents`` different documents."""
-    documents = lines.groupBy("host", "line", "other").agg(F.count(F.lit(1)).alias("copies"))
-    return documents.groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents")).where(F.col("documents") > max_documents)
+def frequent_lines(documents: DataFrame, max_documents: int) -> DataFrame:
+    """``host`` and ``line`` of lines in more than ``max_documents`` different documents of a host."""
+    copies = sized(stored(copy_counts(documents), "copies"), 16)
+    weight = F.coalesce(F.floor(WHOLE / F.col("copies")), F.lit(WHOLE))
+    weighed = documents.join(copies, "row", "left").select("host", weight.alias("weight"), F.explode("lines").alias("line"))
+    counts = weighed.groupBy("host", "line").agg(F.sum("weight").alias("weight")).where(F.col("weight") > max_documents * WHOLE)
+    return counts.select("host", "line")
 
 
 def judged(
@@ -101,8 +125,9 @@ def judged(
     host of its own. Rows that share a key share the lines removed; without a
     key no line is removed. Every row and column stays, but for one named as ``result``.
     """
-    lines = stored(host_lines(documents, key, text, host), "document-lines")
-    frequent = frequent_lines(lines, max_documents).select("host", "line")
+    rows = stored(host_lines(documents, key, text, host), "document-lines")
+    frequent = sized(stored(frequent_lines(rows, max_documents), "host-furniture"), 120)
+    lines = rows.select("key", "host", F.explode("lines").alias("line"))
     found = lines.join(frequent, ["host", "line"]).groupBy("key").agg(F.collect_set("line").alias("__removed"))
     found = stored(found.withColumnRenamed("key", "__key"), "frequent-lines")
     joined = documents.join(sized(found, 200), F.col(key) == F.col("__key"), "left").drop("__key")

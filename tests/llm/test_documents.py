@@ -129,6 +129,23 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert line_quality.judged(docs.where("false")).count() == 0
 
 
+def made_up_lines(rng, lines, words=10):
+    """Made up for the test: lines of random words."""
+    return [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(words)) for _ in range(lines)]
+
+
+def test_edited_copies_of_a_text_keep_all_their_lines(spark):
+    rng = random.Random(6)
+    base, rows = made_up_lines(rng, 10), []
+    for n in range(400):
+        copy = [line.split() for line in base]
+        for _ in range(2):
+            copy[rng.randrange(10)][rng.randrange(10)] = f"edited{n}"
+        rows.append((n, "\n".join(map(" ".join, copy)), "site"))
+    found = line_quality.judged(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id: r.quality.text for r in found if r.quality.kept} == {n: text for n, text, _ in rows}
+
+
 def test_gradients_agree_with_differences():
     network = language.Network(["a", "b", "c"], size=4)
     for name in network.weights:
