@@ -146,6 +146,17 @@ def test_edited_copies_of_a_text_keep_all_their_lines(spark):
     assert {r.doc_id: r.quality.text for r in found if r.quality.kept} == {n: text for n, text, _ in rows}
 
 
+def test_all_repeated_lines_of_a_host_go(spark):
+    rng = random.Random(7)
+    menu, notice = made_up_lines(rng, 1, 11) + made_up_lines(rng, 1, 14)
+    bodies = ["\n".join(made_up_lines(rng, 4, 8)) for _ in range(60)]
+    # On the second host the menu is shorter than the lines of the pages.
+    rows = [(n, f"{menu}\n{body}\n{notice}", "long") for n, body in enumerate(bodies)]
+    rows += [(n + 60, f"home news about\n{body}\n{notice}", "short") for n, body in enumerate(bodies)]
+    found = line_quality.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=20).collect()
+    assert {r.doc_id: r.quality.text for r in found} == dict(enumerate(bodies * 2))
+
+
 def test_gradients_agree_with_differences():
     network = language.Network(["a", "b", "c"], size=4)
     for name in network.weights:
