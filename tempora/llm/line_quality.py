@@ -1,6 +1,7 @@
 """Quality rules: word statistics of a document and lines that its host repeats.
 
-A line found in many different documents of one host is furniture, such as a menu or a licence note. It is removed, and a document that was little
+A line found in a certain share of one host's different documents is furniture,
+such as a menu or a licence note. It is removed, and a document that was little
 else is rejected. Documents that have most of their wording in common are copies,
 edited or not, and count as one here, so a text is not rejected for having been
 copied.
@@ -19,7 +20,9 @@ from pyspark.sql import functions as F
 
 from tempora.llm.storage import sized, stored
 
-MAX_DOCUMENTS = 50
+# A line is frequent in more documents than both of these.
+MAX_DOCUMENTS = 10
+MAX_PERCENT = 5
 # Passages that stand for a document, their words, and the share that copies have in common.
 PASSAGES = 32
 PASSAGE_WORDS = 4
@@ -103,18 +106,22 @@ def copy_counts(documents: DataFrame) -> DataFrame:
     return found.select("row", F.get("found", F.col("least") - 1).alias("copies")).where("copies IS NOT NULL")
 
 
-def frequent_lines(documents: DataFrame, max_documents: int) -> DataFrame:
-    """``host`` and ``line`` of lines in more than ``max_documents`` different documents of a host."""
+def frequent_lines(documents: DataFrame, max_documents: int, max_percent: float) -> DataFrame:
+    """``host`` and ``line`` of lines in more than ``max_documents`` and ``max_percent`` % of a host's different documents."""
     copies = sized(stored(copy_counts(documents), "copies"), 16)
     weight = F.coalesce(F.floor(WHOLE / F.col("copies")), F.lit(WHOLE))
-    weighed = documents.join(copies, "row", "left").select("host", weight.alias("weight"), F.explode("lines").alias("line"))
+    # The empty line stands for all documents of the host.
+    lines = F.explode(F.concat("lines", F.array(F.lit(b""))))
+    weighed = documents.join(copies, "row", "left").select("host", weight.alias("weight"), lines.alias("line"))
     counts = weighed.groupBy("host", "line").agg(F.sum("weight").alias("weight")).where(F.col("weight") > max_documents * WHOLE)
-    return counts.select("host", "line")
+    counts = stored(counts, "line-counts")
+    hosts = sized(counts.where(F.col("line") == b"").select("host", F.col("weight").alias("all")), 100)
+    return counts.where(F.col("line") != b"").join(hosts, "host").where(F.col("weight") * 100 > F.col("all") * max_percent).select("host", "line")
 
 
 def judged(
     documents: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", max_documents: int = MAX_DOCUMENTS,
-    least_left: int = LEAST_PERCENT_LEFT, result: str = "quality",
+    least_left: int = LEAST_PERCENT_LEFT, result: str = "quality", max_percent: float = MAX_PERCENT,
 ) -> DataFrame:
     """``documents`` with a struct ``result``: the metrics, ``base_failed``, ``kept`` and ``text``.
 
@@ -126,7 +133,7 @@ def judged(
     key no line is removed. Every row and column stays, but for one named as ``result``.
     """
     rows = stored(host_lines(documents, key, text, host), "document-lines")
-    frequent = sized(stored(frequent_lines(rows, max_documents), "host-furniture"), 120)
+    frequent = sized(stored(frequent_lines(rows, max_documents, max_percent), "host-furniture"), 120)
     lines = rows.select("key", "host", F.explode("lines").alias("line"))
     found = lines.join(frequent, ["host", "line"]).groupBy("key").agg(F.collect_set("line").alias("__removed"))
     found = stored(found.withColumnRenamed("key", "__key"), "frequent-lines")

@@ -157,6 +157,16 @@ def test_all_repeated_lines_of_a_host_go(spark):
     assert {r.doc_id: r.quality.text for r in found} == dict(enumerate(bodies * 2))
 
 
+def test_verdicts_do_not_depend_on_the_size_of_a_host(spark):
+    rng, rows = random.Random(8), []
+    for host, size in (("small", 100), ("large", 800)):
+        for n in range(size):
+            lines = made_up_lines(rng, 3) + ["Thank you."] * (n % 33 == 1) + ["Subscribe to our letter"] * (n % 10 == 0)
+            rows.append((len(rows), "\n".join(lines), host))
+    found = line_quality.judged(spark.createDataFrame(rows, "doc_id long, text string, source string"), max_documents=5).collect()
+    assert {r.doc_id: r.quality.text for r in found} == {n: text.removesuffix("\nSubscribe to our letter") for n, text, _ in rows}
+
+
 def test_gradients_agree_with_differences():
     network = language.Network(["a", "b", "c"], size=4)
     for name in network.weights:
