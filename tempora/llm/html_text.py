@@ -36,6 +36,8 @@ CLOSES = {
     "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "body": ({"head"}, set()),
 }
+# What may stand in a head; anything else ends it.
+IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
 HIDDEN_STYLE = re.compile(r"(?i)(^|;)\s*(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 # Elements whose content is text up to their own end tag.
@@ -104,6 +106,8 @@ class TreeBuilder:
                 return
 
     def _start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._close({"head"}, set())
         if tag in CLOSES:
             self._close(*CLOSES[tag])
         elif tag in BLOCKS:
@@ -117,6 +121,8 @@ class TreeBuilder:
             self.open.append(element)
 
     def _text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and BLANKS.sub("", text):
+            self._close({"head"}, set())
         if text:
             self.open[-1].children.append(text)
 

@@ -218,6 +218,14 @@ def test_visible_text_keeps_the_layout():
     )
 
 
+def test_a_head_ends_where_the_page_begins():
+    pages = {
+        "<html><head><title>T</title><p>Hello": "Hello", "<head><meta charset=x><style>p{}</style> Hello <b>you": "Hello you",
+        "<head>\n<title>T</title>\n<noscript><p>unseen</noscript><script>x</script><div>a": "a", "<head><title>T</title></head>b": "b",
+    }
+    assert {html: html_text.visible_text(html) for html in pages} == pages
+
+
 def test_broken_markup_never_stops_a_page():
     # Made up for the test: markup that is malformed or never ends.
     pages = {
