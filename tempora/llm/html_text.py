@@ -17,7 +17,15 @@ from pyspark.sql import functions as F
 
 # Element classes of the HTML standard.
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
-UNSEEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "audio", "video", "canvas", "svg", "math"}
+UNSEEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "audio", "video", "canvas"}
+# Of drawings (svg) and formulas (math): what is not shown, what holds HTML again, and the HTML tags that end them.
+FOREIGN_UNSEEN = {"defs", "symbol", "desc", "metadata", "clippath", "mask", "marker", "pattern", "annotation", "annotation-xml"}
+FOREIGN_HTML = {"foreignobject", "desc", "title", "mi", "mo", "mn", "ms", "mtext", "annotation-xml"}
+FOREIGN_ENDS = {
+    "b", "big", "blockquote", "body", "br", "center", "code", "dd", "div", "dl", "dt", "em", "embed", "h1", "h2", "h3", "h4", "h5", "h6",
+    "head", "hr", "i", "img", "li", "listing", "menu", "meta", "nobr", "ol", "p", "pre", "ruby", "s", "small", "span", "strike", "strong",
+    "sub", "sup", "table", "tt", "u", "ul", "var",
+}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
 BLOCKS = SPACED | {
     "address", "article", "aside", "body", "caption", "dd", "details", "dialog", "div", "dt", "fieldset", "figcaption", "footer",
@@ -56,16 +64,16 @@ MAX_COLUMN = 40
 
 
 class Element:
-    __slots__ = ("tag", "shown", "attributes", "children")
+    __slots__ = ("tag", "foreign", "shown", "attributes", "children")
 
-    def __init__(self, tag: str, attributes: dict[str, str]):
-        self.tag, self.attributes, self.children = tag, attributes, []
+    def __init__(self, tag: str, attributes: dict[str, str], foreign: bool = False):
+        self.tag, self.foreign, self.attributes, self.children = tag, foreign, attributes, []
         style = attributes.get("style", "")
-        self.shown = tag not in UNSEEN and "hidden" not in attributes and not HIDDEN_STYLE.search(style)
+        self.shown = tag not in UNSEEN and not (foreign and tag in FOREIGN_UNSEEN) and "hidden" not in attributes and not HIDDEN_STYLE.search(style)
 
 
 class TreeBuilder:
-    """Builds the element tree; nesting beyond MAX_DEPTH is flattened.
+    """Builds the element tree; nesting beyond MAX_DEPTH is flattened, but what is hidden stays so.
 
     Markup that never ends, such as an open comment, takes the rest of the page
     with it, as in a browser. So each character is looked at a bounded number
@@ -75,6 +83,8 @@ class TreeBuilder:
     def __init__(self, html: str):
         self.root = Element("html", {})
         self.open = [self.root]
+        # Where in ``open`` the elements of each tag stand.
+        self.places: dict[str, list[int]] = {}
         place = 0
         while markup := MARKUP.search(html, place):
             start = markup.start()
@@ -89,23 +99,29 @@ class TreeBuilder:
                 if slash:
                     self._close({tag}, {"table"} if tag != "table" else set())
                     continue
-                self._start(tag, attributes)
-                if tag in RAW:
+                # A slash within an unquoted value belongs to the value.
+                element, closed = self._start(tag, attributes, html.endswith("/>", token.end(3), place))
+                if tag in RAW and not closed:
                     end = re.compile(f"(?i)</{tag}(?=[{SPACE}/>])|\\Z").search(html, place).start()
-                    self._text(unescape(html[place:end]) if tag in {"textarea", "title"} else html[place:end])
+                    element.children.append(unescape(html[place:end]) if tag in {"textarea", "title"} else html[place:end])
                     place = end
         self._text(unescape(html[place:]))
 
     def _close(self, tags: set[str], barriers: set[str]) -> None:
-        for place in range(len(self.open) - 1, 0, -1):
-            tag = self.open[place].tag
-            if tag in tags:
-                del self.open[place:]
-                return
-            if tag in barriers:
-                return
-
-    def _start(self, tag: str, attributes: str) -> None:
+        place, barrier = (max((self.places[tag][-1] for tag in some if self.places.get(tag)), default=0) for some in (tags, barriers))
+        if place > barrier:
+            self._cut(place)
+
+    def _cut(self, place: int) -> None:
+        for element in self.open[place:]:
+            self.places[element.tag].pop()
+        del self.open[place:]
+
+    def _start(self, tag: str, attributes: str, slash: bool) -> tuple[Element, bool]:
+        """The new element, and whether it is closed already."""
+        if tag in FOREIGN_ENDS:
+            while self.open[-1].foreign and self.open[-1].tag not in FOREIGN_HTML:
+                self._cut(len(self.open) - 1)
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
             self._close({"head"}, set())
         if tag in CLOSES:
@@ -115,10 +131,19 @@ class TreeBuilder:
         values: dict[str, str] = {}
         for name, value in ATTRIBUTES.findall(attributes):
             values.setdefault(name.lower(), unescape(value[1:-1] if value[:1] in {'"', "'"} else value))
-        element = Element(tag, values)
-        self.open[-1].children.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
-            self.open.append(element)
+        parent = self.open[-1]
+        element = Element(tag, values, tag in {"svg", "math"} or parent.foreign and parent.tag not in FOREIGN_HTML)
+        parent.children.append(element)
+        if tag in VOID or slash and element.foreign:
+            return element, True
+        inner = element
+        # The cells of a row are never flattened into it.
+        if element.shown and tag not in RAW and len(self.open) >= MAX_DEPTH + (tag in {"td", "th"}):
+            inner = Element(tag, {}, element.foreign)
+            inner.children = parent.children
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append(inner)
+        return element, False
 
     def _text(self, text: str) -> None:
         if self.open[-1].tag == "head" and BLANKS.sub("", text):
@@ -177,7 +202,7 @@ def render(element: Element, page: Page, indent: int = 0, keep: bool = False) ->
             page.line(2)
             page.write("\n".join(table_lines(child)), indent, keep=True)
             page.line(2)
-        elif tag in BLOCKS:
+        elif tag in BLOCKS or child.foreign and tag == "text":
             space = 2 if tag in SPACED and not (tag in {"ul", "ol"} and element.tag == "li") else 1
             page.line(space)
             inner = indent
@@ -204,7 +229,8 @@ def table_rows(element: Element) -> Iterator[list[str]]:
         elif child.shown and child.tag != "tr":
             yield [cell_text(child)]
         elif child.shown:
-            yield [cell_text(cell) for cell in child.children if not isinstance(cell, str) and cell.shown]
+            cells = [cell for cell in child.children if (cell.strip() if isinstance(cell, str) else cell.shown)]
+            yield [BLANKS.sub(" ", cell).strip() if isinstance(cell, str) else cell_text(cell) for cell in cells]
 
 
 def cell_text(cell: Element) -> str:

@@ -226,6 +226,20 @@ def test_a_head_ends_where_the_page_begins():
     assert {html: html_text.visible_text(html) for html in pages} == pages
 
 
+def test_drawings_formulas_and_loose_cells_are_read():
+    deep, row = "<div>" * 250, "<div>" * (html_text.MAX_DEPTH - 3)
+    pages = {
+        "<p>a <svg><title>no</title><defs><text>no</text></defs><text>Q1</text><text>Q2</text></svg></p>b": "a\nQ1\nQ2\n\nb",
+        "<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></math> holds": "so x=2 holds",
+        "<p>a<svg width='5'/>b<math/>c</p>d": "abc\n\nd", "<svg><defs><path/><p>after": "after", "<svg><style/><text>t</text></svg>": "t",
+        "<table><tr>loose<td>cell</table>": "loose  cell",
+        f"{row}<table><tr><td>a<td>b<tr><td>c<td>d</table>": "a  b\nc  d",
+        f"{deep}<script>no</script><style>no</style><div hidden><div>no</div>no</div>yes": "yes",
+        "<p><button>" + "<div>" * 100_000 + "deep": "deep",
+    }
+    assert {html: html_text.visible_text(html) for html in pages} == pages
+
+
 def test_broken_markup_never_stops_a_page():
     # Made up for the test: markup that is malformed or never ends.
     pages = {
