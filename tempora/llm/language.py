@@ -222,9 +222,10 @@ def train_network(labelled: DataFrame, key: str = "doc_id", text: str = "text",
         for batch in batches:
             for whole, label in zip(batch["text"], batch["language"], strict=True):
                 different = sorted(set(WORDS.findall(whole.lower())))
-                step = max(1, len(different) // WORDS_PER_DOCUMENT)
+                count = min(len(different), WORDS_PER_DOCUMENT)
                 if different:
-                    yield pd.DataFrame({"word": different[::step][:WORDS_PER_DOCUMENT], "language": label})
+                    # Evenly spaced, so that every part of the alphabet is taught.
+                    yield pd.DataFrame({"word": [different[n * len(different) // count] for n in range(count)], "language": label})
 
     rows = chosen.select(F.col(text).alias("text"), F.col(language).alias("language"))
     sample = sorted((r.word, r.language) for r in rows.mapInPandas(words_of, "word string, language string").collect())

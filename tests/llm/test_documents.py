@@ -129,6 +129,14 @@ def test_frequent_lines_go_and_depleted_documents_are_rejected(spark):
     assert line_quality.judged(docs.where("false")).count() == 0
 
 
+def test_long_texts_teach_words_of_the_whole_alphabet(spark, monkeypatch):
+    taught = []
+    monkeypatch.setattr(language.Network, "train", lambda self, words, labels: taught.extend(words))
+    words = [a + b for a in "abcdefghijklmnoé" for b in "abcdefghij"]
+    language.train_network(spark.createDataFrame([(1, " ".join(words), "xa")], "doc_id long, text string, lang string"))
+    assert len(taught) == language.WORDS_PER_DOCUMENT and {w[0] for w in taught} == set("abcdefghijklmnoé")
+
+
 def made_up_lines(rng, lines, words=10):
     """Made up for the test: lines of random words."""
     return [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(words)) for _ in range(lines)]
