@@ -200,7 +200,7 @@ class Predictor:
         return out
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _predictor(network: bytes) -> Predictor:
     return Predictor(pickle.loads(network))
 

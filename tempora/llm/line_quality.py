@@ -73,7 +73,8 @@ def passages(text: str, host: str) -> np.ndarray:
     for step in range(min(PASSAGE_WORDS, len(words))):
         mixed = (mixed ^ hashes[step : step + count]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    return np.unique(mixed)[:PASSAGES].view(np.int64)
+    # A copy, as a view would keep the hashes of the whole text.
+    return np.unique(mixed)[:PASSAGES].view(np.int64).copy()
 
 
 def host_lines(documents: DataFrame, key: str, text: str, host: str) -> DataFrame:
