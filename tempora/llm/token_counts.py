@@ -24,13 +24,15 @@ SAMPLE_CHARS = 4_000
 TABLE_WORDS = 30_000
 
 
-def frequent_counts(documents: DataFrame, definition: bytes, text: str = "text") -> dict[str, int]:
-    """Token counts of the words that are most frequent in the first rows read.
+def frequent_counts(documents: DataFrame, definition: bytes, key: str = "doc_id", text: str = "text") -> dict[str, int]:
+    """Token counts of the words that are most frequent in a sample of all rows, chosen by hash.
 
-    At most SAMPLE_ROWS rows of SAMPLE_CHARS characters come to the driver and
-    at most TABLE_WORDS entries leave it.
+    About SAMPLE_ROWS rows of SAMPLE_CHARS characters come to the driver, twice
+    as many at most, and at most TABLE_WORDS entries leave it.
     """
-    rows = documents.select(F.substring(text, 1, SAMPLE_CHARS)).where(F.col(text).isNotNull()).limit(SAMPLE_ROWS).collect()
+    share = min(1.0, SAMPLE_ROWS / max(1, documents.count()))
+    chosen = documents.where(F.col(text).isNotNull() & (F.pmod(F.xxhash64(key, text), F.lit(1 << 40)) < int(share * (1 << 40))))
+    rows = chosen.select(F.substring(text, 1, SAMPLE_CHARS)).limit(2 * SAMPLE_ROWS).collect()
     words = Counter(word for (part,) in rows for word in part.split())
     count = LibraryEncoder(definition, counts=True)
     before = " " if count.tokenizer.normalizer is None else ""
@@ -50,7 +52,7 @@ def count_tokens(documents: DataFrame, tokenizer_path: str, key: str = "doc_id",
     input row, repeated rows and null keys included; other columns are not read.
     """
     definition = Path(tokenizer_path).read_bytes()
-    frequent = json.dumps(frequent_counts(documents, definition, text)).encode()
+    frequent = json.dumps(frequent_counts(documents, definition, key, text)).encode()
     tables = documents.sparkSession.sparkContext.broadcast((definition, frequent))
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:

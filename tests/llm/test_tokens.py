@@ -70,6 +70,13 @@ def test_token_counts(documents, nothing):
     assert token_counts.count_tokens(nothing, BYTE_LEVEL).count() == 0
 
 
+def test_frequent_words_come_from_all_rows(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "SAMPLE_ROWS", 100)
+    rows = [(n, f"common{n // 200}") for n in range(1_000)]
+    found = token_counts.frequent_counts(spark.createDataFrame(rows, "doc_id long, text string"), Path(BYTE_LEVEL).read_bytes())
+    assert set(found) == {f"common{k}" for k in range(5)}
+
+
 def test_levels_give_any_token():
     rng = np.random.default_rng(3)
     values = rng.choice([3, 255, 256, 50_256, 70_000, 2**32 - 1], 3_000).astype(np.uint32)
