@@ -1,6 +1,6 @@
 """Jobs over the tables of a folder: ``documents``, ``pages`` and ``embeddings``.
 
-Each takes ``(spark, root)`` and returns a report of what its operator made,
+Each takes ``(spark, root)``, those on conversations a table of turns, and returns a report of what its operator made,
 with digests in place of long values. Tokenizer files are looked up in the
 folder that the environment variable TOKENIZER_DIR names.
 """
@@ -12,11 +12,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm import byte_bpe, html_text, language, line_quality, packing, simhash, token_archive, token_counts, vector_dedup, warc
+from tempora.llm import (
+    byte_bpe, conversation_repair, html_text, language, line_quality, packing, prefix_trie, simhash, text_quality,
+    token_archive, token_counts, vector_dedup, warc,
+)
+from tempora.llm.storage import stored
+from tempora.llm.turns import conversation_turns, digests
 from tempora.session import work_dir
 from tempora.sources.tables import read_table
 
 TOKEN_LIMIT = 1024
+# Quality scores from here on count as good.
+LEAST_SCORE = 0.3
 
 
 def tokenizer_file(name: str) -> str:
@@ -102,3 +109,30 @@ def web_archive_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return records.select(
         page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to")
     )
+
+
+def document_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document as the labels mark it; a fifth of the documents is held out of training."""
+    documents = text_quality.with_statistics(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    documents = stored(documents.withColumn("held_out", held_out), "document-statistics")
+    labels = read_table(spark, root, "labels").select("doc_id", "quality")
+    model = text_quality.fit(documents.where("NOT held_out").join(labels, "doc_id"))
+    scored = documents.select("doc_id", "held_out", text_quality.score(model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_SCORE).cast("int"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired turns for each of ``conversations`` (``conv_id``)."""
+    ordered = conversation_turns(turns)
+    plans = conversation_repair.repair_plans(ordered)
+    lines = conversation_repair.repaired_turns(ordered, plans).select("conv_id", F.concat_ws(":", "role", "text").alias("line"))
+    rows = conversations.select("conv_id").distinct().join(plans, "conv_id", "left").join(digests(lines, ["conv_id"], "line", "\n"), "conv_id", "left")
+    nothing = F.sha2(F.lit("").cast("binary"), 256)
+    rows = rows.fillna(0, ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]).fillna("", ["audit"])
+    return rows.withColumn("repaired_sha256", F.coalesce("sha256", nothing)).drop("sha256")
+
+
+def shared_beginnings(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every distinct beginning of the conversations, with what sharing it saves."""
+    return prefix_trie.prefix_trie(turns, conversations)
