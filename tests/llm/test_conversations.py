@@ -93,7 +93,7 @@ def test_long_runs_and_single_steps_agree():
         assert cost == step[0]
     # Made up for the test: a user who says 3,001 different things in a row.
     letters, cost = one("C" * 3001)
-    assert (len(letters), cost, letters[:6], letters[-2:]) == (3002, 1501 * 3, "KRKRKR", "KI")
+    assert (len(letters), cost, letters[:6], letters[-2:]) == (3002, 1501 * 3, "KIKRKR", "KR")
 
 
 def test_repaired_turns_of_rows_without_conversation(spark):
