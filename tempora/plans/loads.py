@@ -11,6 +11,7 @@ processed with their row counts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tempora.functions.dates import ISO, US_SLASH, YMD, is_quarter_label, parse_date
 from tempora.functions.values import sum_or_zero
-from tempora.operators.reshape import to_wide
+from tempora.operators.reshape import column_names, to_wide
 from tempora.plans import economic, forecast, industry, market, pandemic, panel, search, weather, web
 from tempora.session import work_dir
 from tempora.sources.layers import UNITS_SCHEMA, LayerStore
@@ -51,28 +52,33 @@ def register(
 # proportion to the unit, and the written long layer cuts the lineage.
 
 
-def _keys_and_counts(long: DataFrame, unit_col: str, key_col: str) -> tuple[dict, dict]:
-    """Row count and sorted wide-column keys per unit, in one pass."""
+def _series_and_counts(long: DataFrame, unit_col: str, key_col: str, name_col: str) -> tuple[dict, dict]:
+    """Row count and sorted (key, name) of the wide columns per unit, in one pass."""
     counts: dict[str, int] = {}
-    keys: dict[str, list[str]] = {}
-    for unit, key, n in long.groupBy(unit_col, key_col).count().collect():
+    series: dict[str, set[tuple[str, str]]] = {}
+    keys = long.select(unit_col, F.col(key_col).alias("key"), F.col(name_col).alias("name"))
+    for unit, key, name, n in keys.groupBy(unit_col, "key", "name").count().collect():
         counts[unit] = counts.get(unit, 0) + n
         if key is not None:
-            keys.setdefault(unit, []).append(key)
-    return counts, {u: sorted(set(k)) for u, k in keys.items()}
+            series.setdefault(unit, set()).add((key, name))
+    return counts, {unit: sorted(found) for unit, found in series.items()}
 
 
 class _WideSpec:
-    """One long layer and the wide layer made from it."""
+    """One long layer and the wide layer made from it: a column per ``key``, called as ``label`` says."""
 
-    def __init__(self, name: str, long: DataFrame, layer: str, index: list[str], key: str, value: str, widen=None):
+    def __init__(self, name: str, long: DataFrame, layer: str, index: list[str], key: str, value: str, label: str | None = None, widen=None):
         self.name, self.long, self.layer = name, long, layer
-        self.index, self.key, self.value = index, key, value
-        self.widen = widen
+        self.index, self.key, self.value, self.label = index, key, value, label or key
+        self.widen = widen or self.columns
         self.counts: dict[str, int] = {}
-        self.keys: dict[str, list[str]] = {}
+        self.series: dict[str, list[tuple[str, str]]] = {}
         self.written: DataFrame | None = None
 
+    def columns(self, rows: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
+        wide = to_wide(rows, self.index, self.key, self.value, [key for key, _ in series])
+        return wide.toDF(*self.index, *column_names(series, self.index))
+
 
 def _load_wide(
     store: LayerStore,
@@ -92,7 +98,7 @@ def _load_wide(
         # Read once: the folder is listed here, and every unit below prunes
         # this one file index to its own partition.
         spec.written = store.write_partitioned(spec.long, long_layer, feed, unit_col)
-        spec.counts, spec.keys = _keys_and_counts(spec.written.where(F.col(unit_col).isin(todo)), unit_col, spec.key)
+        spec.counts, spec.series = _series_and_counts(spec.written.where(F.col(unit_col).isin(todo)), unit_col, spec.key, spec.label)
 
     def write(unit: str) -> dict:
         if unit in quarantined:
@@ -104,9 +110,7 @@ def _load_wide(
             if not n:
                 continue
             rows = spec.written.where(F.col(unit_col) == unit).drop(unit_col)
-            keys = spec.keys.get(unit, [])
-            wide = spec.widen(rows, keys) if spec.widen else to_wide(rows, spec.index, spec.key, spec.value, keys)
-            store.write_unit(wide, spec.layer, feed, unit)
+            store.write_unit(spec.widen(rows, spec.series.get(unit, [])), spec.layer, feed, unit)
         return report
 
     store.run_units(feed, todo, write, parallelism)
@@ -115,11 +119,19 @@ def _load_wide(
 # Economic series.
 
 
+def economic_layers(rows: DataFrame, labels: DataFrame) -> list[_WideSpec]:
+    return [
+        _WideSpec("cleaned_rows", economic.aligned(rows), "cleaned", ["obs_date"], "series_id", "value"),
+        _WideSpec("labelled_rows", economic.labelled(rows, labels), "transformed", ["obs_date"], "series_id", "value", "series_name"),
+    ]
+
+
 def load_economic(
-    spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
+    spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM, observations: DataFrame | None = None
 ) -> DataFrame:
+    """Load pending batches of the raw table, or of ``observations`` if they come from elsewhere."""
     feed, store = "econ_observations", store.new_run()
-    obs = read_table(spark, raw_root, feed)
+    obs = observations if observations is not None else read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
     todo = store.pending(feed, obs, "batch")
     report = partial(store.report, feed, "batch", ["cleaned_rows", "labelled_rows"], True)
@@ -130,14 +142,7 @@ def load_economic(
     bad = {r[0] for r in bad_cells.select("batch").distinct().collect()}
     if bad:
         store.write_quarantine(bad_cells, feed)
-    specs = [
-        _WideSpec("cleaned_rows", economic.aligned(rows), "cleaned", ["obs_date"], "series_id", "value"),
-        _WideSpec(
-            "labelled_rows", economic.labelled(rows, labels).drop("series_id"), "transformed",
-            ["obs_date"], "series_name", "value",
-        ),
-    ]
-    _load_wide(store, feed, "batch", todo, specs, bad, parallelism)
+    _load_wide(store, feed, "batch", todo, economic_layers(rows, labels), bad, parallelism)
     register(store, "economic_cleaned", "cleaned_long", feed)
     register(store, "economic_labelled", "transformed_long", feed)
     return report()
@@ -146,6 +151,14 @@ def load_economic(
 # Market prices.
 
 
+def market_layers(rows: DataFrame, labels: DataFrame) -> list[_WideSpec]:
+    daily = market.cleaned_daily(rows, labels)
+    return [
+        _WideSpec("daily_rows", daily, "cleaned", ["quote_date"], "ticker", "mid", "ticker_name"),
+        _WideSpec("monthly_rows", market.monthly_first(daily), "transformed", ["date"], "ticker", "mid", "ticker_name"),
+    ]
+
+
 def load_market(
     spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
 ) -> DataFrame:
@@ -161,12 +174,7 @@ def load_market(
     bad = {r[0] for r in bad_cells.select("batch").distinct().collect()}
     if bad:
         store.write_quarantine(bad_cells, feed)
-    daily = market.cleaned_daily(rows, labels)
-    specs = [
-        _WideSpec("daily_rows", daily, "cleaned", ["quote_date"], "ticker_name", "mid"),
-        _WideSpec("monthly_rows", market.monthly_first(daily), "transformed", ["date"], "ticker_name", "mid"),
-    ]
-    _load_wide(store, feed, "batch", todo, specs, bad, parallelism)
+    _load_wide(store, feed, "batch", todo, market_layers(rows, labels), bad, parallelism)
     register(store, "market_daily", "cleaned_long", feed)
     register(store, "market_monthly", "transformed_long", feed)
     return report()
@@ -211,11 +219,16 @@ def load_pandemic(spark: SparkSession, raw_root: str, store: LayerStore) -> Data
 def load_weather(
     spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
 ) -> DataFrame:
+    tables = (read_table(spark, raw_root, name) for name in ("weather_readings", "weather_stations", "code_labels"))
+    return load_weather_rows(*tables, store, parallelism)
+
+
+def load_weather_rows(
+    readings: DataFrame, stations: DataFrame, labels: DataFrame, store: LayerStore, parallelism: int = UNIT_PARALLELISM, again: Iterable[str] = ()
+) -> DataFrame:
+    """Load the pending batches of ``readings``, and those in ``again`` in any case."""
     feed, store = "weather_readings", store.new_run()
-    readings = read_table(spark, raw_root, feed)
-    stations = read_table(spark, raw_root, "weather_stations")
-    labels = read_table(spark, raw_root, "code_labels")
-    todo = store.pending(feed, readings, "batch")
+    todo = sorted({*store.pending(feed, readings, "batch"), *again})
     report = partial(store.report, feed, "batch", ["cleaned_rows", "monthly_rows"], False)
     if not todo:
         return report()
@@ -224,7 +237,7 @@ def load_weather(
     n_clean = _counts(cleaned.where(F.col("batch").isin(todo)), "batch")
     spec = _WideSpec(
         "monthly_rows", weather.monthly_stats(rows), "transformed", ["date"], "indicator", "avg_value",
-        widen=lambda df, keys: weather.wide_monthly_stats(df, keys).orderBy("Date"),
+        widen=lambda df, series: weather.wide_monthly_stats(df, [key for key, _ in series]).orderBy("Date"),
     )
     _load_wide(store, feed, "batch", todo, [spec], set(), parallelism, {"cleaned_rows": n_clean})
     register(store, "weather_cleaned", "cleaned", feed)
@@ -345,21 +358,26 @@ def load_search(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFr
     Both are written as one new version, so readers never see half a rebuild.
     """
     store, feed = store.new_run(), "search_interest"
+    before = store.latest(feed).orderBy(F.desc("committed_at")).first()
     parts = {"cleaned": search.cleaned(read_table(spark, raw_root, feed))}
-    out = None
+    out, content = None, None
     for layer in ("cleaned", "transformed"):
         path = f"{store.layer_path(layer, feed)}/{store.run_id}"
         parts[layer].write.parquet(path)
         written = store.read_path(path, parts[layer].schema, "parquet")
         parts["transformed"] = search.monthly(written)
         written.createOrReplaceTempView(f"search_{layer}")
+        if content is None:
+            content = written.agg(F.coalesce(F.sum(F.xxhash64(*written.columns) % (1 << 32)), F.lit(0))).first()[0]
         totals = written.agg(
             F.count(F.lit(1)).alias("rows"), F.count_distinct("category").alias("categories"),
             F.min("date").alias("first_date"), F.max("date").alias("last_date"),
             *(sum_or_zero(m).alias(m) for m in search.MEASURES),
         ).select(F.lit(layer).alias("layer"), "*")
         out = totals if out is None else out.unionByName(totals)
-    store.commit(feed, [{"unit": store.run_id}])
+    # Equal exports are no new version, so nothing that builds on them is made again.
+    if before is None or before.counts.get("content") != content:
+        store.commit(feed, [{"unit": store.run_id, "content": content}])
     return out
 
 

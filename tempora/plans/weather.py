@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.functions.dates import format_date, months_before
+from tempora.functions.dates import months_before
 from tempora.operators.joins import label_lookup
 from tempora.sources.tables import read_table
 
@@ -137,9 +137,9 @@ def listed_twice(stations: DataFrame) -> DataFrame:
 
 
 def run_date(batch: Column | str = "batch") -> Column:
-    """The run date a batch name starts with (the text before ``_``)."""
+    """The run date a batch name starts with, before a ``_``; null for a name without one."""
     b = F.col(batch) if isinstance(batch, str) else batch
-    return F.to_date(F.substring_index(b, "_", 1))
+    return F.when(b.contains("_"), F.try_to_timestamp(F.substring_index(b, "_", 1), F.lit("yyyy-MM-dd")).cast("date"))
 
 
 def lookback_start(runs: DataFrame, readings: DataFrame) -> DataFrame:
@@ -168,20 +168,6 @@ def current_readings(readings: DataFrame) -> DataFrame:
     return best.select("station_id", "time", *[F.col(f"__best.{c}").alias(c) for c in ["batch", *READING_COLUMNS]])
 
 
-def extract_snapshot(
-    readings: DataFrame, stations: DataFrame, as_of: Column, first_run: Column
-) -> DataFrame:
-    """The listed stations' readings inside the lookback window, dated ``as_of``."""
-    start = F.when(first_run, months_before(as_of, FIRST_RUN_MONTHS)).otherwise(
-        months_before(as_of, LATER_RUN_MONTHS)
-    )
-    listed = stations.select("station_id").distinct()
-    current = current_readings(readings.where(F.col("time").between(start, as_of)))
-    return current.join(listed, "station_id", "left_semi").select(
-        format_date(as_of).alias("batch"), "station_id", "time", *READING_COLUMNS
-    )
-
-
 # Jobs over a folder of raw tables.
 
 
@@ -228,7 +214,7 @@ def stations_listed_twice(spark: SparkSession, root: str) -> DataFrame:
 def weather_lookback_start(spark: SparkSession, root: str) -> DataFrame:
     """Window starts for a run list made of the run dates of the given snapshots."""
     readings = read_table(spark, root, "weather_readings")
-    runs = readings.select(run_date().alias("as_of")).distinct()
+    runs = readings.select(run_date().alias("as_of")).where("as_of IS NOT NULL").distinct()
     return lookback_start(runs, readings)
 
 
@@ -236,14 +222,6 @@ def weather_current_readings(spark: SparkSession, root: str) -> DataFrame:
     return current_readings(read_table(spark, root, "weather_readings"))
 
 
-def weather_extract_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """Snapshot as of the latest run date found among the given snapshots."""
-    readings = read_table(spark, root, "weather_readings")
-    as_of = readings.select(F.max(run_date())).scalar()
-    earlier = readings.select(F.min(run_date())).scalar() < as_of
-    return extract_snapshot(readings, read_table(spark, root, "weather_stations"), as_of, ~earlier)
-
-
 def wide_monthly_stats(stats: DataFrame, indicators: list[str] | None = None) -> DataFrame:
     """``Date`` plus ``Avg_/Min_/Max_<indicator>`` columns, for the written layer.
 
@@ -337,15 +315,12 @@ SELECT station_id, time, batch, tavg, tmin, tmax, prcp, wspd, pres, tsun, wpgt F
 WHERE rn = 1
 """
 
-EXTRACT_SNAPSHOT_SQL = """
+EXTRACT_SNAPSHOT_SQL = f"""
 WITH p AS (SELECT max(CAST(split_part(batch, '_', 1) AS DATE)) AS as_of,
                   min(CAST(split_part(batch, '_', 1) AS DATE)) AS first_run_date FROM weather_readings),
 w AS (SELECT CAST(CASE WHEN first_run_date < as_of THEN as_of - INTERVAL 3 MONTH
-                       ELSE as_of - INTERVAL 60 MONTH END AS DATE) AS lo, as_of AS hi FROM p),
-r AS (SELECT r.* FROM weather_readings r, w WHERE r.time BETWEEN w.lo AND w.hi),
-l AS (SELECT station_id, time, max(batch) AS batch FROM r GROUP BY ALL)
-SELECT DISTINCT strftime(w.hi, '%Y-%m-%d') AS batch, r.station_id, r.time,
-       r.tavg, r.tmin, r.tmax, r.prcp, r.wspd, r.pres, r.tsun, r.wpgt
-FROM r JOIN l USING (station_id, time, batch), w
+                       ELSE as_of - INTERVAL 60 MONTH END AS DATE) AS lo, as_of AS hi FROM p)
+SELECT strftime(w.hi, '%Y-%m-%d') AS batch, r.* EXCLUDE (batch)
+FROM ({CURRENT_READINGS_SQL}) r JOIN w ON r.time BETWEEN w.lo AND w.hi
 WHERE r.station_id IN (SELECT station_id FROM weather_stations)
 """

@@ -2,6 +2,7 @@
 
 A store has one root folder holding, per feed:
 
+* ``raw/<feed>``: rows landed from outside, a folder per run and batch;
 * ``cleaned/<feed>`` and ``transformed/<feed>``: the written layers, one
   sub-folder per unit of work (a batch or a file), or a table partitioned
   by ``batch`` for long-form layers;
@@ -106,6 +107,12 @@ class LayerStore:
             m = m.where(F.col("feed") == feed)
         return m.select("feed", "unit").distinct()
 
+    def latest(self, feed: str) -> DataFrame:
+        """The newest manifest entry of every unit of a feed; it replaces earlier ones."""
+        entries = self.manifest().where(F.col("feed") == feed)
+        newest = F.max_by(F.struct(*entries.columns), F.struct("committed_at", "run_id")).alias("entry")
+        return entries.groupBy("unit").agg(newest).select("entry.*")
+
     def pending(self, feed: str, units: DataFrame, unit_col: str) -> list[str]:
         """Units present in ``units`` and not yet committed, in name order."""
         present = units.select(F.col(unit_col).alias("unit")).distinct()
@@ -122,7 +129,9 @@ class LayerStore:
         # Unit names are text, also where they look like dates or numbers.
         fields = [T.StructField(f.name, T.StringType()) if f.name == unit_col else f for f in df.schema]
         df = self.read_path(self.layer_path(layer, feed), T.StructType(fields))
-        done = self.committed(committed_as or feed).select(F.col("unit").alias(unit_col))
+        # A unit that was loaded again without any rows may have some of an earlier load.
+        filled = (F.size("counts") == 0) | F.exists(F.map_values("counts"), lambda rows: rows > 0)
+        done = self.latest(committed_as or feed).where(filled).select(F.col("unit").alias(unit_col))
         return df.join(done, unit_col, "left_semi")
 
     def read_unit(self, layer: str, feed: str, unit: str) -> DataFrame | None:
@@ -152,6 +161,27 @@ class LayerStore:
         )
         return self.read_path(self.layer_path(layer, feed), df.schema)
 
+    def land(self, df: DataFrame, feed: str, units: Iterable[str], unit_col: str = "batch") -> None:
+        """Write raw rows as the newest landing of ``units``, also of those without rows.
+
+        A landing has folders of its own. It replaces an earlier one of the same
+        unit when it is committed, so readers see either the one or the other.
+        """
+        path = self.layer_path("raw", feed)
+        df.withColumn("run_id", F.lit(self.run_id)).write.mode("append").partitionBy("run_id", unit_col).parquet(path)
+        landed = self.spark.read.schema(df.withColumn("run_id", F.lit("")).schema).parquet(path).where(F.col("run_id") == self.run_id)
+        counts = {unit: n for unit, n in landed.groupBy(unit_col).count().collect()}
+        self.commit(f"raw/{feed}", [{"unit": unit, "rows": counts.get(unit, 0)} for unit in units])
+
+    def landed(self, feed: str, schema: T.StructType, unit_col: str = "batch") -> DataFrame:
+        """The rows of each unit's newest landing."""
+        names = [field.name for field in schema]
+        rows = self.read_path(self.layer_path("raw", feed), T.StructType([*schema, T.StructField("run_id", T.StringType())]), "parquet")
+        if rows is None:
+            return self.spark.createDataFrame([], schema)
+        newest = self.latest(f"raw/{feed}").select(F.col("unit").alias(unit_col), "run_id")
+        return rows.join(newest, [unit_col, "run_id"], "left_semi").select(names)
+
     def publish_version(self, name: str, feeds: Iterable[str], make: Callable[[DataFrame], DataFrame]) -> None:
         """Publish ``make(committed units)`` anew while ``feeds`` had units committed since the last version.
 

@@ -124,6 +124,28 @@ def test_two_series_in_one_column_are_refused(spark):
         to_wide(long, ["day"], "name", "value", ["a"]).collect()
 
 
+@pytest.mark.parametrize("feed", ["economic", "market"])
+def test_series_with_clashing_names_keep_columns_of_their_own(spark, feed):
+    """Made up for the test: a shared label, codes that differ in case, and one named like the date column."""
+    root, day = work_dir(spark, "test-clash"), dt.date(2021, 3, 1)
+    codes = {"A": "Same", "B": "Same", "x": None, "X": None, "C": "obs_date", "D": "quote_date"}
+    space, column = {"economic": ("series", "obs_date"), "market": ("ticker", "quote_date")}[feed]
+    spark.createDataFrame([(space, c, n) for c, n in codes.items() if n], "namespace string, code string, label string").write.parquet(f"{root}/code_labels.parquet")
+    rows = [("b", code, day, float(n), None) for n, code in enumerate(codes)]
+    table, schema = {
+        "economic": ("econ_observations", "batch string, series_id string, obs_date date, value double, other double"),
+        "market": ("price_quotes", "batch string, ticker string, quote_date date, open double, close double"),
+    }[feed]
+    spark.createDataFrame(rows, schema).write.parquet(f"{root}/{table}.parquet")
+    store = LayerStore(spark, work_dir(spark, "test-clash-store"))
+    load = {"economic": loads.load_economic, "market": loads.load_market}[feed]
+    report = [tuple(r) for r in load(spark, root, store).collect()]
+    assert report == [("b", 6, 6, False)]
+    wide = store.read_unit({"economic": "transformed", "market": "cleaned"}[feed], table, "b")
+    assert {"Same (A)", "Same (B)", column} <= set(wide.columns) and len({c.lower() for c in wide.columns}) == 7
+    assert sorted(v for v in wide.first() if v != day) == [0.0, 1.0, 2.0, 3.0, 4.0, 5.0]
+
+
 def test_dictionary_follows_a_stop_before_it_was_published(spark, odd):
     store = LayerStore(spark, work_dir(spark, "test-stop"))
     stopped = store.new_run()

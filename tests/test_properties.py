@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tempora.operators.reshape import keys_by_unit, to_long, to_wide
+from tempora.operators.reshape import to_long, to_wide
 from tempora.operators.windows import forward_fill, previous_value, trailing_mean
 from tempora.plans import industry
 
@@ -80,7 +80,7 @@ def test_long_wide_long_is_lossless(spark):
         [("u", 1, "x", 1.0), ("u", 1, "y", None), ("u", 2, "x", 3.0), ("u", 2, "y", 4.0)],
         "unit string, day int, key string, value double",
     )
-    keys = keys_by_unit(long, "unit", "key")["u"]
+    keys = sorted(r.key for r in long.select("key").distinct().collect())
     wide = to_wide(long, ["day"], "key", "value", keys)
     back = to_long(wide, ["day"], keys, "key", "value")
     assert sorted(back.collect()) == sorted(long.drop("unit").collect())
