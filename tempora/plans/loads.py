@@ -520,7 +520,17 @@ def refresh_all(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFr
         running = [(feed, pool.submit(load, spark, raw_root, store), unit, a, b) for feed, load, unit, a, b in feeds]
         load_search(spark, raw_root, store)
         reports = [(feed, fut.result(), unit, a, b) for feed, fut, unit, a, b in running]
-    store.publish_version("indicator_panel", [f[0] for f in feeds], lambda _: panel.monthly_indicator_panel(spark, raw_root))
+    # The panel takes what has just been loaded; only feeds whose batches overlap otherwise are computed anew.
+    loaded = {
+        "pandemic": ("transformed", "pandemic", "batch"), "industry": ("transformed_long", "sheet_cells", "file_path"),
+        "price": ("transformed_long", "price_quotes", "batch"), "weather": ("transformed_long", "weather_readings", "batch"),
+        "web": ("transformed_long", "web_metrics", "batch"),
+    }
+
+    def combined(_: DataFrame) -> DataFrame:
+        return panel.monthly_indicator_panel(spark, raw_root, {name: store.read_committed(*place) for name, place in loaded.items()})
+
+    store.publish_version("indicator_panel", [*(f[0] for f in feeds), "search_interest"], combined)
     store.current_version("indicator_panel").createOrReplaceTempView("indicator_panel")
     out = None
     for feed, rep, unit, a, b in reports:

@@ -194,17 +194,22 @@ class LayerStore:
             done = self.manifest().where(F.col("feed").isin(*feeds) & ~F.col("quarantined")).select("feed", "unit").distinct()
             units = done.count()
             covered = self.manifest().where(F.col("feed") == name).agg(F.max(F.col("counts")["units"])).first()[0]
-            if units <= (covered or 0):
+            # Without any units the first version is an empty table.
+            if covered is not None and units <= covered:
                 return
             version = uuid.uuid4().hex
             make(done).write.parquet(f"{self.root}/versions/{name}/{version}")
             self.commit(name, [{"unit": version, "units": units}])
 
-    def current_version(self, name: str) -> DataFrame | None:
-        """The published version that covers the most units; None before the first."""
+    def version_path(self, name: str) -> str | None:
+        """The folder of the published version that covers the most units; None before the first."""
         versions = self.manifest().where(F.col("feed") == name)
         best = versions.agg(F.max_by("unit", F.struct(F.col("counts")["units"], "committed_at", "unit"))).first()[0]
-        return None if best is None else self.read_path(f"{self.root}/versions/{name}/{best}", fmt="parquet")
+        return None if best is None else f"{self.root}/versions/{name}/{best}"
+
+    def current_version(self, name: str) -> DataFrame | None:
+        path = self.version_path(name)
+        return None if path is None else self.read_path(path, fmt="parquet")
 
     def write_quarantine(self, df: DataFrame, feed: str) -> None:
         """Keep refused rows of this run, one folder per run."""
