@@ -12,13 +12,14 @@ from __future__ import annotations
 import pickle
 import re
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tempora.llm.worker import kept
+
 UNDETERMINED = "und"
 # Letters in a row; longer runs are read in stretches.
 WORDS = re.compile(r"[^\W\d_]{1,24}")
@@ -200,9 +201,8 @@ class Predictor:
         return out
 
 
-@lru_cache(maxsize=1)
 def _predictor(network: bytes) -> Predictor:
-    return Predictor(pickle.loads(network))
+    return kept(("language", network), lambda: Predictor(pickle.loads(network)))
 
 
 def train_network(labelled: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang") -> Network | None:

@@ -2,9 +2,10 @@
 
 A line found in a certain share of one host's different documents is furniture,
 such as a menu or a licence note. It is removed, and a document that was little
-else is rejected. Documents that have most of their wording in common are copies,
-edited or not, and count as one here, so a text is not rejected for having been
-copied.
+else is rejected. A text is not rejected for having been copied: equal texts count
+as one document, and so do edited copies. Those show in the lines that a document
+does not share. In an edited copy they are variants of lines that others have; a
+thin page between menus has words of its own there.
 """
 
 from __future__ import annotations
@@ -19,16 +20,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempora.llm.storage import sized, stored
+from tempora.llm.worker import forget
 
 # A line is frequent in more documents than both of these.
 MAX_DOCUMENTS = 10
 MAX_PERCENT = 5
-# Passages that stand for a document, their words, and the share that copies have in common.
+# Passages that stand for a document's own lines, their words, and the share of them that
+# an edited copy has in common with repeated lines. Two edits in a line of ten words leave so many.
 PASSAGES = 32
-PASSAGE_WORDS = 4
-COPIED_PERCENT = 80
-# Weight of a document without copies; n copies weigh as much together.
-WHOLE = 1 << 20
+PASSAGE_WORDS = 3
+COPIED_PERCENT = 25
 LEAST_PERCENT_LEFT = 30
 SYMBOLS = "#*$%&|<>"
 BLANKS = " \t\n\r\v\f"
@@ -64,60 +65,108 @@ def line_digest(line: str) -> bytes:
     return xxhash.xxh3_128_digest(" ".join(words).encode()) if words else b""
 
 
-def passages(text: str, host: str) -> np.ndarray:
-    """Hashes of up to PASSAGES runs of words: the smallest ones, so near copies choose the same."""
-    words = text.encode().lower().split()
+def passages(lines: list[str], host: str) -> np.ndarray:
+    """Hashes of all runs of PASSAGE_WORDS words in the lines of a host; a shorter line is one run."""
+    split = [line.encode().lower().split() for line in lines]
+    words = [word for line in split for word in line]
     hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-    count = max(len(words) - PASSAGE_WORDS + 1, min(len(words), 1))
-    mixed = np.full(count, xxhash.xxh3_64_intdigest(host.encode()), np.uint64)
-    for step in range(min(PASSAGE_WORDS, len(words))):
-        mixed = (mixed ^ hashes[step : step + count]) * np.uint64(0x9E3779B97F4A7C15)
+    length = np.array([len(line) for line in split], np.int64)
+    ends = np.repeat(np.cumsum(length), length)
+    places = np.arange(len(words))
+    mixed = np.full(len(words), xxhash.xxh3_64_intdigest(host.encode()), np.uint64)
+    for step in range(PASSAGE_WORDS):
+        inside = places + step < ends
+        mixed[inside] = (mixed[inside] ^ hashes[places[inside] + step]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(32)
-    # A copy, as a view would keep the hashes of the whole text.
-    return np.unique(mixed)[:PASSAGES].view(np.int64).copy()
+    first = places == ends - np.repeat(length, length)
+    return np.unique(mixed[first | (places + PASSAGE_WORDS <= ends)])
 
 
 def host_lines(documents: DataFrame, key: str, text: str, host: str) -> DataFrame:
-    """The different lines (hashes) and the passages of every document: ``row``, ``key``, ``host``, ``lines``, ``passages``."""
+    """``key``, ``host``, ``whole`` (a hash of the text) and ``lines`` (hashes of its different lines) of every document."""
 
     def cut(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         for batch in batches:
             lines = [sorted({line_digest(line) for line in whole.split("\n")} - {b""}) for whole in batch["text"]]
-            found = [passages(whole, site) for whole, site in zip(batch["text"], batch["host"], strict=True)]
-            yield batch.drop(columns="text").assign(lines=lines, passages=found)
+            whole = [xxhash.xxh3_128_digest(text.encode()) for text in batch["text"]]
+            yield batch.drop(columns="text").assign(whole=whole, lines=lines)
 
+    rows = _texts(documents, key, text, host)
+    return rows.mapInPandas(cut, f"key {rows.schema['key'].dataType.simpleString()}, host string, whole binary, lines array<binary>")
+
+
+def _texts(documents: DataFrame, key: str, text: str, host: str) -> DataFrame:
     rows = documents.select(F.col(key).alias("key"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.col(text).alias("text"))
-    rows = rows.where("key IS NOT NULL AND text IS NOT NULL").select(F.monotonically_increasing_id().alias("row"), "*")
-    kind = documents.schema[key].dataType.simpleString()
-    return rows.mapInPandas(cut, f"row long, key {kind}, host string, lines array<binary>, passages array<long>")
+    return rows.where("key IS NOT NULL AND text IS NOT NULL")
 
 
-def copy_counts(documents: DataFrame) -> DataFrame:
-    """``row`` and ``copies`` of the documents of ``host_lines`` that have copies in their host.
+def different_texts(rows: DataFrame) -> DataFrame:
+    """Of equal texts of a host in ``host_lines``, the one with the smallest key."""
+    copied = rows.groupBy("host", "whole").agg(F.min("key").alias("first"), F.count(F.lit(1)).alias("copies")).where("copies > 1").drop("copies")
+    known = rows.join(sized(stored(copied, "copied-texts"), F.length("host") + 60), ["host", "whole"], "left")
+    return known.where("first IS NULL OR key = first").select("key", "host", "lines")
+
+
+def lines_found(rows: DataFrame, lines: DataFrame, *more: Column) -> DataFrame:
+    """Which of ``lines`` (``host``, ``line``) each document has: ``__key`` and the list ``__lines``."""
+    each = rows.select("key", "host", F.explode("lines").alias("line"))
+    found = each.join(sized(lines, F.length("host") + 80), ["host", "line"]).groupBy("key").agg(F.collect_set("line").alias("__lines"), *more)
+    return stored(found.withColumnRenamed("key", "__key"), "lines-found")
 
-    COPIED_PERCENT of a document's passages are each found in ``copies``
-    documents or more. Text that different documents share, such as a long
-    notice, does not make them copies while the rest is their own.
-    """
-    least = F.ceil(F.size("passages") * COPIED_PERCENT / 100).cast("int")
-    rows = documents.select("row", least.alias("least"), F.explode("passages").alias("passage"))
-    common = rows.groupBy("passage").agg(F.count(F.lit(1)).alias("found")).where("found > 1")
-    shared = rows.join(sized(stored(common, "common-passages"), 16), "passage")
-    found = shared.groupBy("row", "least").agg(F.sort_array(F.collect_list("found"), asc=False).alias("found"))
-    return found.select("row", F.get("found", F.col("least") - 1).alias("copies")).where("copies IS NOT NULL")
 
+def edited_copies(documents: DataFrame, found: DataFrame, key: str, text: str, host: str) -> DataFrame:
+    """``host`` and ``lines`` of the documents whose other lines are mostly variants of repeated ones.
 
-def frequent_lines(documents: DataFrame, max_documents: int, max_percent: float) -> DataFrame:
+    ``found`` has the repeated lines of each document, and those among them that
+    it is to show (``shown``). A document with no other line is a copy too.
+    """
+
+    def compare(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own, shown = [], []
+            for whole, site, repeated, wanted in zip(batch["text"], batch["host"], batch["__lines"], batch["shown"], strict=True):
+                repeated, wanted, others, examples = set(repeated), set(wanted), [], []
+                for line in whole.split("\n"):
+                    digest = line_digest(line)
+                    if digest in wanted:
+                        examples.append(line)
+                    elif digest and digest not in repeated:
+                        others.append(line)
+                own.append(passages(others, site)[:PASSAGES].view(np.int64).copy())
+                shown.append(passages(examples, site).view(np.int64))
+            yield pd.DataFrame({"host": batch["host"], "lines": batch["__lines"], "own": own, "shown": shown})
+
+    sizes = F.size("__lines") * 24 + F.size("shown") * 24 + 60
+    texts = _texts(documents, key, text, host).join(sized(found, sizes), F.col("key") == F.col("__key")).drop("key", "__key")
+    rows = texts.mapInPandas(compare, "host string, lines array<binary>, own array<long>, shown array<long>")
+    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "own-passages")
+    known = stored(rows.select(F.explode("shown").alias("passage")).distinct(), "repeated-passages")
+    hits = rows.select("row", F.explode("own").alias("passage")).join(sized(known, 16), "passage").groupBy("row").agg(F.count(F.lit(1)).alias("hits"))
+    shared = F.coalesce("hits", F.lit(0)) * 100 >= F.size("own") * COPIED_PERCENT
+    return rows.select("row", "host", "lines", "own").join(hits, "row", "left").where(shared).select("host", "lines")
+
+
+def frequent_lines(documents: DataFrame, rows: DataFrame, key: str, text: str, host: str, max_documents: int, max_percent: float) -> DataFrame:
     """``host`` and ``line`` of lines in more than ``max_documents`` and ``max_percent`` % of a host's different documents."""
-    copies = sized(stored(copy_counts(documents), "copies"), 16)
-    weight = F.coalesce(F.floor(WHOLE / F.col("copies")), F.lit(WHOLE))
     # The empty line stands for all documents of the host.
-    lines = F.explode(F.concat("lines", F.array(F.lit(b""))))
-    weighed = documents.join(copies, "row", "left").select("host", weight.alias("weight"), lines.alias("line"))
-    counts = weighed.groupBy("host", "line").agg(F.sum("weight").alias("weight")).where(F.col("weight") > max_documents * WHOLE)
-    counts = stored(counts, "line-counts")
-    hosts = sized(counts.where(F.col("line") == b"").select("host", F.col("weight").alias("all")), 100)
-    return counts.where(F.col("line") != b"").join(hosts, "host").where(F.col("weight") * 100 > F.col("all") * max_percent).select("host", "line")
+    each = F.explode(F.concat("lines", F.array(F.lit(b"")))).alias("line")
+
+    def over_limits(counts: DataFrame) -> DataFrame:
+        hosts = sized(stored(counts.where(F.col("line") == b"").select("host", F.col("found").alias("all")), "hosts"), F.length("host") + 40)
+        many = (F.col("found") > max_documents) & (F.col("found") * 100 > F.col("all") * max_percent)
+        return counts.where(F.col("line") != b"").join(hosts, "host").where(many)
+
+    different = different_texts(rows)
+    counts = different.select("key", "host", each).groupBy("host", "line").agg(F.count(F.lit(1)).alias("found"), F.min("key").alias("owner"))
+    counts = stored(counts.where(F.col("found") > max_documents), "line-counts")
+    repeated = stored(over_limits(counts).select("host", "line", "owner"), "repeated-lines")
+    shown = F.array_compact(F.collect_set(F.when(F.col("key") == F.col("owner"), F.col("line")))).alias("shown")
+    copies = edited_copies(documents, lines_found(different, repeated, shown), key, text, host)
+    # All edited copies together count as one document.
+    copies = copies.select("host", each).groupBy("host", "line").agg((F.count(F.lit(1)) - 1).alias("again"))
+    left = counts.join(stored(copies, "copied-lines"), ["host", "line"], "left")
+    return over_limits(left.withColumn("found", F.col("found") - F.coalesce("again", F.lit(0)))).select("host", "line")
 
 
 def judged(
@@ -134,12 +183,10 @@ def judged(
     key no line is removed. Every row and column stays, but for one named as ``result``.
     """
     rows = stored(host_lines(documents, key, text, host), "document-lines")
-    frequent = sized(stored(frequent_lines(rows, max_documents, max_percent), "host-furniture"), 120)
-    lines = rows.select("key", "host", F.explode("lines").alias("line"))
-    found = lines.join(frequent, ["host", "line"]).groupBy("key").agg(F.collect_set("line").alias("__removed"))
-    found = stored(found.withColumnRenamed("key", "__key"), "frequent-lines")
-    joined = documents.join(sized(found, 200), F.col(key) == F.col("__key"), "left").drop("__key")
-    return joined.withColumn(result, _judge(least_left)(F.coalesce(F.col(text), F.lit("")), F.col("__removed"))).drop("__removed")
+    frequent = stored(frequent_lines(documents, rows, key, text, host, max_documents, max_percent), "host-furniture")
+    found = sized(lines_found(rows, frequent), F.size("__lines") * 24 + 40)
+    joined = documents.join(found, F.col(key) == F.col("__key"), "left").drop("__key")
+    return joined.withColumn(result, _judge(least_left)(F.coalesce(F.col(text), F.lit("")), F.col("__lines"))).drop("__lines")
 
 
 def _judge(least_left: int) -> Column:

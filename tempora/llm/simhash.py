@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tempora.llm.links import connected_components, grouped, roots, split_hot_buckets, whole_groups
 from tempora.llm.storage import stored
+from tempora.llm.worker import forget
 
 BITS = 64
 SEED = 42
@@ -162,6 +163,7 @@ def fingerprints(documents: DataFrame, shingle: int = 4, key: str = "doc_id", te
     """``key`` and ``code``, the fingerprint of the whole text as a signed number."""
 
     def hashed(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        forget()
         for batch in batches:
             codes = np.array([fingerprint(t, shingle) for t in batch["__text"]], np.uint64)
             yield pd.DataFrame({key: batch[key], "code": codes.view(np.int64)})

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Callable
 
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tempora.session import work_dir
@@ -50,10 +50,11 @@ def open_file(path: str):
 BROADCAST_BYTES = 32_000_000
 
 
-def sized(table: DataFrame, row_bytes: int) -> DataFrame:
+def sized(table: DataFrame, row_bytes: int | Column) -> DataFrame:
     """A stored table for the small side of a join, broadcast only if it fits the bound.
 
-    ``row_bytes`` is what a row takes at most. Beyond the bound the join
-    shuffles; its result is the same.
+    ``row_bytes`` is what a row takes at most, or a column that measures each.
+    Beyond the bound the join shuffles; its result is the same.
     """
-    return F.broadcast(table) if table.count() * row_bytes <= BROADCAST_BYTES else table
+    size = table.agg(F.sum(row_bytes if isinstance(row_bytes, Column) else F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table

@@ -7,11 +7,11 @@ as a whole, which treats those strings as it does by default.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 
 from tokenizers import Tokenizer
 
 from tempora.llm.pretokens import PretokenEncoder, WordCache, mapped, packed
+from tempora.llm.worker import kept
 
 # Python takes these for white space, the library does not.
 _SEPARATORS = re.compile(r"[\x1c-\x1f]")
@@ -55,6 +55,6 @@ class LibraryEncoder:
         return sum(values) if self.make is len else b"".join(values)
 
 
-@lru_cache(maxsize=4)
 def library_encoder(definition: bytes) -> LibraryEncoder:
-    return LibraryEncoder(definition)
+    """This worker's encoder, with the words it knows from earlier tasks."""
+    return kept(("library encoder", definition), lambda: LibraryEncoder(definition))

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.llm.storage import open_file, stored, write_file
+from tempora.llm.storage import open_file, sized, stored, write_file
 
 MAGIC = b"WARC/1.1\r\n"
 FILE_BYTES = 64_000_000
@@ -61,9 +61,11 @@ def write_pages(pages: DataFrame, folder: str, key: str = "page_id", url: str =
     rows without a key are responses too.
     """
     rows = pages.select(F.col(key).cast("long").alias("page"), F.col(url).alias("url"), F.encode(F.coalesce(html, F.lit("")), "UTF-8").alias("payload"))
-    rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= least_bytes, F.sha2("payload", 256)))
+    rows = rows.withColumn("digest", F.when(F.octet_length("payload") >= least_bytes, F.unhex(F.sha2("payload", 256))))
     first = rows.where("digest IS NOT NULL").groupBy("digest").agg(F.min("page").alias("first"), F.count(F.lit(1)).alias("copies"))
-    joined = rows.join(first.where("copies > 1").select("digest", "first"), "digest", "left")
+    # Few payloads repeat: their digests go to the pages, unless they are too many to broadcast.
+    repeated = sized(stored(first.where("copies > 1").select("digest", "first"), "repeated-payloads"), 60)
+    joined = rows.join(repeated, "digest", "left")
     # As text: numbers with nulls between them would lose digits on their way.
     refers_to = F.when(F.col("page") != F.col("first"), F.col("first").cast("string")).alias("refers_to")
     records = joined.select(F.col("page").cast("string"), "url", "payload", refers_to)
@@ -97,28 +99,40 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", "length")
 
 
-def record_at(content: bytes, place: int) -> tuple[dict[str, str], int, int] | None:
-    """Headers, block start and next record of the record at ``place``; None if it is no whole header."""
-    stop = content.find(b"\r\n\r\n", place)
-    if stop < 0 or not content.startswith(MAGIC, place):
-        return None
-    lines = content[place + len(MAGIC) : stop].decode("utf-8", "replace").split("\r\n")
-    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
+# Header lines with their continuations; ends before the first line that is none.
+_HEADERS = re.compile(rb"(?:[!-9;-~]+:[^\r\n]*\r\n(?:[ \t][^\r\n]*\r\n)*)*")
+_CUT_LINE = re.compile(rb"[^\r\n]*\r?\Z")
+
+
+def record_at(content: bytes, place: int) -> tuple[dict[str, str], int, int] | None | bool:
+    """Headers, block start and next record of the record at ``place``.
+
+    None if there is none; True if ``content`` ends before that can be told.
+    Reading stops at the first line that is no header, so the magic of another
+    record is never passed and a page full of magics is scanned once.
+    """
+    if not content.startswith(MAGIC, place):
+        return MAGIC.startswith(content[place : place + len(MAGIC)]) or None
+    start = place + len(MAGIC)
+    stop = _HEADERS.match(content, start).end()
+    if not content.startswith(b"\r\n", stop):
+        return True if _CUT_LINE.match(content, stop) else None
+    lines = re.sub(rb"\r\n[ \t]+", b" ", content[start:stop]).decode("utf-8", "replace").split("\r\n")
+    headers = {name.lower(): value.strip() for name, _, value in (line.partition(":") for line in lines[:-1])}
     if not headers.get("content-length", "").isdecimal():
         return None
-    return headers, stop + 4, stop + 8 + int(headers["content-length"])
+    return headers, stop + 2, stop + 6 + int(headers["content-length"])
 
 
 def _read_header(stream, size: int, place: int) -> tuple[dict[str, str], int, int] | None:
     """The record at ``place`` of a file, reading as much as its header needs."""
     amount = 4_096
     while True:
-        content = stream.read_at(min(amount, size - place), place)
-        found = record_at(content, 0)
-        if found:
+        found = record_at(stream.read_at(min(amount, size - place), place), 0)
+        if isinstance(found, tuple):
             headers, block, following = found
             return headers, place + block, place + following
-        if amount >= size - place or b"\r\n\r\n" in content or not content.startswith(MAGIC):
+        if not found or amount >= size - place:
             return None
         amount *= 4
 
@@ -135,7 +149,7 @@ def range_exits(path: str, size: int, start: int, stop: int) -> pd.DataFrame:
         place = content.find(MAGIC)
         while place >= 0:
             found = record_at(content, place)
-            if not found:
+            if found is True:
                 header = _read_header(stream, size, start + place)
                 found = header and (*header[:2], header[2] - start)
             if found:

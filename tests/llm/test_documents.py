@@ -3,6 +3,7 @@
 import hashlib
 import base64
 import random
+import time
 
 import numpy as np
 import pytest
@@ -154,6 +155,16 @@ def test_edited_copies_of_a_text_keep_all_their_lines(spark):
     assert {r.doc_id: r.quality.text for r in found if r.quality.kept} == {n: text for n, text, _ in rows}
 
 
+@pytest.mark.parametrize("own_percent, kept", [(6, False), (25, False), (45, True)])
+def test_pages_of_little_but_menus_are_rejected(spark, own_percent, kept):
+    rng = random.Random(9)
+    menu = made_up_lines(rng, 10)
+    own = [made_up_lines(rng, 1, round(100 * own_percent / (100 - own_percent)))[0] for _ in range(300)]
+    rows = [(n, "\n".join([*menu[:5], line, *menu[5:]]), "site") for n, line in enumerate(own)]
+    found = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r.doc_id: (r.quality.text, r.quality.kept) for r in line_quality.judged(found).collect()} == {n: (line, kept) for n, line in enumerate(own)}
+
+
 def test_all_repeated_lines_of_a_host_go(spark):
     rng = random.Random(7)
     menu, notice = made_up_lines(rng, 1, 11) + made_up_lines(rng, 1, 14)
@@ -175,6 +186,18 @@ def test_verdicts_do_not_depend_on_the_size_of_a_host(spark):
     assert {r.doc_id: r.quality.text for r in found} == {n: text.removesuffix("\nSubscribe to our letter") for n, text, _ in rows}
 
 
+def test_a_page_of_magics_is_scanned_once(spark, tmp_path):
+    """Made up for the test: payloads that repeat what starts a record, with and without header lines."""
+    for trap in (warc.MAGIC * 100_000, (warc.MAGIC + b"a: b\r\n") * 60_000, warc.MAGIC + b"a: " + b"b" * 1_000_000):
+        path = tmp_path / f"trap-{len(trap)}.warc"
+        record = warc.page_record("1", "http://trap", trap, None)
+        path.write_bytes(record * 2)
+        start = time.perf_counter()
+        exits = warc.range_exits(str(path), 2 * len(record), 0, 2 * len(record))
+        assert time.perf_counter() - start < 2
+        assert {0, len(record)} <= set(exits["offset"])
+
+
 def test_gradients_agree_with_differences():
     network = language.Network(["a", "b", "c"], size=4)
     for name in network.weights:
