@@ -8,8 +8,11 @@ with their marks, table cells in aligned columns, preformatted text as it is.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from html import unescape
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -46,7 +49,8 @@ CLOSES = {
 }
 # What may stand in a head; anything else ends it.
 IN_HEAD = {"base", "basefont", "bgsound", "link", "meta", "title", "style", "script", "noscript", "noframes", "template"}
-HIDDEN_STYLE = re.compile(r"(?i)(^|;)\s*(display\s*:\s*none|visibility\s*:\s*(hidden|collapse))")
+NOT_DISPLAYED = re.compile(r"(?i)(?:^|;)\s*display\s*:\s*none")
+VISIBILITY = re.compile(r"(?i)(?:^|;)\s*visibility\s*:\s*(visible|initial|hidden|collapse)")
 BLANKS = re.compile(r"[ \t\n\r\f]+")
 # Elements whose content is text up to their own end tag.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
@@ -61,15 +65,21 @@ DECLARATION = re.compile(r"<[^>]*+>")
 MARKUP = re.compile(r"<(?:/?([A-Za-z])|[!?]|/.)", re.DOTALL)
 MAX_DEPTH = 200
 MAX_COLUMN = 40
+# Rows or columns that a cell may span; beyond that only its alignment suffers.
+MAX_SPAN = 100
 
 
 class Element:
-    __slots__ = ("tag", "foreign", "shown", "attributes", "children")
+    """``shown`` is false if nothing in it is displayed; ``seen`` if its own text is visible, which its children inherit."""
 
-    def __init__(self, tag: str, attributes: dict[str, str], foreign: bool = False):
+    __slots__ = ("tag", "foreign", "shown", "seen", "attributes", "children")
+
+    def __init__(self, tag: str, attributes: dict[str, str], foreign: bool = False, seen: bool = True):
         self.tag, self.foreign, self.attributes, self.children = tag, foreign, attributes, []
         style = attributes.get("style", "")
-        self.shown = tag not in UNSEEN and not (foreign and tag in FOREIGN_UNSEEN) and "hidden" not in attributes and not HIDDEN_STYLE.search(style)
+        self.shown = tag not in UNSEEN and not (foreign and tag in FOREIGN_UNSEEN) and "hidden" not in attributes and not NOT_DISPLAYED.search(style)
+        said = VISIBILITY.findall(style) if style else []
+        self.seen = said[-1].lower() in {"visible", "initial"} if said else seen
 
 
 class TreeBuilder:
@@ -103,7 +113,8 @@ class TreeBuilder:
                 element, closed = self._start(tag, attributes, html.endswith("/>", token.end(3), place))
                 if tag in RAW and not closed:
                     end = re.compile(f"(?i)</{tag}(?=[{SPACE}/>])|\\Z").search(html, place).start()
-                    element.children.append(unescape(html[place:end]) if tag in {"textarea", "title"} else html[place:end])
+                    if element.seen:
+                        element.children.append(unescape(html[place:end]) if tag in {"textarea", "title"} else html[place:end])
                     place = end
         self._text(unescape(html[place:]))
 
@@ -132,14 +143,14 @@ class TreeBuilder:
         for name, value in ATTRIBUTES.findall(attributes):
             values.setdefault(name.lower(), unescape(value[1:-1] if value[:1] in {'"', "'"} else value))
         parent = self.open[-1]
-        element = Element(tag, values, tag in {"svg", "math"} or parent.foreign and parent.tag not in FOREIGN_HTML)
+        element = Element(tag, values, tag in {"svg", "math"} or parent.foreign and parent.tag not in FOREIGN_HTML, parent.seen)
         parent.children.append(element)
         if tag in VOID or slash and element.foreign:
             return element, True
         inner = element
         # The cells of a row are never flattened into it.
         if element.shown and tag not in RAW and len(self.open) >= MAX_DEPTH + (tag in {"td", "th"}):
-            inner = Element(tag, {}, element.foreign)
+            inner = Element(tag, {}, element.foreign, element.seen)
             inner.children = parent.children
         self.places.setdefault(tag, []).append(len(self.open))
         self.open.append(inner)
@@ -148,7 +159,7 @@ class TreeBuilder:
     def _text(self, text: str) -> None:
         if self.open[-1].tag == "head" and BLANKS.sub("", text):
             self._close({"head"}, set())
-        if text:
+        if text and self.open[-1].seen:
             self.open[-1].children.append(text)
 
 
@@ -197,7 +208,7 @@ def render(element: Element, page: Page, indent: int = 0, keep: bool = False) ->
         if tag == "br":
             page.breaks, page.gap = page.breaks + bool(page.parts), False
         elif tag == "img":
-            page.write(child.attributes.get("alt", ""), indent)
+            page.write(child.attributes.get("alt", "") if child.seen else "", indent)
         elif tag == "table":
             page.line(2)
             page.write("\n".join(table_lines(child)), indent, keep=True)
@@ -218,19 +229,49 @@ def render(element: Element, page: Page, indent: int = 0, keep: bool = False) ->
             render(child, page, indent, keep)
 
 
-def table_rows(element: Element) -> Iterator[list[str]]:
-    """Texts of the cells, row by row; what stands outside cells is a row of its own."""
+class Cell(NamedTuple):
+    text: str
+    columns: int = 1
+    rows: int = 1
+
+
+def _span(cell: Element, name: str) -> int:
+    value = cell.attributes.get(name, "").strip()
+    return max(1, min(int(value[:9]), MAX_SPAN)) if value.isdecimal() else 1
+
+
+def table_rows(element: Element) -> Iterator[list[Cell]]:
+    """The cells, row by row; what stands outside cells is a row of its own."""
     for child in element.children:
         if isinstance(child, str):
             if child.strip():
-                yield [BLANKS.sub(" ", child).strip()]
+                yield [Cell(BLANKS.sub(" ", child).strip())]
         elif child.shown and child.tag in {"thead", "tbody", "tfoot"}:
             yield from table_rows(child)
         elif child.shown and child.tag != "tr":
-            yield [cell_text(child)]
+            yield [Cell(cell_text(child))]
         elif child.shown:
             cells = [cell for cell in child.children if (cell.strip() if isinstance(cell, str) else cell.shown)]
-            yield [BLANKS.sub(" ", cell).strip() if isinstance(cell, str) else cell_text(cell) for cell in cells]
+            yield [
+                Cell(BLANKS.sub(" ", cell).strip()) if isinstance(cell, str) else Cell(cell_text(cell), _span(cell, "colspan"), _span(cell, "rowspan"))
+                for cell in cells
+            ]
+
+
+def placed_rows(table: Element) -> list[list[tuple[int, Cell]]]:
+    """Every row's cells with their columns, past those that cells of earlier rows reach into."""
+    out, reaching = [], []
+    for row in table_rows(table):
+        taken, column, placed = sorted(reaching), 0, []
+        for cell in row:
+            while taken and taken[0][0] < column + cell.columns:
+                column = max(column, taken.pop(0)[1])
+            placed.append((column, cell))
+            column += cell.columns
+        reaching = [(start, stop, left - 1) for start, stop, left in reaching if left > 1]
+        reaching += [(start, start + cell.columns, cell.rows - 1) for start, cell in placed if cell.rows > 1]
+        out.append(placed)
+    return out
 
 
 def cell_text(cell: Element) -> str:
@@ -240,13 +281,31 @@ def cell_text(cell: Element) -> str:
 
 
 def table_lines(table: Element) -> list[str]:
-    """Cells padded to the width of their column, up to MAX_COLUMN."""
-    rows = [row for row in table_rows(table) if any(row)]
-    widths: dict[int, int] = {}
+    """Cells padded to the width of their columns, up to MAX_COLUMN."""
+    rows = [row for row in placed_rows(table) if any(cell.text for _, cell in row)]
+    # Columns in which no cell starts take no room.
+    number = {column: place for place, column in enumerate(sorted({column for row in rows for column, _ in row}))}
+    starts = sorted(number)
+    rows = [[(number[column], bisect_left(starts, column + cell.columns), cell.text) for column, cell in row] for row in rows]
+    widths = [0] * len(starts)
+    for wide in (False, True):
+        for row in rows:
+            for start, stop, text in row[:-1]:
+                if (stop - start > 1) == wide:
+                    room = sum(widths[start : stop - 1]) + 2 * (stop - start - 1)
+                    widths[stop - 1] = max(widths[stop - 1], min(len(text), MAX_COLUMN) - room)
+    places = list(accumulate(widths, lambda place, width: place + width + 2, initial=0))
+    lines = []
     for row in rows:
-        for column, cell in enumerate(row[:-1]):
-            widths[column] = max(widths.get(column, 0), min(len(cell), MAX_COLUMN))
-    return ["  ".join(cell.ljust(widths.get(column, 0)) for column, cell in enumerate(row)).rstrip() for row in rows]
+        line, behind = "", 0
+        for start, _, text in row:
+            # After a cell that is too long, the rest of its row moves right.
+            line = line.ljust(places[start] + behind)
+            behind = len(line) - places[start]
+            line += text + "  "
+            behind = max(behind, 0)
+        lines.append(line.rstrip())
+    return lines
 
 
 def visible_text(html: str) -> str:

@@ -91,22 +91,36 @@ class Packer:
         return done
 
 
-def deal_steps(sequences: list[tuple[int, list[Piece]]], step_tokens: int = STEP_TOKENS) -> list[tuple[int, int]]:
-    """Each sequence's step group as (size, number within the size).
+class StepGroups:
+    """Deals sequences of one size each into groups of exactly ``step_tokens``.
 
-    Groups of one size hold as many sequences as make up ``step_tokens``; they
-    are dealt back and forth by falling attention cost (squares of the lengths).
+    A group's sequences are dealt back and forth by falling attention cost (squares
+    of the lengths). Those that fill no group yet wait for more.
     """
-    by_size = defaultdict(list)
-    for place, (size, pieces) in enumerate(sequences):
-        by_size[size].append((-sum(len(p.ids) ** 2 for p in pieces), place))
-    steps: list[tuple[int, int]] = [(0, 0)] * len(sequences)
-    for size, members in by_size.items():
-        groups = -(-len(members) * size // step_tokens)
-        for turn, (_, place) in enumerate(sorted(members)):
-            lap, seat = divmod(turn, groups)
-            steps[place] = (size, seat if lap % 2 == 0 else groups - 1 - seat)
-    return steps
+
+    def __init__(self, step_tokens: int = STEP_TOKENS):
+        self.step_tokens, self.groups = step_tokens, 0
+        self.waiting: dict[int, list[list[Piece]]] = defaultdict(list)
+
+    def deal(self, sequences: list[tuple[int, list[Piece]]], last: bool = False) -> list[tuple[int, int, list[Piece]]]:
+        """Finished sequences as (group, size, pieces); ``last`` closes a smaller group of each size."""
+        for size, pieces in sequences:
+            self.waiting[size].append(pieces)
+        out = []
+        for size, held in self.waiting.items():
+            each = max(1, self.step_tokens // size)
+            whole = len(held) // each
+            ready, held[:] = held[: whole * each], held[whole * each :]
+            ready.sort(key=lambda pieces: -sum(len(p.ids) ** 2 for p in pieces))
+            for turn, pieces in enumerate(ready):
+                lap, seat = divmod(turn, whole)
+                out.append((self.groups + (seat if lap % 2 == 0 else whole - 1 - seat), size, pieces))
+            self.groups += whole
+            if last and held:
+                out += [(self.groups, size, pieces) for pieces in held]
+                self.groups += 1
+                held.clear()
+        return out
 
 
 def pack_documents(
@@ -130,27 +144,24 @@ def pack_documents(
     def pack(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder = library_encoder(definition.value)
         packer, base = Packer(longest, shortest), TaskContext.get().partitionId() << 36
-        end, sequence, step_base = np.array([end_id], "<u4"), base, base
+        end, sequence, groups = np.array([end_id], "<u4"), base, StepGroups()
 
-        def rows(sequences) -> pd.DataFrame:
-            nonlocal sequence, step_base
-            steps = deal_steps(sequences)
-            number = {step: step_base + k for k, step in enumerate(sorted(set(steps)))}
+        def rows(last: bool = False) -> pd.DataFrame:
+            nonlocal sequence
             out = []
-            for (size, pieces), step in zip(sequences, steps, strict=True):
+            for group, size, pieces in groups.deal(packer.pack(last), last):
                 offset = 0
                 for p in pieces:
-                    out.append((p.doc, p.start, len(p.ids), p.ids.tobytes(), p.doc_tokens, sequence, offset, size, number[step]))
+                    out.append((p.doc, p.start, len(p.ids), p.ids.tobytes(), p.doc_tokens, sequence, offset, size, base + group))
                     offset += len(p.ids)
                 sequence += 1
-            step_base += len(number)
             return pd.DataFrame(out, columns=names)
 
         for batch in batches:
             for doc, whole in zip(batch[key].astype(object), batch["__text"], strict=True):
                 packer.add(None if pd.isna(doc) else doc, np.concatenate([np.frombuffer(encoder(whole), "<u4"), end]))
-            yield rows(packer.pack())
-        yield rows(packer.pack(last=True))
+            yield rows()
+        yield rows(last=True)
 
     names = [key, "start", "length", "token_ids", "doc_tokens", "sequence_id", "offset", "context_length", "step_id"]
     types = [documents.schema[key].dataType.simpleString(), "long", "long", "binary", *["long"] * 5]

@@ -271,6 +271,30 @@ def test_drawings_formulas_and_loose_cells_are_read():
     assert {html: html_text.visible_text(html) for html in pages} == pages
 
 
+def test_visibility_is_inherited_and_can_be_turned_on_again():
+    pages = {
+        "<div style='visibility:hidden'>no<p style='color:red; visibility: visible'>yes <b>too</b></p>no<img alt=no></div>": "yes too",
+        "<div style='display:none'>no<p style='visibility:visible'>no</p></div>a": "a", "<ul><li style='visibility:collapse'>no<li>b</ul>": "- b",
+        "<textarea style='visibility:hidden'>no</textarea>c": "c",
+        "<div style='visibility:hidden'><div style='visibility:visible'>" * 3_000 + "deep": "deep",
+    }
+    assert {html: html_text.visible_text(html) for html in pages} == pages
+
+
+def test_cells_that_span_columns_and_rows_stay_aligned():
+    head = "<tr><th colspan=2>Name<th>Age"
+    pages = {
+        f"<table>{head}<tr><td>Ada<td>Lovelace<td>36</table>": "Name           Age\nAda  Lovelace  36",
+        "<table><tr><td rowspan=2>both<td>one<td>x<tr><td>two<td>y<tr><td>c<td>d<td>z</table>": "both  one  x\n      two  y\nc     d    z",
+        "<table><tr><td colspan=2>much longer than both<td>x<tr><td>a<td>b<td>y</table>": "much longer than both  x\na  b                   y",
+        "<table><tr><td colspan=999999999999>a<td rowspan=x>b<tr><td>c<td colspan=0>d</table>": "a    b\nc  d",
+        "<table>" + "<tr><td rowspan=99 colspan=99>a" * 5_000 + "</table>": None,
+    }
+    found = {html: html_text.visible_text(html) for html in pages}
+    assert {html: text for html, text in found.items() if pages[html]} == {html: text for html, text in pages.items() if text}
+    assert found[list(pages)[-1]].count("a") == 5_000
+
+
 def test_broken_markup_never_stops_a_page():
     # Made up for the test: markup that is malformed or never ends.
     pages = {

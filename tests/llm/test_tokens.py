@@ -124,6 +124,10 @@ def test_packing_keeps_every_token_without_padding(spark, documents, nothing):
 def test_steps_hold_equal_tokens_and_cost():
     piece = packing.Piece(1, 0, np.zeros(64, np.uint32), 64)
     half = packing.Piece(2, 0, np.zeros(32, np.uint32), 32)
-    steps = packing.deal_steps([(64, [piece])] * 4 + [(64, [half, half])] * 4, step_tokens=256)
-    assert sorted(steps) == [(64, 0)] * 4 + [(64, 1)] * 4
-    assert [sorted(steps[:4]), sorted(steps[4:])] == [[(64, 0)] * 2 + [(64, 1)] * 2] * 2
+    groups = packing.StepGroups(step_tokens=256)
+    steps = groups.deal([(64, [piece])] * 4 + [(64, [half, half])] * 5)
+    assert sorted((group, size, len(pieces)) for group, size, pieces in steps) == [(0, 64, 1)] * 2 + [(0, 64, 2)] * 2 + [(1, 64, 1)] * 2 + [(1, 64, 2)] * 2
+    # The ninth sequence waits for three more; at the end it is a group of its own.
+    steps = groups.deal([(64, [piece])] * 4 + [(32, [half])])
+    assert [(group, size) for group, size, _ in steps] == [(2, 64)] * 4
+    assert sorted((group, size) for group, size, _ in groups.deal([], last=True)) == [(3, 64), (4, 32)]
