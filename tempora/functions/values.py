@@ -29,11 +29,6 @@ def mean_of_present(*cols: Column | str) -> Column:
     return F.try_divide(total, present)
 
 
-def difference_nulls_zero(a: Column | str, b: Column | str) -> Column:
-    """a - b with missing values taken as 0."""
-    return F.coalesce(_col(a), F.lit(0)) - F.coalesce(_col(b), F.lit(0))
-
-
 def per_hundred(x: Column | str, base: Column | str) -> Column:
     """x / base * 100; NULL when base is 0 or missing."""
     return F.try_divide(_col(x), _col(base)) * F.lit(100.0)
@@ -64,11 +59,6 @@ def sum_or_zero(c: Column | str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0))
 
 
-def count_where(cond: Column) -> Column:
-    """Aggregate: number of rows where ``cond`` is true."""
-    return F.count_if(F.coalesce(cond, F.lit(False)))
-
-
 def latest_non_null(value: Column | str, *order: Column | str) -> Column:
     """Aggregate: the non-null value with the greatest ``order``.
 
