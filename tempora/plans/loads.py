@@ -28,9 +28,10 @@ from tempora.sources.layers import UNITS_SCHEMA, LayerStore
 from tempora.sources.tables import BATCHED_FEEDS, read_table
 
 
-# Units written at once. Each unit's wide table is a small Spark job whose
-# time is mostly planning on the driver, so many run side by side.
-UNIT_PARALLELISM = 32
+# Wide tables written side by side, as each is a small Spark job whose time is
+# mostly planning on the driver, and the most units that one job writes.
+UNIT_PARALLELISM = 16
+UNITS_AT_ONCE = 1000
 
 
 def _counts(df: DataFrame, unit_col: str) -> dict[str, int]:
@@ -47,9 +48,9 @@ def register(
 
 
 # Wide layers come from long ones: each load first writes its long-form
-# layers partitioned by unit in one job per layer, then widens one unit at a
-# time from that unit's partition only, so a unit's wide table costs in
-# proportion to the unit, and the written long layer cuts the lineage.
+# layers partitioned by unit in one job per layer. Units whose series are the
+# same share a wide table and are written together, so the number of jobs
+# grows with the number of different column lists, not of units.
 
 
 def _series_and_counts(long: DataFrame, unit_col: str, key_col: str, name_col: str) -> tuple[dict, dict]:
@@ -75,9 +76,10 @@ class _WideSpec:
         self.series: dict[str, list[tuple[str, str]]] = {}
         self.written: DataFrame | None = None
 
-    def columns(self, rows: DataFrame, series: list[tuple[str, str]]) -> DataFrame:
-        wide = to_wide(rows, self.index, self.key, self.value, [key for key, _ in series])
-        return wide.toDF(*self.index, *column_names(series, self.index))
+    def columns(self, rows: DataFrame, unit_col: str, series: list[tuple[str, str]]) -> DataFrame:
+        index = [unit_col, *self.index]
+        wide = to_wide(rows, index, self.key, self.value, [key for key, _ in series])
+        return wide.toDF(*index, *column_names(series, index))
 
 
 def _load_wide(
@@ -90,8 +92,8 @@ def _load_wide(
     parallelism: int,
     extra_counts: dict[str, dict[str, int]] | None = None,
 ) -> None:
-    """Write each spec's long layer, then each unit's wide tables, and commit
-    every unit with its row counts (plus ``extra_counts``) once written."""
+    """Write each spec's long layer, then the wide tables of units with equal
+    columns, and commit these with their row counts (plus ``extra_counts``)."""
     extra_counts = extra_counts or {}
     for spec in specs:
         long_layer = f"{spec.layer}_long"
@@ -100,20 +102,26 @@ def _load_wide(
         spec.written = store.write_partitioned(spec.long, long_layer, feed, unit_col)
         spec.counts, spec.series = _series_and_counts(spec.written.where(F.col(unit_col).isin(todo)), unit_col, spec.key, spec.label)
 
-    def write(unit: str) -> dict:
-        if unit in quarantined:
-            return {**{s.name: 0 for s in specs}, **{k: 0 for k in extra_counts}, "quarantined": True}
-        report = {k: c.get(unit, 0) for k, c in extra_counts.items()}
-        for spec in specs:
-            n = spec.counts.get(unit, 0)
-            report[spec.name] = n
-            if not n:
-                continue
-            rows = spec.written.where(F.col(unit_col) == unit).drop(unit_col)
-            store.write_unit(spec.widen(rows, spec.series.get(unit, [])), spec.layer, feed, unit)
-        return report
+    groups: dict[tuple, list[str]] = {}
+    for unit in todo:
+        columns = () if unit in quarantined else tuple(tuple(spec.series.get(unit, ())) for spec in specs)
+        groups.setdefault(columns, []).append(unit)
 
-    store.run_units(feed, todo, write, parallelism)
+    def write(group: tuple[tuple, list[str]]) -> list[dict]:
+        columns, units = group
+        if not columns:
+            return [{"unit": unit, **{s.name: 0 for s in specs}, **{k: 0 for k in extra_counts}, "quarantined": True} for unit in units]
+        tables = {}
+        for spec, series in zip(specs, columns, strict=True):
+            if any(spec.counts.get(unit) for unit in units):
+                rows = spec.written.where(F.col(unit_col).isin(units))
+                wide = spec.widen(rows, unit_col, list(series)).repartition(unit_col).sortWithinPartitions(unit_col, *spec.index)
+                tables[f"{spec.layer}_table"] = store.write_wide(wide, spec.layer, feed, unit_col)
+        counts = {spec.name: spec.counts for spec in specs} | extra_counts
+        return [{"unit": unit, **{name: found.get(unit, 0) for name, found in counts.items()}, **tables} for unit in units]
+
+    parts = [(columns, units[n : n + UNITS_AT_ONCE]) for columns, units in groups.items() for n in range(0, len(units), UNITS_AT_ONCE)]
+    store.run_groups(feed, parts, write, parallelism)
 
 
 # Economic series.
@@ -237,7 +245,7 @@ def load_weather_rows(
     n_clean = _counts(cleaned.where(F.col("batch").isin(todo)), "batch")
     spec = _WideSpec(
         "monthly_rows", weather.monthly_stats(rows), "transformed", ["date"], "indicator", "avg_value",
-        widen=lambda df, series: weather.wide_monthly_stats(df, [key for key, _ in series]).orderBy("Date"),
+        widen=lambda rows, _, series: weather.wide_monthly_stats(rows, [key for key, _ in series]),
     )
     _load_wide(store, feed, "batch", todo, [spec], set(), parallelism, {"cleaned_rows": n_clean})
     register(store, "weather_cleaned", "cleaned", feed)

@@ -3,9 +3,9 @@
 A store has one root folder holding, per feed:
 
 * ``raw/<feed>``: rows landed from outside, a folder per run and batch;
-* ``cleaned/<feed>`` and ``transformed/<feed>``: the written layers, one
-  sub-folder per unit of work (a batch or a file), or a table partitioned
-  by ``batch`` for long-form layers;
+* ``cleaned/<feed>`` and ``transformed/<feed>``: the written layers, tables
+  partitioned by unit of work (a batch or a file); a wide layer has one table
+  per list of columns;
 * ``quarantine/<feed>/<run>``: rows or units a job refused;
 * ``versions/<name>/<id>``: whole tables rebuilt now and then, such as
   dictionaries; a version is never changed;
@@ -23,7 +23,6 @@ from __future__ import annotations
 import copy
 import datetime as dt
 import hashlib
-import re
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -47,11 +46,8 @@ MANIFEST_SCHEMA = T.StructType(
 UNITS_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructField("unit", T.StringType())])
 
 
-def unit_folder(unit: str) -> str:
-    """A folder name for a unit: readable prefix plus a hash of the full name."""
-    readable = re.sub(r"[^A-Za-z0-9_.-]+", "_", unit)[-60:].strip("_.") or "unit"
-    digest = hashlib.sha256(unit.encode("utf-8")).hexdigest()
-    return f"{readable}-{digest}"
+def _digest(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
 
 
 class LayerStore:
@@ -74,9 +70,6 @@ class LayerStore:
     def layer_path(self, layer: str, feed: str) -> str:
         return f"{self.root}/{layer}/{feed}"
 
-    def unit_path(self, layer: str, feed: str, unit: str) -> str:
-        return f"{self.layer_path(layer, feed)}/{unit_folder(unit)}"
-
     @property
     def manifest_path(self) -> str:
         return f"{self.root}/_manifest"
@@ -130,20 +123,29 @@ class LayerStore:
         fields = [T.StructField(f.name, T.StringType()) if f.name == unit_col else f for f in df.schema]
         df = self.read_path(self.layer_path(layer, feed), T.StructType(fields))
         # A unit that was loaded again without any rows may have some of an earlier load.
-        filled = (F.size("counts") == 0) | F.exists(F.map_values("counts"), lambda rows: rows > 0)
+        rows = F.map_filter("counts", lambda name, _: ~name.endswith("_table"))
+        filled = (F.size(rows) == 0) | F.exists(F.map_values(rows), lambda n: n > 0)
         done = self.latest(committed_as or feed).where(filled).select(F.col("unit").alias(unit_col))
         return df.join(done, unit_col, "left_semi")
 
     def read_unit(self, layer: str, feed: str, unit: str) -> DataFrame | None:
-        return self.read_path(self.unit_path(layer, feed, unit))
+        """One unit's rows of a wide layer, with that unit's columns; None if it has none there."""
+        entry = self.latest(feed).where(F.col("unit") == unit).first()
+        table = entry and entry.counts.get(f"{layer}_table")
+        return self.read_path(f"{self.layer_path(layer, feed)}/{table}/unit={_digest(unit)}") if table else None
 
     # Writing.
 
-    def write_unit(self, df: DataFrame, layer: str, feed: str, unit: str) -> None:
-        """Overwrite one unit's folder of a layer."""
-        df.write.mode("overwrite").format(self.fmt).option("header", "true").save(
-            self.unit_path(layer, feed, unit)
-        )
+    def write_wide(self, df: DataFrame, layer: str, feed: str, unit_col: str) -> int:
+        """Overwrite the units of ``df`` in the wide table that has its columns; returns the table's number.
+
+        Units with other columns lie in other tables. Manifest entries tell in which.
+        """
+        table = int(_digest("\n".join(df.columns))[:15], 16)
+        rows = df.withColumn("unit", F.sha2(unit_col, 256)).drop(unit_col)
+        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
+        writer.partitionBy("unit").format(self.fmt).save(f"{self.layer_path(layer, feed)}/{table}")
+        return table
 
     def write_partitioned(self, df: DataFrame, layer: str, feed: str, unit_col: str = "batch") -> DataFrame:
         """Overwrite the partitions of ``unit_col`` present in ``df`` only.
@@ -247,27 +249,20 @@ class LayerStore:
             cols.append(F.col("quarantined"))
         return m.select(*cols)
 
-    def run_units(
-        self,
-        feed: str,
-        units: list[str],
-        write: Callable[[str], dict],
-        parallelism: int = 8,
-    ) -> None:
-        """Write and commit each unit; ``write(unit)`` returns its report.
+    def run_groups(self, feed: str, groups: list, write: Callable[..., list[dict]], parallelism: int = 8) -> None:
+        """Write and commit groups of units; ``write(group)`` returns the report of each unit.
 
-        Units are independent, so several are written at once; each is
+        Groups are independent, so several are written at once; each is
         committed as soon as its own writes have finished.
         """
 
-        def one(unit: str) -> None:
-            rep = write(unit)
-            self.commit(feed, [{"unit": unit, **rep}])
+        def one(group) -> None:
+            self.commit(feed, write(group))
 
-        if parallelism <= 1 or len(units) <= 1:
-            for u in units:
-                one(u)
+        if parallelism <= 1:
+            for group in groups:
+                one(group)
             return
         with ThreadPoolExecutor(max_workers=parallelism) as pool:
-            for fut in [pool.submit(one, u) for u in units]:
-                fut.result()
+            for done in [pool.submit(one, group) for group in groups]:
+                done.result()

@@ -19,34 +19,33 @@ def test_pending_units_from_manifest(spark):
     assert store.pending("feed", units, "batch") == ["b2"]
 
 
-def test_economic_load_rerun_and_resume(spark, sf001):
-    root = work_dir(spark, "test-econ")
-    first = LayerStore(spark, root)
-    calls = []
-    original = first.write_unit
-
-    def failing_write(df, layer, feed, unit):
-        calls.append(unit)
-        if len(calls) > 6:
+def test_economic_load_rerun_and_resume(spark):
+    """Made up for the test: 30 batches, of which every third lacks one of the series."""
+    root, day = work_dir(spark, "test-econ"), dt.date(2021, 3, 1)
+    rows = [(f"b{n:02}", series, day, float(n)) for n in range(30) for series in "ABC"[: 3 - (n % 3 == 0)]]
+    spark.createDataFrame(rows, "batch string, series_id string, obs_date date, value double").write.parquet(f"{root}/econ_observations.parquet")
+    spark.createDataFrame([("series", "A", "Alpha")], "namespace string, code string, label string").write.parquet(f"{root}/code_labels.parquet")
+    first = LayerStore(spark, f"{root}/store")
+    calls, original = [], LayerStore.write_wide
+
+    def failing_write(self, df, layer, *args):
+        calls.append(layer)
+        if len(calls) > 3:
             raise RuntimeError("stopped")
-        original(df, layer, feed, unit)
+        return original(self, df, layer, *args)
 
-    first.write_unit = failing_write
-    with pytest.raises(RuntimeError):
-        loads.load_economic(spark, sf001, first, parallelism=1)
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(LayerStore, "write_wide", failing_write)
+        loads.load_economic(spark, root, first, parallelism=1)
     done_before = {r.unit for r in first.committed("econ_observations").collect()}
-    assert 0 < len(done_before) < 20
-
-    second = LayerStore(spark, root)
-    report = {r.batch: r for r in loads.load_economic(spark, sf001, second).collect()}
-    assert not (set(report) & done_before)
-    committed = second.manifest().where(F.col("feed") == "econ_observations")
-    assert committed.count() == committed.select("unit").distinct().count()
-    batches = read_table(spark, sf001, "econ_observations").select("batch").distinct().count()
-    assert committed.count() == batches
-
-    third = LayerStore(spark, root)
-    assert loads.load_economic(spark, sf001, third).count() == 0
+    assert done_before == {f"b{n:02}" for n in range(0, 30, 3)}
+
+    second = LayerStore(spark, first.root)
+    report = {r.batch for r in loads.load_economic(spark, root, second).collect()}
+    assert report == {f"b{n:02}" for n in range(30)} - done_before
+    assert second.manifest().count() == 30 and loads.load_economic(spark, root, second).count() == 0
+    assert second.read_unit("transformed", "econ_observations", "b03").collect() == [(day, 3.0, 3.0)]
+    assert second.read_unit("transformed", "econ_observations", "b04").columns == ["obs_date", "Alpha", "B", "C"]
 
 
 def test_market_load_counts_match_jobs(spark, sf001):
