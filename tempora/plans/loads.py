@@ -315,7 +315,7 @@ def load_forecast(spark: SparkSession, raw_root: str, store: LayerStore) -> Data
         }
         for name, df in (("forecast_monthly", monthly), ("forecast_quarterly", quarterly)):
             store.write_partitioned(cleaned[name], "cleaned", name, "file_key")
-            store.write_partitioned(df.repartition("file_key").sortWithinPartitions("date"), "transformed", name, "file_key")
+            store.write_partitioned(df, "transformed", name, "file_key", ["date"])
         n_rows = _counts(monthly.select("file_path").unionByName(quarterly.select("file_path")), "file_path")
         store.commit(
             feed,

@@ -24,7 +24,7 @@ import copy
 import datetime as dt
 import hashlib
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -147,14 +147,20 @@ class LayerStore:
         writer.partitionBy("unit").format(self.fmt).save(f"{self.layer_path(layer, feed)}/{table}")
         return table
 
-    def write_partitioned(self, df: DataFrame, layer: str, feed: str, unit_col: str = "batch") -> DataFrame:
-        """Overwrite the partitions of ``unit_col`` present in ``df`` only.
+    def write_partitioned(self, df: DataFrame, layer: str, feed: str, unit_col: str = "batch", order: Sequence[str] = ()) -> DataFrame:
+        """Overwrite the partitions of ``unit_col`` present in ``df`` only, each file sorted by ``order``.
+
+        Rows are brought together by unit first, large units over several tasks,
+        so a unit has few files however many tasks computed it.
 
         Returns the whole layer with the columns and types of ``df``, without
         rows if nothing was ever written.
         """
+        rows = df.hint("rebalance", unit_col)
+        if order:
+            rows = rows.sortWithinPartitions(unit_col, *order)
         (
-            df.write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .option("header", "true")
             .partitionBy(unit_col)
@@ -170,7 +176,7 @@ class LayerStore:
         unit when it is committed, so readers see either the one or the other.
         """
         path = self.layer_path("raw", feed)
-        df.withColumn("run_id", F.lit(self.run_id)).write.mode("append").partitionBy("run_id", unit_col).parquet(path)
+        df.hint("rebalance", unit_col).withColumn("run_id", F.lit(self.run_id)).write.mode("append").partitionBy("run_id", unit_col).parquet(path)
         landed = self.spark.read.schema(df.withColumn("run_id", F.lit("")).schema).parquet(path).where(F.col("run_id") == self.run_id)
         counts = {unit: n for unit, n in landed.groupBy(unit_col).count().collect()}
         self.commit(f"raw/{feed}", [{"unit": unit, "rows": counts.get(unit, 0)} for unit in units])
