@@ -69,14 +69,14 @@ def leading(rows: DataFrame) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1)))
         return rows.select("indicator", "months", "series_values", F.pmod(F.hash("indicator"), F.lit(own_blocks)).alias(own), every.alias(other))
 
-    def compare(targets: pd.DataFrame, others: pd.DataFrame) -> pd.DataFrame:
-        found = list(_pairs(targets, others))
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        found = list(_pairs(rows[rows["later"]], rows[~rows["later"]]))
         return pd.concat(found) if found else pd.DataFrame(columns=["target", "indicator", "lag", "months", "correlation"])
 
-    targets = side(series.where("target"), "target_block", "other_block", blocks[1], blocks[0])
-    others = side(series, "other_block", "target_block", blocks[0], blocks[1])
     keys = ["target_block", "other_block"]
-    return targets.groupBy(*keys).cogroup(others.groupBy(*keys)).applyInPandas(compare, SCHEMA)
+    targets = side(series.where("target"), "target_block", "other_block", blocks[1], blocks[0]).withColumn("later", F.lit(True))
+    others = side(series, "other_block", "target_block", blocks[0], blocks[1]).withColumn("later", F.lit(False))
+    return targets.unionByName(others).groupBy(*keys).applyInPandas(compare, SCHEMA)
 
 
 def _pairs(targets: pd.DataFrame, others: pd.DataFrame) -> Iterator[pd.DataFrame]:
