@@ -165,11 +165,10 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "
                         "bucket": keys.reshape(-1),
                         "node": few["node"].repeat(copies).to_numpy(),
                         "weight": few["weight"].repeat(copies).to_numpy(),
-                        "keys": np.repeat(np.array([k.tobytes() for k in keys], object), copies),
                         "raw": np.repeat(np.array([v.tobytes() for v in raw], object), copies),
                     })
 
-    schema = "width int, table int, bucket long, node long, weight long, keys binary, raw binary"
+    schema = "width int, table int, bucket long, node long, weight long, raw binary"
     bucket = ["width", "table", "bucket"]
     group = [*bucket, "low", "high"]
     entries = classes.select("width", "node", "weight", "vector").mapInPandas(hashed, schema)
@@ -182,7 +181,7 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "
                 # Rows of one width are neighbours, so their groups stay whole.
                 ends = all_ends[part.index] - part.index[0]
                 unit = unit_rows(np.frombuffer(b"".join(part["raw"]), number).reshape(-1, width))
-                keys = np.frombuffer(b"".join(part["keys"]), np.int64).reshape(len(part), plans[width][0], -1)
+                hashed_at, keys = np.full(len(part), -1), np.zeros((0, plans[width][0], plans[width][1] + 1), np.int64)
                 block, low, high, table, number_, weight, node = (
                     part[c].to_numpy() for c in ("block", "low", "high", "table", "bucket", "weight", "node")
                 )
@@ -190,7 +189,13 @@ def near_duplicate_vectors(vectors: DataFrame, cosine: float = 0.9, key: str = "
                 for a, b in close_pairs(unit, ends, cosine):
                     own = (low[a] == high[a]) | (block[a] != block[b])
                     a, b = a[own], b[own]
-                    first = first_meeting(keys[a], keys[b], table[a], number_[a])
+                    # Few rows have a partner, so only theirs are hashed again; sending all would dwarf the vectors.
+                    new = np.unique(np.concatenate([a, b]))
+                    new = new[hashed_at[new] < 0]
+                    if len(new):
+                        hashed_at[new] = len(keys) + np.arange(len(new))
+                        keys = np.concatenate([keys, *(probes(unit[new[n : n + 500]], *plans[width]) for n in range(0, len(new), 500))])
+                    first = first_meeting(keys[hashed_at[a]], keys[hashed_at[b]], table[a], number_[a])
                     np.add.at(links, a[first], weight[b[first]])
                     np.add.at(links, b[first], weight[a[first]])
                     left.append(a)

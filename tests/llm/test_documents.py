@@ -106,6 +106,18 @@ def test_vectors_are_linked_by_cosine(spark, monkeypatch, bucket_rows):
     assert [(found[n].n_links, found[n].component_id) for n in range(len(rows))] == list(zip(degree, expected, strict=True))
 
 
+@pytest.mark.parametrize("total", [2_000, 1_000_000])
+def test_pairs_at_the_cosine_limit_share_a_bucket(total):
+    """At least 0.99 of random pairs at cosine 0.9 meet, with the tables planned for few and for many vectors."""
+    rng = np.random.default_rng(11)
+    left, other = rng.normal(size=(2, 1_500, 64))
+    left = vector_dedup.unit_rows(left)
+    other = vector_dedup.unit_rows(other - (other * left).sum(1, keepdims=True) * left)
+    plan = vector_dedup.plan_tables(64, total, 0.9)
+    met = vector_dedup.shares_bucket(*(vector_dedup.probes(side, *plan) for side in (left, 0.9 * left + 0.19**0.5 * other)))
+    assert met.any(1).mean() >= 0.99
+
+
 def test_quality_metrics_of_small_texts():
     assert line_quality.text_metrics("") == (0, 0, 0, 0, 0)
     assert line_quality.text_metrics("a b\n\na b\n \n#é c") == (6, 7, 1, 1, 0)
