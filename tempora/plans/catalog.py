@@ -54,7 +54,7 @@ OUTPUTS: dict[str, tuple[Callable[[SparkSession, str], DataFrame], Layer]] = {
 }
 
 
-def _create(spark: SparkSession, table: str, schema: T.StructType, path: str, partition: str | None = None) -> None:
+def create_table(spark: SparkSession, table: str, schema: T.StructType, path: str, partition: str | None = None) -> None:
     """Point ``table`` at a folder; an existing table stays if it has the same columns and folder."""
     if spark.catalog.tableExists(table):
         place = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()
@@ -63,11 +63,15 @@ def _create(spark: SparkSession, table: str, schema: T.StructType, path: str, pa
             return
         # The table is external: its files stay.
         spark.sql(f"DROP TABLE {table}")
-    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-    dealt = f"PARTITIONED BY (`{partition}`)" if partition else ""
+    columns = ", ".join(f"{_quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+    dealt = f"PARTITIONED BY ({_quoted(partition)})" if partition else ""
     spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {dealt} LOCATION {_text(path)}")
 
 
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
@@ -79,7 +83,7 @@ def publish_layer(store: LayerStore, table: str, place: Layer, schema: T.StructT
     found = rows.schema if rows is not None else schema
     # Partition columns come last, as text also where they look like dates or numbers.
     fields = [f for f in found if f.name != partition] + [T.StructField(partition, T.StringType())]
-    _create(store.spark, table, T.StructType(fields), store.layer_path(place.layer, place.feed), partition)
+    create_table(store.spark, table, T.StructType(fields), store.layer_path(place.layer, place.feed), partition)
     if rows is None:
         return
     names = sorted(row[0] for row in rows.select(partition).distinct().collect())
@@ -98,9 +102,9 @@ def publish_tables(spark: SparkSession, raw_root: str, store: LayerStore, databa
     newest = store.latest("search_interest").orderBy(F.desc("committed_at")).first()
     for name, layer in pooled.items():
         path = f"{store.layer_path(layer, 'search_interest')}/{newest.run_id}"
-        _create(spark, f"{database}.{name}", store.read_path(path, fmt="parquet").schema, path)
+        create_table(spark, f"{database}.{name}", store.read_path(path, fmt="parquet").schema, path)
     current = store.current_version("indicator_panel")
-    _create(spark, f"{database}.monthly_indicator_panel", current.schema, store.version_path("indicator_panel"))
+    create_table(spark, f"{database}.monthly_indicator_panel", current.schema, store.version_path("indicator_panel"))
     return [*OUTPUTS, *pooled, "monthly_indicator_panel"]
 
 

@@ -9,7 +9,7 @@ Station ids are text on both sides of every join, so leading zeros matter.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tempora.functions.dates import months_before
@@ -168,6 +168,36 @@ def current_readings(readings: DataFrame) -> DataFrame:
     return best.select("station_id", "time", *[F.col(f"__best.{c}").alias(c) for c in ["batch", *READING_COLUMNS]])
 
 
+def anomalies(readings: DataFrame, stations: DataFrame, labels: DataFrame) -> DataFrame:
+    """How far each region's weather departed from normal for the time of year.
+
+    A station's normal is its mean over all years of a calendar month; values of
+    a single year give none. A region's value and normal are means over the
+    stations that have both, so a station that comes or goes shifts neither
+    against the other.
+    """
+    season = Window.partitionBy("station_id", F.month("time"))
+    year = F.year("time")
+    cells = []
+    for name in STAT_INDICATORS:
+        value = F.when(~F.isnan(name) & (F.abs(name) != float("inf")), F.col(name))
+        present = F.when(value.isNotNull(), year)
+        normal = F.when(F.min(present).over(season) < F.max(present).over(season), F.avg(value).over(season))
+        cells.append(F.struct(F.lit(name).alias("indicator"), value.alias("value"), normal.alias("normal")))
+    seasonal = current_readings(readings).select("station_id", F.col("time").alias("date"), F.array(*cells).alias("cells"))
+    by_station = seasonal.select("station_id", "date", F.inline("cells"))
+    regions = station_info(stations, labels).where(F.col("region_name").isNotNull())
+    regions = regions.select("station_id", F.col("region_name").alias("region")).distinct()
+    means = (
+        by_station.where(F.col("value").isNotNull() & F.col("normal").isNotNull())
+        .join(regions, "station_id")
+        .groupBy("region", "date", "indicator")
+        .agg(F.count(F.lit(1)).alias("stations"), F.avg("value").alias("value"), F.avg("normal").alias("normal"))
+    )
+    # Means of one-decimal readings often end in an exact half, which the order of summing must not decide.
+    return means.withColumn("anomaly", F.round(F.round(F.col("value") - F.col("normal"), 10), 6))
+
+
 # Jobs over a folder of raw tables.
 
 
@@ -195,6 +225,14 @@ def weather_cleaned(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def weather_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return anomalies(
+        read_table(spark, root, "weather_readings"),
+        read_table(spark, root, "weather_stations"),
+        read_table(spark, root, "code_labels"),
+    )
+
+
 def weather_region_stats(spark: SparkSession, root: str) -> DataFrame:
     return region_stats(weather_cleaned(spark, root))
 
@@ -324,3 +362,19 @@ SELECT strftime(w.hi, '%Y-%m-%d') AS batch, r.* EXCLUDE (batch)
 FROM ({CURRENT_READINGS_SQL}) r JOIN w ON r.time BETWEEN w.lo AND w.hi
 WHERE r.station_id IN (SELECT station_id FROM weather_stations)
 """
+
+# NaN and infinite readings are no values, so they are taken out before any mean.
+ANOMALIES_SQL = f"""
+WITH cells AS (
+  SELECT * FROM (UNPIVOT (SELECT station_id, time AS date, {", ".join(STAT_INDICATORS)} FROM ({CURRENT_READINGS_SQL}))
+                 ON {", ".join(STAT_INDICATORS)} INTO NAME indicator VALUE value) WHERE isfinite(value)),
+normals AS (
+  SELECT station_id, indicator, month(date) AS month, avg(value) AS normal FROM cells
+  GROUP BY ALL HAVING count(DISTINCT year(date)) > 1),
+regions AS (SELECT DISTINCT station_id, region_name AS region FROM ({STATION_INFO_SQL}) WHERE region_name IS NOT NULL)
+SELECT r.region, c.date, c.indicator, count(*) AS stations, avg(c.value) AS value, avg(n.normal) AS normal,
+       round(round(avg(c.value) - avg(n.normal), 10), 6) AS anomaly
+FROM cells c JOIN normals n ON n.station_id = c.station_id AND n.indicator = c.indicator AND n.month = month(c.date)
+JOIN regions r ON r.station_id = c.station_id
+GROUP BY r.region, c.date, c.indicator
+"""
