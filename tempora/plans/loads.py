@@ -30,7 +30,7 @@ from tempora.sources.tables import BATCHED_FEEDS, read_table
 
 # Wide tables written side by side, as each is a small Spark job whose time is
 # mostly planning on the driver, and the most units that one job writes.
-UNIT_PARALLELISM = 16
+UNIT_PARALLELISM = 6
 UNITS_AT_ONCE = 1000
 
 
