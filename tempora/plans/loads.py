@@ -24,7 +24,7 @@ from tempora.functions.values import sum_or_zero
 from tempora.operators.reshape import column_names, to_wide
 from tempora.plans import economic, forecast, industry, market, pandemic, panel, search, weather, web
 from tempora.session import work_dir
-from tempora.sources.layers import UNITS_SCHEMA, LayerStore
+from tempora.sources.layers import FILES, UNITS_SCHEMA, LayerStore, file_marks
 from tempora.sources.tables import BATCHED_FEEDS, read_table
 
 
@@ -38,6 +38,10 @@ def _counts(df: DataFrame, unit_col: str) -> dict[str, int]:
     return {r[0]: r[1] for r in df.groupBy(unit_col).count().collect()}
 
 
+def _marks(marks: DataFrame, units: list[str]) -> dict[str, int]:
+    return {r.unit: r.mark for r in marks.where(F.col("unit").isin(units)).collect()}
+
+
 def register(
     store: LayerStore, name: str, layer: str, feed: str, unit_col: str = "batch", committed_as: str | None = None
 ) -> None:
@@ -91,10 +95,13 @@ def _load_wide(
     quarantined: set[str],
     parallelism: int,
     extra_counts: dict[str, dict[str, int]] | None = None,
+    marks: dict[str, int] | None = None,
 ) -> None:
     """Write each spec's long layer, then the wide tables of units with equal
-    columns, and commit these with their row counts (plus ``extra_counts``)."""
+    columns, and commit these with their row counts (plus ``extra_counts``) and
+    the marks of the files they were made from."""
     extra_counts = extra_counts or {}
+    files = {unit: {FILES: mark} for unit, mark in (marks or {}).items()}
     for spec in specs:
         long_layer = f"{spec.layer}_long"
         # Read once: the folder is listed here, and every unit below prunes
@@ -110,7 +117,7 @@ def _load_wide(
     def write(group: tuple[tuple, list[str]]) -> list[dict]:
         columns, units = group
         if not columns:
-            return [{"unit": unit, **{s.name: 0 for s in specs}, **{k: 0 for k in extra_counts}, "quarantined": True} for unit in units]
+            return [{"unit": unit, **{s.name: 0 for s in specs}, **{k: 0 for k in extra_counts}, **files.get(unit, {}), "quarantined": True} for unit in units]
         tables = {}
         for spec, series in zip(specs, columns, strict=True):
             if any(spec.counts.get(unit) for unit in units):
@@ -118,7 +125,7 @@ def _load_wide(
                 wide = spec.widen(rows, unit_col, list(series)).repartition(unit_col).sortWithinPartitions(unit_col, *spec.index)
                 tables[f"{spec.layer}_table"] = store.write_wide(wide, spec.layer, feed, unit_col)
         counts = {spec.name: spec.counts for spec in specs} | extra_counts
-        return [{"unit": unit, **{name: found.get(unit, 0) for name, found in counts.items()}, **tables} for unit in units]
+        return [{"unit": unit, **{name: found.get(unit, 0) for name, found in counts.items()}, **tables, **files.get(unit, {})} for unit in units]
 
     parts = [(columns, units[n : n + UNITS_AT_ONCE]) for columns, units in groups.items() for n in range(0, len(units), UNITS_AT_ONCE)]
     store.run_groups(feed, parts, write, parallelism)
@@ -134,23 +141,34 @@ def economic_layers(rows: DataFrame, labels: DataFrame) -> list[_WideSpec]:
     ]
 
 
+def series_file_marks(obs: DataFrame) -> DataFrame:
+    """Marks of the economic batches, which hold one file per series."""
+    return file_marks(obs, "batch", "series_id")
+
+
 def load_economic(
-    spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM, observations: DataFrame | None = None
+    spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM,
+    observations: DataFrame | None = None, batches: list[str] | None = None,
 ) -> DataFrame:
-    """Load pending batches of the raw table, or of ``observations`` if they come from elsewhere."""
+    """Load pending batches of the raw table, or of ``observations`` if they come from elsewhere.
+
+    ``batches`` names the batches to load instead, again if need be.
+    """
     feed, store = "econ_observations", store.new_run()
     obs = observations if observations is not None else read_table(spark, raw_root, feed)
     labels = read_table(spark, raw_root, "code_labels")
-    todo = store.pending(feed, obs, "batch")
+    todo = store.pending(feed, obs, "batch") if batches is None else batches
     report = partial(store.report, feed, "batch", ["cleaned_rows", "labelled_rows"], True)
     if not todo:
         return report()
+    # Taken before the rows are read: a file that comes in between is found as new later.
+    marks = _marks(series_file_marks(obs), todo)
     rows = obs.where(F.col("batch").isin(todo))
     bad_cells = economic.series_cells(rows).where(F.col("distinct_values") > 1)
     bad = {r[0] for r in bad_cells.select("batch").distinct().collect()}
     if bad:
         store.write_quarantine(bad_cells, feed)
-    _load_wide(store, feed, "batch", todo, economic_layers(rows, labels), bad, parallelism)
+    _load_wide(store, feed, "batch", todo, economic_layers(rows, labels), bad, parallelism, marks=marks)
     register(store, "economic_cleaned", "cleaned_long", feed)
     register(store, "economic_labelled", "transformed_long", feed)
     return report()
@@ -191,16 +209,30 @@ def load_market(
 # Pandemic.
 
 
+PANDEMIC_TABLES = ("case_reports", "vaccine_reports", "risk_metrics")
+
+
+def pandemic_files(cases: DataFrame, vaccines: DataFrame) -> DataFrame:
+    """``batch`` and ``file`` of the pandemic uploads: one for cases, one for vaccines."""
+    return cases.select("batch", F.lit("cases").alias("file")).unionByName(vaccines.select("batch", F.lit("vaccines").alias("file")))
+
+
 def load_pandemic(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFrame:
+    return load_pandemic_rows(*(read_table(spark, raw_root, name, with_position=True) for name in PANDEMIC_TABLES), store)
+
+
+def load_pandemic_rows(
+    cases: DataFrame, vaccines: DataFrame, risk: DataFrame, store: LayerStore, batches: list[str] | None = None
+) -> DataFrame:
+    """Load the pending batches, or those in ``batches`` instead, again if need be."""
     feed, store = "pandemic", store.new_run()
-    cases = read_table(spark, raw_root, "case_reports", with_position=True)
-    vaccines = read_table(spark, raw_root, "vaccine_reports", with_position=True)
-    risk = read_table(spark, raw_root, "risk_metrics", with_position=True)
-    units = cases.select("batch").unionByName(vaccines.select("batch"))
-    todo = store.pending(feed, units, "batch")
+    files = pandemic_files(cases, vaccines)
+    todo = store.pending(feed, files, "batch") if batches is None else batches
     report = partial(store.report, feed, "batch", ["cleaned_rows", "monthly_rows"], False)
     if not todo:
         return report()
+    # Taken before the rows are read: a file that comes in between is found as new later.
+    marks = _marks(file_marks(files, "batch", "file"), todo)
     c = cases.where(F.col("batch").isin(todo))
     v = vaccines.where(F.col("batch").isin(todo))
     bad_dates = pandemic.quarantined_rows(c, v)
@@ -213,7 +245,7 @@ def load_pandemic(spark: SparkSession, raw_root: str, store: LayerStore) -> Data
     n_month = _counts(written.where(F.col("batch").isin(todo)), "batch")
     store.commit(
         feed,
-        [{"unit": b, "cleaned_rows": n_daily.get(b, 0), "monthly_rows": n_month.get(b, 0)} for b in todo],
+        [{"unit": b, "cleaned_rows": n_daily.get(b, 0), "monthly_rows": n_month.get(b, 0), FILES: marks[b]} for b in todo],
     )
     daily.unpersist()
     register(store, "pandemic_cleaned", "cleaned", feed)

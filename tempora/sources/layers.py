@@ -43,6 +43,9 @@ MANIFEST_SCHEMA = T.StructType(
     ]
 )
 
+# The count that holds a unit's file mark, see ``file_marks``.
+FILES = "file_mark"
+
 UNITS_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructField("unit", T.StringType())])
 
 
@@ -50,6 +53,12 @@ def _digest(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def file_marks(files: DataFrame, unit_col: str, file_col: str) -> DataFrame:
+    """``unit`` and ``mark``: one number per unit that changes when it gets another file."""
+    found = files.select(F.col(unit_col).alias("unit"), F.xxhash64(file_col).alias("file")).distinct()
+    return found.groupBy("unit").agg(F.bit_xor("file").alias("mark"))
+
+
 class LayerStore:
     """Cleaned, transformed and quarantine layers plus the commit manifest."""
 
@@ -112,6 +121,14 @@ class LayerStore:
         todo = present.join(self.committed(feed), "unit", "left_anti")
         return sorted(r[0] for r in todo.collect())
 
+    def grown(self, feed: str, marks: DataFrame) -> DataFrame:
+        """The newest entries of units that have had other files since, by their ``file_marks``.
+
+        Units committed without a mark can't be told and are left out.
+        """
+        before = F.col("counts")[FILES]
+        return self.latest(feed).join(marks, "unit").where(before != F.col("mark")).drop("mark")
+
     def read_committed(
         self, layer: str, feed: str, unit_col: str = "batch", committed_as: str | None = None
     ) -> DataFrame | None:
@@ -123,7 +140,7 @@ class LayerStore:
         fields = [T.StructField(f.name, T.StringType()) if f.name == unit_col else f for f in df.schema]
         df = self.read_path(self.layer_path(layer, feed), T.StructType(fields))
         # A unit that was loaded again without any rows may have some of an earlier load.
-        rows = F.map_filter("counts", lambda name, _: ~name.endswith("_table"))
+        rows = F.map_filter("counts", lambda name, _: ~name.endswith("_table") & (name != FILES))
         filled = (F.size(rows) == 0) | F.exists(F.map_values(rows), lambda n: n > 0)
         done = self.latest(committed_as or feed).where(filled).select(F.col("unit").alias(unit_col))
         return df.join(done, unit_col, "left_semi")
@@ -194,13 +211,14 @@ class LayerStore:
         """Publish ``make(committed units)`` anew while ``feeds`` had units committed since the last version.
 
         A version is written to a folder of its own and then committed with the
-        number of units it covers, so a stop leaves the one before in place and
-        the next load catches up. Units are only ever added: of two versions
-        made at once, the one that covers more has all that the other has.
+        number of loads of units it covers, so a stop leaves the one before in
+        place and the next load catches up. Loads are only ever added: of two
+        versions made at once, the one that covers more has all that the other has.
         """
         while True:
-            done = self.manifest().where(F.col("feed").isin(*feeds) & ~F.col("quarantined")).select("feed", "unit").distinct()
-            units = done.count()
+            entries = self.manifest().where(F.col("feed").isin(*feeds) & ~F.col("quarantined"))
+            done = entries.select("feed", "unit").distinct()
+            units = entries.select("feed", "unit", "run_id").distinct().count()
             covered = self.manifest().where(F.col("feed") == name).agg(F.max(F.col("counts")["units"])).first()[0]
             # Without any units the first version is an empty table.
             if covered is not None and units <= covered:

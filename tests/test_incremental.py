@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tempora.operators.reshape import to_wide
-from tempora.plans import forecast, industry, loads, search, web
+from tempora.plans import forecast, industry, loads, repairs, search, web
 from tempora.session import work_dir
 from tempora.sources.layers import LayerStore
 from tempora.sources.tables import read_table
@@ -182,3 +182,24 @@ def test_search_load_gives_the_same_totals_each_time(spark, odd):
     assert [r.rows for r in first] == [search.search_trends_cleaned(spark, odd).count(), search.search_trends_monthly(spark, odd).count()]
     assert [tuple(r)[:5] for r in first] == [tuple(r)[:5] for r in again]
     assert tuple(first[0])[2:5] == tuple(first[1])[2:5] and first[0].youtube == pytest.approx(first[1].youtube)
+
+
+def test_late_files_are_loaded_once_also_after_a_stop(spark, odd):
+    root = work_dir(spark, "test-late")
+    for name in loads.PANDEMIC_TABLES:
+        read_table(spark, odd, name).limit(0).write.parquet(f"{root}/{name}.parquet")
+    economic_tables(spark, root, ["b1", "b2", "b3"])
+    store, feed = LayerStore(spark, work_dir(spark, "test-late-store")), "econ_observations"
+    observations = read_table(spark, root, feed)
+    early = observations.where("batch < 'b3' AND (series_id = 'A' OR batch = 'b2')")
+    loads.load_economic(spark, root, store, observations=early)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(LayerStore, "write_wide", lambda *a: (_ for _ in ()).throw(RuntimeError("stopped")))
+        repairs.reload_grown(spark, root, store)
+    # The batch with all its files and the one never loaded are left alone.
+    assert [tuple(r) for r in repairs.reload_grown(spark, root, store).collect()] == [("economic", "b1", 1, 2)]
+    assert repairs.reload_grown(spark, root, store).count() == 0
+    assert store.read_unit("transformed", feed, "b1").columns == ["obs_date", "Alpha", "B"]
+    assert [r.batch for r in loads.load_economic(spark, root, store).collect()] == ["b3"]
+    assert store.read_committed("cleaned_long", feed).count() == 6
