@@ -291,10 +291,16 @@ def load_weather_rows(
 def load_industry(
     spark: SparkSession, raw_root: str, store: LayerStore, parallelism: int = UNIT_PARALLELISM
 ) -> DataFrame:
+    cells, labels = (read_table(spark, raw_root, name) for name in ("sheet_cells", "code_labels"))
+    return load_industry_rows(cells, labels, store, parallelism)
+
+
+def load_industry_rows(
+    cells: DataFrame, labels: DataFrame, store: LayerStore, parallelism: int = UNIT_PARALLELISM, files: dict[str, int] | None = None
+) -> DataFrame:
+    """Load the pending sheets, or those in ``files`` instead, again if need be, with their marks."""
     feed, store = "sheet_cells", store.new_run()
-    cells = read_table(spark, raw_root, feed)
-    labels = read_table(spark, raw_root, "code_labels")
-    todo = store.pending(feed, cells, "file_path")
+    todo = store.pending(feed, cells, "file_path") if files is None else sorted(files)
     report = partial(store.report, feed, "file_path", ["cleaned_rows", "transformed_rows"], False)
     if todo:
         rows = cells.where(F.col("file_path").isin(todo))
@@ -306,7 +312,7 @@ def load_industry(
                 ["date"], "series", "value",
             ),
         ]
-        _load_wide(store, feed, "file_path", todo, specs, set(), parallelism)
+        _load_wide(store, feed, "file_path", todo, specs, set(), parallelism, marks=files)
         register(store, "industry_cleaned", "cleaned_long", feed, "file_path")
         register(store, "industry_transformed", "transformed_long", feed, "file_path")
 
@@ -327,14 +333,17 @@ def current_industry_dictionary(store: LayerStore) -> DataFrame | None:
 
 
 def load_forecast(spark: SparkSession, raw_root: str, store: LayerStore) -> DataFrame:
+    return load_forecast_rows(*(read_table(spark, raw_root, name) for name in ("forecast_values", "code_labels")), store)
+
+
+def load_forecast_rows(values: DataFrame, labels: DataFrame, store: LayerStore, files: dict[str, int] | None = None) -> DataFrame:
+    """Load the pending forecast files, or those in ``files`` instead, again if need be, with their marks."""
     feed, store = "forecast_values", store.new_run()
-    values = read_table(spark, raw_root, feed)
-    labels = read_table(spark, raw_root, "code_labels")
-    files = values.where(forecast.is_monthly_file() | forecast.is_quarterly_file())
-    todo = store.pending(feed, files, "file_path")
+    known = values.where(forecast.is_monthly_file() | forecast.is_quarterly_file())
+    todo = store.pending(feed, known, "file_path") if files is None else sorted(files)
     report = partial(store.report, feed, "file_path", ["rows"], True)
     if todo:
-        rows = files.where(F.col("file_path").isin(todo))
+        rows = known.where(F.col("file_path").isin(todo))
         file_key = F.sha2("file_path", 256)
         monthly = forecast.monthly(rows).withColumn("file_key", file_key)
         quarterly = forecast.quarterly(rows).withColumn("file_key", file_key)
@@ -351,7 +360,7 @@ def load_forecast(spark: SparkSession, raw_root: str, store: LayerStore) -> Data
         n_rows = _counts(monthly.select("file_path").unionByName(quarterly.select("file_path")), "file_path")
         store.commit(
             feed,
-            [{"unit": p, "rows": n_rows.get(p, 0), "quarantined": p in bad} for p in todo],
+            [{"unit": p, "rows": n_rows.get(p, 0), "quarantined": p in bad, **({FILES: files[p]} if files else {})} for p in todo],
         )
         for name in cleaned:
             register(store, f"{name}_cleaned", "cleaned", name, "file_path", feed)

@@ -129,6 +129,12 @@ class LayerStore:
         before = F.col("counts")[FILES]
         return self.latest(feed).join(marks, "unit").where(before != F.col("mark")).drop("mark")
 
+    def due(self, feed: str, marks: DataFrame) -> dict[str, int]:
+        """The marks of units that were never committed or have had other files since."""
+        before = self.latest(feed).select("unit", F.col("counts")[FILES].alias("before"))
+        found = marks.join(before, "unit", "left").where(~F.col("mark").eqNullSafe(F.col("before")))
+        return {row.unit: row.mark for row in found.collect()}
+
     def read_committed(
         self, layer: str, feed: str, unit_col: str = "batch", committed_as: str | None = None
     ) -> DataFrame | None:
@@ -139,11 +145,9 @@ class LayerStore:
         # Unit names are text, also where they look like dates or numbers.
         fields = [T.StructField(f.name, T.StringType()) if f.name == unit_col else f for f in df.schema]
         df = self.read_path(self.layer_path(layer, feed), T.StructType(fields))
-        # A unit that was loaded again without any rows may have some of an earlier load.
-        rows = F.map_filter("counts", lambda name, _: ~name.endswith("_table") & (name != FILES))
-        filled = (F.size(rows) == 0) | F.exists(F.map_values(rows), lambda n: n > 0)
-        done = self.latest(committed_as or feed).where(filled).select(F.col("unit").alias(unit_col))
-        return df.join(done, unit_col, "left_semi")
+        # Rows of an earlier load, or of one that was never committed, don't count.
+        done = self.latest(committed_as or feed).select(F.col("unit").alias(unit_col), "run_id")
+        return df.join(done, [unit_col, "run_id"], "left_semi").drop("run_id")
 
     def read_unit(self, layer: str, feed: str, unit: str) -> DataFrame | None:
         """One unit's rows of a wide layer, with that unit's columns; None if it has none there."""
@@ -170,10 +174,11 @@ class LayerStore:
         Rows are brought together by unit first, large units over several tasks,
         so a unit has few files however many tasks computed it.
 
-        Returns the whole layer with the columns and types of ``df``, without
-        rows if nothing was ever written.
+        Every row names the run that wrote it, since a unit without rows leaves
+        those of its earlier load in place. Returns the rows of this run, with the
+        columns and types of ``df``.
         """
-        rows = df.hint("rebalance", unit_col)
+        rows = df.hint("rebalance", unit_col).withColumn("run_id", F.lit(self.run_id))
         if order:
             rows = rows.sortWithinPartitions(unit_col, *order)
         (
@@ -184,7 +189,8 @@ class LayerStore:
             .format(self.fmt)
             .save(self.layer_path(layer, feed))
         )
-        return self.read_path(self.layer_path(layer, feed), df.schema)
+        schema = T.StructType([*df.schema, T.StructField("run_id", T.StringType())])
+        return self.read_path(self.layer_path(layer, feed), schema).where(F.col("run_id") == self.run_id).drop("run_id")
 
     def land(self, df: DataFrame, feed: str, units: Iterable[str], unit_col: str = "batch") -> None:
         """Write raw rows as the newest landing of ``units``, also of those without rows.
