@@ -140,7 +140,9 @@ def prefix_trie(turns: DataFrame, conversations: DataFrame | None = None, **colu
     nothing = F.sha2(F.lit("").cast("binary"), 256)
     columns_out = ["conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"]
     many = nodes.join(names, "parent", "left").join(sums, "code").join(ended, "code", "left")
-    many = many.withColumn("ends_sha256", F.coalesce("sha256", nothing)).select(columns_out)
+    # A parent that was never grouped belongs to one conversation only, so to the node's own.
+    own_parent = F.when(F.col("parent").isNotNull(), F.coalesce("parent_conv_id", "conv_id"))
+    many = many.withColumns({"parent_conv_id": own_parent, "ends_sha256": F.coalesce("sha256", nothing)}).select(columns_out)
     one = F.lit(1).cast("long")
     # Below its first turn of its own, a conversation's nodes are their own parents.
     deeper = single.where("alone_parent").withColumn("parent_conv_id", F.col("conv_id"))

@@ -122,7 +122,7 @@ def slow_trie(rows, keys):
     return sorted(nodes, key=str)
 
 
-@pytest.mark.parametrize("cells", [prefix_trie.MOST_CELLS, 8])
+@pytest.mark.parametrize("cells", [prefix_trie.MOST_CELLS, 256, 8])
 def test_trie_has_every_node_however_small_the_sketch(spark, monkeypatch, cells):
     monkeypatch.setattr(prefix_trie, "MOST_CELLS", cells)
     rows = [r for r in made_up_turns(5) if r[0] % 3 or r[1] is None]
