@@ -35,13 +35,14 @@ def to_long(readings: DataFrame, indicators: list[str] = READING_COLUMNS) -> Dat
 
 
 def station_means(readings: DataFrame) -> DataFrame:
-    """Repeated readings collapse to their mean per station, month, indicator."""
-    return (
-        to_long(readings, STAT_INDICATORS)
-        .where(F.col("value").isNotNull())
-        .groupBy("batch", "station_id", "time", "indicator")
-        .agg(F.avg("value").alias("value"), F.count("value").alias("n"))
-    )
+    """Repeated readings collapse to their mean per station, month, indicator.
+
+    All indicators of a station and month are grouped as one row and parted
+    afterwards, so a task holds a seventh of the groups.
+    """
+    cells = [F.struct(F.lit(i).alias("indicator"), F.avg(i).alias("value"), F.count(i).alias("n")) for i in STAT_INDICATORS]
+    means = readings.groupBy("batch", "station_id", "time").agg(F.array(*cells).alias("cells"))
+    return means.select("batch", "station_id", "time", F.inline("cells")).where("n > 0")
 
 
 def monthly_stats(readings: DataFrame) -> DataFrame:
@@ -279,6 +280,18 @@ def wide_monthly_stats(stats: DataFrame, indicators: list[str] | None = None) ->
     return wide.select(*cols)
 
 
+def monthly_stats_cells(stats: DataFrame) -> DataFrame:
+    """``batch``, ``Date``, ``column`` and ``value``: the cells of the wide table."""
+    wide = wide_monthly_stats(stats, STAT_INDICATORS)
+    return wide.unpivot(["batch", "Date"], wide.columns[2:], "column", "value")
+
+
+def monthly_stats_columns(indicators: list[str]) -> list[tuple[str, str]]:
+    """The wide table's columns for these indicators, each with itself as its key."""
+    names = [f"{stat}_{i}" for stat in ("Avg", "Min", "Max") for i in STAT_INDICATORS if i in indicators]
+    return list(zip(names, names, strict=True))
+
+
 # The same results stated in SQL over the raw tables, used to test the jobs.
 
 _LONG8 = "SELECT * FROM weather_readings UNPIVOT INCLUDE NULLS (value FOR indicator IN (tavg, tmin, tmax, prcp, wspd, pres, tsun, wpgt))"

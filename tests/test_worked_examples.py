@@ -238,3 +238,14 @@ def test_weather_lookback(spark):
     got = {r.as_of: (r.start, r.first_run) for r in weather.lookback_start(runs, readings).collect()}
     assert got[D(2023, 1, 10)] == (D(2018, 1, 10), True)
     assert got[D(2023, 5, 31)] == (D(2023, 2, 28), False)
+
+
+def test_station_means_group_a_month_of_readings_once(spark):
+    rows = [("b", "1", 1.0, None), ("b", "1", 3.0, None), ("b", "2", None, 5.0)]
+    readings = spark.createDataFrame(rows, "batch string, station_id string, tavg double, prcp double").select(
+        "*", F.lit("2021-03-01").cast("date").alias("time"), *(F.lit(None).cast("double").alias(c) for c in ("tmin", "tmax", "wspd", "pres", "tsun")))
+    means = weather.station_means(readings)
+    assert sorted((r.station_id, r.indicator, r.value, r.n) for r in means.collect()) == [("1", "tavg", 2.0, 2), ("2", "prcp", 5.0, 1)]
+    # Indicators are parted after the shuffle, which stands further down in the plan.
+    plan = means._jdf.queryExecution().toString().split("Physical Plan")[-1]
+    assert 0 < plan.index("Generate") < plan.index("Exchange")
