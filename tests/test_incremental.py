@@ -2,12 +2,14 @@
 
 import datetime as dt
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tempora.operators.reshape import to_wide
 from tempora.plans import forecast, industry, loads, repairs, search, web
 from tempora.session import work_dir
+from tempora.sources import wide_files
 from tempora.sources.layers import LayerStore
 from tempora.sources.tables import read_table
 
@@ -48,6 +50,29 @@ def test_economic_load_rerun_and_resume(spark):
     assert second.read_unit("transformed", "econ_observations", "b04").columns == ["obs_date", "Alpha", "B", "C"]
 
 
+def test_batches_with_columns_of_their_own_share_a_few_jobs(spark, monkeypatch):
+    """Made up for the test: 20 batches, each with one series more than the one before and a gap on the second day."""
+    root, days = work_dir(spark, "test-columns"), [dt.date(2021, 3, 1), dt.date(2021, 3, 2)]
+    rows = [(f"b{n:02}", f"s{k:02}", day, float(k)) for n in range(20) for k in range(n + 1) for day in days[: 1 + (k == 0)]]
+    spark.createDataFrame(rows, "batch string, series_id string, obs_date date, value double").write.parquet(f"{root}/econ_observations.parquet")
+    spark.createDataFrame([], "namespace string, code string, label string").write.parquet(f"{root}/code_labels.parquet")
+    calls, original = [], LayerStore.write_wide
+    monkeypatch.setattr(LayerStore, "write_wide", lambda *a: calls.append(a) or original(*a))
+    monkeypatch.setattr("tempora.sources.wide_files.CELLS", 7)
+    store = LayerStore(spark, f"{root}/store")
+    assert loads.load_economic(spark, root, store).count() == 20 and len(calls) <= 2 * loads.PARTS
+    for n in (0, 7, 19):
+        wide = store.read_unit("cleaned", "econ_observations", f"b{n:02}")
+        assert wide.columns == ["obs_date", *(f"s{k:02}" for k in range(n + 1))]
+        assert sorted(map(tuple, wide.collect())) == [(days[0], *map(float, range(n + 1))), (days[1], 0.0, *[None] * n)]
+
+
+def test_two_values_for_a_cell_of_a_wide_file_are_refused():
+    cells = pa.table({"day": [1, 1], "name": ["a", "a"], "value": [1.0, 2.0]})
+    with pytest.raises(ValueError, match="more than one value for column Alpha"):
+        list(wide_files.widened(cells, [("a", "Alpha")]))
+
+
 def test_market_load_counts_match_jobs(spark, sf001):
     from tempora.plans import market
 
