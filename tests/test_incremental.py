@@ -67,6 +67,19 @@ def test_batches_with_columns_of_their_own_share_a_few_jobs(spark, monkeypatch):
         assert sorted(map(tuple, wide.collect())) == [(days[0], *map(float, range(n + 1))), (days[1], 0.0, *[None] * n)]
 
 
+@pytest.mark.parametrize("load", [loads.load_web])
+def test_later_layers_do_not_read_raw_rows_again(spark, sf0001, monkeypatch, load):
+    read, original = {}, LayerStore.write_partitioned
+
+    def write(self, rows, layer, *args):
+        read[layer] = [path for path in rows.inputFiles() if path.startswith(f"file://{sf0001}/") and "code_labels" not in path]
+        return original(self, rows, layer, *args)
+
+    monkeypatch.setattr(LayerStore, "write_partitioned", write)
+    assert load(spark, sf0001, LayerStore(spark, work_dir(spark, "test-layers"))).count() > 0
+    assert read["transformed_long"] == []
+
+
 def test_two_values_for_a_cell_of_a_wide_file_are_refused():
     cells = pa.table({"day": [1, 1], "name": ["a", "a"], "value": [1.0, 2.0]})
     with pytest.raises(ValueError, match="more than one value for column Alpha"):
