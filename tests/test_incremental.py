@@ -67,7 +67,7 @@ def test_batches_with_columns_of_their_own_share_a_few_jobs(spark, monkeypatch):
         assert sorted(map(tuple, wide.collect())) == [(days[0], *map(float, range(n + 1))), (days[1], 0.0, *[None] * n)]
 
 
-@pytest.mark.parametrize("load", [loads.load_web, loads.load_industry])
+@pytest.mark.parametrize("load", [loads.load_web, loads.load_market, loads.load_economic, loads.load_industry])
 def test_later_layers_do_not_read_raw_rows_again(spark, sf0001, monkeypatch, load):
     read, original = {}, LayerStore.write_partitioned
 
