@@ -75,6 +75,25 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert results[0] == results[1]
 
 
+def test_carried_steps_share_one_large_scope_among_tasks(spark):
+    rows = [("b1", entity, place, place % 9) for entity in range(50) for place in range(40)]
+    df = spark.createDataFrame(rows, "batch string, ent int, pos int, v bigint")
+    # Joins of large tables deal their rows out by key.
+    fixed = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in fixed}
+    try:
+        for name, value in fixed.items():
+            spark.conf.set(name, value)
+        out = previous_value(df, "v", ["batch"], "ent", [F.col("pos")], "prev", carry=True)
+        out = trailing_mean(out, "v", ["batch"], "ent", [F.col("pos")], "mean7", carry=True)
+        tasks = [r["count"] for r in out.groupBy(F.spark_partition_id(), F.col("mean7").isNull().alias("none")).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(tasks) == len(rows)
+    assert max(tasks) < len(rows) / 2
+
+
 def test_long_wide_long_is_lossless(spark):
     long = spark.createDataFrame(
         [("u", 1, "x", 1.0), ("u", 1, "y", None), ("u", 2, "x", 3.0), ("u", 2, "y", 4.0)],
