@@ -80,6 +80,23 @@ def test_later_layers_do_not_read_raw_rows_again(spark, sf0001, monkeypatch, loa
     assert read["transformed_long"] == []
 
 
+@pytest.mark.parametrize("load", [loads.load_pandemic, loads.load_market, loads.load_economic])
+def test_checks_and_layers_share_one_reading_of_raw_rows(spark, sf0001, monkeypatch, load):
+    read = []
+
+    def noting(original):
+        def write(self, rows, *args):
+            read.append([path for path in rows.inputFiles() if path.startswith(f"file://{sf0001}/") and "code_labels" not in path])
+            return original(self, rows, *args)
+        return write
+
+    for name in ("write_partitioned", "write_quarantine"):
+        monkeypatch.setattr(LayerStore, name, noting(getattr(LayerStore, name)))
+    assert load(spark, sf0001, LayerStore(spark, work_dir(spark, "test-readings"))).count() > 0
+    assert len(read) > 1
+    assert not any(read)
+
+
 def test_two_values_for_a_cell_of_a_wide_file_are_refused():
     cells = pa.table({"day": [1, 1], "name": ["a", "a"], "value": [1.0, 2.0]})
     with pytest.raises(ValueError, match="more than one value for column Alpha"):
