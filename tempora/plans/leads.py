@@ -14,8 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tempora.plans import panel
-from tempora.session import work_dir
+from tempora.plans import pandemic, panel
+from tempora.session import kept_rows, work_dir
 
 TARGET_PREFIX = "econ_"
 MAX_LAG = 12
@@ -95,6 +95,8 @@ def _pairs(targets: pd.DataFrame, others: pd.DataFrame) -> Iterator[pd.DataFrame
 
 def leading_indicators(spark: SparkSession, root: str) -> DataFrame:
     """Screen the monthly panel of all feeds, which is written first as it is read twice."""
-    path, rows = f"{work_dir(spark, 'leads')}/panel", panel.monthly_indicator_panel(spark, root)
-    rows.write.parquet(path)
+    path = f"{work_dir(spark, 'leads')}/panel"
+    with kept_rows() as keep:
+        rows = panel.monthly_indicator_panel(spark, root, {"pandemic": pandemic.pandemic_monthly_national(spark, root, keep)})
+        rows.write.parquet(path)
     return leading(spark.read.schema(rows.schema).parquet(path))

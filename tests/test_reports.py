@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tempora.plans import catalog, economic, leads, loads, market, repairs
+from tempora.plans import catalog, economic, leads, loads, market, panel, repairs
 from tempora.session import work_dir
 from tempora.sources.layers import LayerStore
 from tempora.sources.tables import read_table
@@ -48,6 +48,20 @@ def test_leading_indicators_equal_brute_force(spark, monkeypatch, block):
         assert found[key][0] == count and (found[key][1] == value is None or math.isclose(found[key][1], value, abs_tol=1e-9)), key
 
 
+def test_leading_indicators_read_pandemic_reports_once_and_let_go_of_them(spark, sf0001, monkeypatch):
+    read, original = [], panel.monthly_indicator_panel
+
+    def noting(spark, root, loaded):
+        read.append((loaded["pandemic"], loaded["pandemic"].inputFiles()))
+        return original(spark, root, loaded)
+
+    monkeypatch.setattr(panel, "monthly_indicator_panel", noting)
+    leads.leading_indicators(spark, sf0001)
+    [(rows, files)] = read
+    assert files == []
+    assert rows.select("*").inputFiles() != []
+
+
 def test_leading_indicators_of_an_empty_panel(spark):
     assert leads.leading(spark.createDataFrame([], "date date, indicator string, value double")).count() == 0
 
