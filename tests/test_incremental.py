@@ -97,6 +97,24 @@ def test_checks_and_layers_share_one_reading_of_raw_rows(spark, sf0001, monkeypa
     assert not any(read)
 
 
+def test_files_of_a_layer_do_not_grow_with_its_units(spark):
+    """Made up for the test: 60 units of one row, of which the first is loaded again."""
+    store = LayerStore(spark, work_dir(spark, "test-units"))
+    rows = spark.range(60).selectExpr("concat('u', id) AS unit", "id AS value")
+    written = store.write_partitioned(rows, "cleaned", "feed", "unit")
+    assert written.count() == 60 and len(written.inputFiles()) <= 8
+    store.commit("feed", [{"unit": f"u{n}"} for n in range(60)])
+
+    def first() -> list[int]:
+        return [row.value for row in store.read_committed("cleaned", "feed", "unit").where("unit = 'u0'").collect()]
+
+    again = store.new_run()
+    again.write_partitioned(rows.where("value = 0").selectExpr("unit", "value + 100 AS value"), "cleaned", "feed", "unit")
+    assert first() == [0]
+    again.commit("feed", [{"unit": "u0"}])
+    assert first() == [100] and store.read_committed("cleaned", "feed", "unit").count() == 60
+
+
 def test_two_values_for_a_cell_of_a_wide_file_are_refused():
     cells = pa.table({"day": [1, 1], "name": ["a", "a"], "value": [1.0, 2.0]})
     with pytest.raises(ValueError, match="more than one value for column Alpha"):
