@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tempora.plans import pandemic, panel
-from tempora.session import kept_rows, work_dir
+from tempora.session import kept_rows
 
 TARGET_PREFIX = "econ_"
 MAX_LAG = 12
@@ -94,9 +94,7 @@ def _pairs(targets: pd.DataFrame, others: pd.DataFrame) -> Iterator[pd.DataFrame
 
 
 def leading_indicators(spark: SparkSession, root: str) -> DataFrame:
-    """Screen the monthly panel of all feeds, which is written first as it is read twice."""
-    path = f"{work_dir(spark, 'leads')}/panel"
+    """Screen the monthly panel of all feeds."""
     with kept_rows() as keep:
-        rows = panel.monthly_indicator_panel(spark, root, {"pandemic": pandemic.pandemic_monthly_national(spark, root, keep)})
-        rows.write.parquet(path)
-    return leading(spark.read.schema(rows.schema).parquet(path))
+        rows = panel.monthly_indicator_panel(spark, root, {"pandemic": pandemic.national_months(spark, root, keep)})
+    return leading(rows)

@@ -126,3 +126,9 @@ def test_published_tables_hold_every_output_and_stay_the_same(spark, odd):
     catalog.publish_tables(spark, odd, store, "test_published")
     other = spark.newSession()
     assert {name: other.table(f"test_published.{name}").count() for name in names} == counts
+
+
+def test_panel_is_computed_once_however_often_it_is_read(spark, sf0001):
+    rows = panel.monthly_indicator_panel(spark, sf0001)
+    assert rows.count() > 0
+    assert not [path for path in rows.inputFiles() if sf0001 in path]
