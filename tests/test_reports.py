@@ -132,3 +132,18 @@ def test_panel_is_computed_once_however_often_it_is_read(spark, sf0001):
     rows = panel.monthly_indicator_panel(spark, sf0001)
     assert rows.count() > 0
     assert not [path for path in rows.inputFiles() if sf0001 in path]
+
+
+def test_published_layers_show_units_committed_since(spark):
+    """Made up for the test: two batches of one row, of which the second comes after the layer was published."""
+    store = LayerStore(spark, work_dir(spark, "test-since"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS test_published")
+    for n in (1, 2):
+        run = store.new_run()
+        run.write_partitioned(spark.createDataFrame([(f"b{n}", n)], "batch string, value long"), "cleaned", "feed")
+        if n == 2:
+            assert spark.table("test_published.since").count() == 1
+        run.commit("feed", [{"unit": f"b{n}"}])
+        if n == 1:
+            catalog.publish_layer(store, "test_published.since", catalog.Layer("cleaned", "feed"), lambda: None)
+    assert spark.table("test_published.since").count() == 2
